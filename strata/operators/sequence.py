@@ -118,3 +118,18 @@ def next_in_group(df: DataFrame, group: Column, order_by: Sequence[Column], valu
         joined.withColumn(name, F.when(same_group, F.col("_nig_next_value")))
         .drop(grp, val, pos, "_nig_next_group", "_nig_next_value")
     )
+
+
+def count_before(df: DataFrame, value: str, name: str, descending: bool = False) -> DataFrame:
+    """Add how many rows have a strictly smaller ``value`` (strictly larger when ``descending``).
+
+    This is ``rank() - 1`` over the whole table. Rows are first grouped by value
+    (a partial aggregation, so a value shared by many rows costs one row per
+    task), then the distinct values get a running count in order and are joined
+    back. NULL values sort first ascending and last descending.
+    """
+    levels = df.groupBy(value).agg(F.count(F.lit(1)).alias("_cb_n"))
+    order = [F.col(value).desc_nulls_last()] if descending else [F.col(value).asc_nulls_first()]
+    ranked = running_total(levels, order, "_cb_n", "_cb_run")
+    ranked = ranked.select(F.col(value).alias("_cb_value"), (F.col("_cb_run") - F.col("_cb_n")).alias(name))
+    return df.join(ranked, F.col(value).eqNullSafe(F.col("_cb_value")), "left").drop("_cb_value")

@@ -35,16 +35,21 @@ def lookup(left: DataFrame, right: DataFrame, left_key, right_key: str, cols: li
     return left.join(r, norm_key(left_key) == F.col("_lookup_key"), how).drop("_lookup_key")
 
 
-def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """Customers with ERP birth date, gender and country, numbered by customer id."""
+def dimension_customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """Customers merged with ERP birth date, gender and country, before numbering."""
     demo = demographics.select(F.col("cid").alias("_demo_cid"), "bdate", F.col("gen").alias("_erp_gen"))
     loc = locations.select(F.col("cid").alias("_loc_cid"), "cntry")
     merged = lookup(customers, demo, "cst_key", "_demo_cid", ["bdate", "_erp_gen"])
     merged = lookup(merged, loc, "cst_key", "_loc_cid", ["cntry"])
-    rows = merged.select(
+    return merged.select(
         "cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_material_status", "cst_create_date", "bdate",
         prefer_source("cst_gndr", "_erp_gen").alias("gender"), "cntry",
     )
+
+
+def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """Customers with ERP birth date, gender and country, numbered by customer id."""
+    rows = dimension_customer_rows(customers, demographics, locations)
     order = [F.col(c).asc_nulls_first() for c in rows.columns]
     return surrogate_key(rows, order, "customer_key")
 
