@@ -176,6 +176,7 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, root: str, as_of: st
     sources = Sources.from_folder(spark, source_dir)
     silver_rows = load_silver(spark, sources, warehouse, config.as_of, run_id)
     gold_rows = publish_gold(spark, silver_from_warehouse(warehouse, config.as_of), warehouse, run_id)
+    warehouse.publish_views({SILVER: tuple(silver.SILVER_STEPS), GOLD: ("dim_customers", "dim_products", "fact_sales")})
     return (silver_rows.select(F.lit(SILVER).alias("layer"), "table_name", "rows_written")
             .unionByName(gold_rows.select(F.lit(GOLD).alias("layer"), "table_name", "rows_written")))
 

@@ -96,8 +96,11 @@ def silver_products(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     )
 
 
-def silver_sales(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Parse the three dates and repair amount and price; one row per input row, no shuffle."""
+def silver_sales(raw: DataFrame, as_of: str = DEFAULT_AS_OF, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parse the three dates and repair amount and price; one row per input row, no shuffle.
+
+    ``keep`` names extra columns (such as the delivery file and line) carried through unchanged.
+    """
     return raw.select(
         "sls_ord_num",
         "sls_prd_key",
@@ -109,6 +112,7 @@ def silver_sales(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
         "sls_quantity",
         derive_price("sls_sales", "sls_quantity", "sls_price").alias("sls_price"),
         as_of_timestamp(as_of).alias("dwh_create_date"),
+        *keep,
     )
 
 

@@ -71,10 +71,16 @@ class Warehouse:
         """Write ``df`` as a new version and commit it; returns the version folder.
 
         The commit record is written only after the data write succeeded, so a
-        failure keeps the previous version current.
+        failure keeps the previous version current. With an explicit ``version``
+        the call is idempotent: when that version is already committed nothing
+        is written again (a re-executed streaming batch, a restarted job).
         """
-        version = version or f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.table_dir(layer, table)}/v_{version}"
+        if version is not None:
+            existing = self._commit_path(layer, table, version)
+            if existing is not None:
+                return existing
+        version = version or f"{time.time_ns():020d}"
+        path = f"{self.table_dir(layer, table)}/v_{version}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -82,28 +88,60 @@ class Warehouse:
         self._commit(layer, table, version, path)
         return path
 
+    def append(self, layer: str, table: str, df: DataFrame, version: str) -> str:
+        """Add ``df`` as one committed part of an append-only table (idempotent per version)."""
+        return self.replace(layer, table, df, version=version)
+
     def _commit(self, layer: str, table: str, version: str, path: str) -> None:
         record = self.spark.createDataFrame(
             [(version, path, time.time_ns())], "version string, path string, committed_ns long"
         )
         record.coalesce(1).write.mode("errorifexists").json(f"{self.table_dir(layer, table)}/_commits/{version}")
-        self._publish_view(layer, table, path)
 
-    def _publish_view(self, layer: str, table: str, path: str) -> None:
-        self.spark.read.parquet(path).createOrReplaceTempView(f"{layer}_{table}")
+    def _commits(self, layer: str, table: str) -> DataFrame | None:
+        try:
+            return self.spark.read.schema("version string, path string, committed_ns long").json(
+                f"{self.table_dir(layer, table)}/_commits/*")
+        except AnalysisException:
+            return None
+
+    def _commit_path(self, layer: str, table: str, version: str) -> str | None:
+        commits = self._commits(layer, table)
+        if commits is None:
+            return None
+        found = commits.filter(F.col("version") == version).select("path").limit(1).collect()
+        return found[0]["path"] if found else None
+
+    def publish_views(self, tables: dict[str, tuple[str, ...]]) -> None:
+        """Name the current version of each table as a temporary view ``<layer>_<table>``."""
+        for layer, names in tables.items():
+            for table in names:
+                self.read(layer, table).createOrReplaceTempView(f"{layer}_{table}")
 
     # -- reading ---------------------------------------------------------
     def current_path(self, layer: str, table: str) -> str | None:
         """Folder of the newest committed version, or None when the table has none."""
-        try:
-            commits = self.spark.read.schema("version string, path string, committed_ns long").json(
-                f"{self.table_dir(layer, table)}/_commits/*"
-            )
-            newest = commits.orderBy(F.col("committed_ns").desc(), F.col("version").desc()).limit(1).collect()
-        except AnalysisException:
+        commits = self._commits(layer, table)
+        if commits is None:
             return None
+        newest = commits.orderBy(F.col("committed_ns").desc(), F.col("version").desc()).limit(1).collect()
         return newest[0]["path"] if newest else None
 
+    def committed_versions(self, layer: str, table: str) -> list[str]:
+        """Version names of all commits of a table, oldest first."""
+        commits = self._commits(layer, table)
+        if commits is None:
+            return []
+        return [r["version"] for r in commits.orderBy("committed_ns", "version").select("version").collect()]
+
+    def read_appended(self, layer: str, table: str, schema) -> DataFrame:
+        """All committed parts of an append-only table (empty when there are none)."""
+        commits = self._commits(layer, table)
+        paths = [r["path"] for r in commits.select("path").collect()] if commits is not None else []
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def exists(self, layer: str, table: str) -> bool:
         return self.current_path(layer, table) is not None
 
