@@ -39,6 +39,11 @@ def tiny_dir() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def small_dir() -> str:
+    return os.path.join(data_root(), "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     """Small tables with NULLs, repeated rows and repeated keys."""
