@@ -69,6 +69,11 @@ def load_bronze(spark: SparkSession, lines: DataFrame, warehouse: Warehouse, con
     return summary
 
 
+def load_delivery_folder(spark: SparkSession, folder: str, warehouse_root: str, config: RunConfig = RunConfig()) -> DataFrame:
+    """Load delivery CSV files from a folder into the warehouse's bronze tables."""
+    return load_bronze(spark, extract.read_delivery_folder(spark, folder), Warehouse(spark, warehouse_root), config)
+
+
 def load_bronze_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the delivery in ``extract_lines`` into a fresh warehouse; return the load summary."""
     warehouse = Warehouse(spark, scratch_root(spark, "bronze"))
@@ -91,3 +96,22 @@ FROM judged GROUP BY source
 """
 
 BRONZE_REJECTS_SQL = extract.BRONZE_REJECTS_SQL
+
+
+def main(argv: list[str] | None = None) -> None:
+    import argparse
+
+    from strata.session import build_session
+
+    parser = argparse.ArgumentParser(description="Load a folder of delivery CSV files into the bronze tables.")
+    parser.add_argument("--delivery", required=True, help="folder holding source_crm/ and source_erp/ CSV files")
+    parser.add_argument("--warehouse", required=True, help="warehouse root folder (shared storage on a cluster)")
+    parser.add_argument("--max-rejects", type=int, default=10)
+    parser.add_argument("--master", default=None)
+    args = parser.parse_args(argv)
+    spark = build_session(args.master)
+    load_delivery_folder(spark, args.delivery, args.warehouse, RunConfig(max_rejects=args.max_rejects)).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()

@@ -37,6 +37,22 @@ _STEM_PATTERN = r"([^/]+?)(_[0-9]+)?(\.[^./]*)?$"
 REJECT_COLUMNS = ("file", "line_no", "source", "reason", "line")
 
 
+def read_delivery_folder(spark, folder: str) -> DataFrame:
+    """Delivery CSV files under ``folder`` as (file, line_no, line) rows.
+
+    Each file is read whole and split at newlines, which gives exact line
+    numbers; deliveries arrive in chunk files, so one file is one task's worth.
+    ``file`` is the path relative to the folder's parent (``source_crm/cust_info_000.csv``);
+    the empty text after a final newline is not a line.
+    """
+    files = (spark.read.option("recursiveFileLookup", True).text(folder, wholetext=True)
+             .select(F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1).alias("file"),
+                     F.split(F.col("value"), "\n", -1).alias("_lines")))
+    numbered = files.select("file", F.posexplode("_lines").alias("_pos", "line"), F.size("_lines").alias("_n"))
+    last_empty = (F.col("_pos") == F.col("_n") - 1) & (F.col("line") == "")
+    return numbered.filter(~last_empty).select("file", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
+
+
 def source_stem(file: Column) -> Column:
     return F.regexp_extract(file, _STEM_PATTERN, 1)
 

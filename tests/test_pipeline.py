@@ -101,3 +101,22 @@ def test_validation_detects_gaps_and_orphans(spark, tiny_dir):
     gapped = dim_cust.filter(F.col("customer_key") != 5)
     bad = {r.check_name: r for r in refresh.validate_gold(s.sales, gapped, dim_prod, fact).collect()}
     assert bad["customer_keys_gapless"].offending >= 1 and not bad["customer_keys_gapless"].passed
+
+
+def test_delivery_files_read_back_as_lines(spark, tiny_dir, scratch):
+    import os
+
+    import duckdb
+
+    folder = os.path.join(scratch, "delivery")
+    rows = duckdb.sql(f"SELECT file, line_no, line FROM '{tiny_dir}/extract_lines.parquet' ORDER BY file, line_no").fetchall()
+    by_file: dict = {}
+    for file, _, line in rows:
+        by_file.setdefault(file, []).append(line)
+    for file, texts in by_file.items():
+        path = os.path.join(folder, file)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", newline="") as handle:
+            handle.write("\n".join(texts) + "\n")
+    got = normalise(tuple(r) for r in bronze.extract.read_delivery_folder(spark, folder).collect())
+    assert got == normalise(rows)
