@@ -106,10 +106,15 @@ def parse_int_date(c: str | Column) -> Column:
     """A yyyyMMdd integer as a DATE.
 
     NULL, 0, a value whose decimal text is not 8 characters long, or an
-    impossible calendar date all give NULL instead of failing the load.
+    impossible calendar date all give NULL instead of failing the load. The
+    parts are taken arithmetically (no string formatting or parsing), and the
+    date is built only once year, month and day are known to be valid.
     """
-    text = _col(c).cast("string")
-    return F.when(F.length(text) == 8, F.try_to_date(text, "yyyyMMdd"))
+    d = _col(c)
+    year, month, day = (d / 10000).cast("int"), (d / 100).cast("int") % 100, d % 100
+    plausible = (d >= 10000101) & (d <= 99991231) & (month >= 1) & (month <= 12) & (day >= 1)
+    month_days = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(plausible, F.when(day <= month_days, F.make_date(year, month, day)))
 
 
 def repair_amount(amount: str | Column, quantity: str | Column, price: str | Column) -> Column:

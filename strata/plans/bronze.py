@@ -25,9 +25,8 @@ class BronzeLoadError(RuntimeError):
     """Raised after auditing when at least one source failed to load."""
 
 
-def load_summary(judged: DataFrame, max_rejects: int = 10) -> DataFrame:
-    """One row per source: lines read, rows loaded, lines rejected and LOADED or FAILED."""
-    counts = extract.source_counts(judged)
+def load_summary(counts: DataFrame, max_rejects: int = 10) -> DataFrame:
+    """One row per source from its line counts: lines read, rows loaded, lines rejected and LOADED or FAILED."""
     failed = F.col("rows_rejected") > max_rejects
     return counts.select(
         "source",
@@ -44,9 +43,11 @@ def load_bronze(spark: SparkSession, lines: DataFrame, warehouse: Warehouse, con
     run_id = run_id or new_run_id()
     checkpoint_dir(spark)
     judged = extract.judge_lines(lines).checkpoint(eager=True)
-    summary = load_summary(judged, config.max_rejects)
-    outcome = {r["source"]: r for r in summary.select("source", "rows_rejected", "status").collect()}
-    by_table = {r["table_name"]: r["source"] for r in judged.select("table_name", "source").distinct().collect()}
+    counts = extract.source_counts(judged).collect()  # one row per source: a handful of rows
+    summary = load_summary(spark.createDataFrame(counts, "source string, table_name string, rows_read long, "
+                                                         "rows_rejected long"), config.max_rejects)
+    outcome = {r["source"]: r for r in summary.collect()}
+    by_table = {r["table_name"]: r["source"] for r in counts}
     failures = []
     for table, source in sorted(by_table.items()):
         started = now_text()
@@ -57,13 +58,13 @@ def load_bronze(spark: SparkSession, lines: DataFrame, warehouse: Warehouse, con
             failures.append(f"{source}: {error}")
             continue
         try:
-            path = warehouse.replace(BRONZE, table, extract.accepted_rows(judged, table))
-            written = spark.read.parquet(path).count()
+            _, written = warehouse.replace_counted(BRONZE, table, extract.accepted_rows(judged, table))
             warehouse.audit(run_id, BRONZE, table, written, rejected, started, now_text(), "LOADED")
         except Exception as exc:  # audit, keep the previous version, report at the end
             warehouse.audit(run_id, BRONZE, table, 0, rejected, started, now_text(), "FAILED", str(exc)[:1000])
             failures.append(f"{source}: {exc}")
     warehouse.replace(BRONZE, QUARANTINE_TABLE, extract.rejected_lines(judged))
+    warehouse.flush_audit()
     if failures and raise_on_failure:
         raise BronzeLoadError("; ".join(failures))
     return summary

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from strata.config import DEFAULT_AS_OF, DEFAULT_REPORT_DATE
 from strata.functions.cleanse import month_start, norm_key, prefer_source, whole_years
 from strata.operators.dedup import keep_first
-from strata.operators.sequence import count_before, running_total
+from strata.operators.sequence import running_total
 from strata.plans import silver
 from strata.plans.gold import SilverFrames
+from strata.session import checkpoint_dir
 from strata.sources.tables import read_source
 
 
@@ -62,26 +63,42 @@ def top_customers(sales: DataFrame, customers: DataFrame, locations: DataFrame,
 
 
 def rfm_scores(sales: DataFrame, as_of_date: str = DEFAULT_REPORT_DATE) -> DataFrame:
-    """Recency, frequency and monetary scores 1..5: 1 + floor(5 * worse / N) for each measure."""
+    """Recency, frequency and monetary scores 1..5: 1 + floor(5 * worse / N) for each measure.
+
+    "Worse" counts customers with a strictly larger recency, or a strictly
+    smaller frequency or revenue (NULL revenue is the smallest). The three
+    measures are stacked as (measure, value) rows so that one running count over
+    their distinct values, ordered by measure then value, ranks all three at
+    once; the running count restarts per measure by subtracting N for each
+    earlier measure.
+    """
     base = order_summary_by_customer(sales).filter(F.col("last_order_date").isNotNull()).select(
         "sls_cust_id",
         F.datediff(F.lit(as_of_date).cast("date"), F.col("last_order_date")).cast("int").alias("recency_days"),
         F.col("orders").alias("frequency"),
         F.col("sales_amount").alias("monetary"),
     )
+    checkpoint_dir(sales.sparkSession)
+    base = base.checkpoint(eager=True)
     n = base.count()
-    scored = count_before(base, "recency_days", "_r_worse", descending=True)
-    scored = count_before(scored, "frequency", "_f_worse")
-    scored = count_before(scored, "monetary", "_m_worse")
-
-    def score(worse: str):
-        return (F.floor(F.col(worse) * 5 / F.lit(max(n, 1))) + 1).cast("int")
-
-    return scored.select(
-        "sls_cust_id", "recency_days", "frequency", "monetary",
-        score("_r_worse").alias("r_score"), score("_f_worse").alias("f_score"), score("_m_worse").alias("m_score"),
-    ).withColumn("rfm", F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"),
-                                 F.col("m_score").cast("string")))
+    # Measure index 0..2; recency is negated so that "worse" is always "smaller".
+    stacked = base.select("sls_cust_id", F.explode(F.array(
+        F.struct(F.lit(0).alias("m"), (-F.col("recency_days")).cast("long").alias("v")),
+        F.struct(F.lit(1).alias("m"), F.col("frequency").cast("long").alias("v")),
+        F.struct(F.lit(2).alias("m"), F.col("monetary").cast("long").alias("v")),
+    )).alias("s")).select("sls_cust_id", "s.m", "s.v")
+    levels = stacked.groupBy("m", "v").agg(F.count(F.lit(1)).alias("_n"))
+    ranked = running_total(levels, [F.col("m").asc(), F.col("v").asc_nulls_first()], "_n", "_cum").select(
+        F.col("m").alias("_m"), F.col("v").alias("_v"),
+        (F.col("_cum") - F.col("_n") - F.col("m") * F.lit(n)).alias("worse"))
+    scored = stacked.join(ranked, (F.col("m") == F.col("_m")) & F.col("v").eqNullSafe(F.col("_v")))
+    score = (F.floor(F.col("worse") * 5 / F.lit(max(n, 1))) + 1).cast("int")
+    per_customer = scored.groupBy("sls_cust_id").agg(
+        *[F.max(F.when(F.col("m") == i, score)).alias(name) for i, name in enumerate(("r_score", "f_score", "m_score"))])
+    return base.join(per_customer, "sls_cust_id").select(
+        "sls_cust_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score",
+        F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"),
+                 F.col("m_score").cast("string")).alias("rfm"))
 
 
 def _dated_customer_lines(sales: DataFrame) -> DataFrame:

@@ -111,14 +111,17 @@ def fact_sales(sales: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame) -> Da
 class SilverFrames:
     """The six silver results of one run, built lazily from the bronze sources."""
 
-    def __init__(self, sources: Sources, as_of: str = DEFAULT_AS_OF):
+    def __init__(self, sources: Sources | None, as_of: str = DEFAULT_AS_OF):
         self.sources = sources
         self.as_of = as_of
         self._cache: dict[str, DataFrame] = {}
 
-    def _get(self, name: str, step) -> DataFrame:
+    def _get(self, name: str, step, source: str | None = None) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = step(getattr(self.sources, name), self.as_of)
+            if name == "_catalogue" and "crm_prd_info" in self._cache and self.sources is None:
+                self._cache[name] = self._cache["crm_prd_info"].drop("prd_end_dt")
+            else:
+                self._cache[name] = step(getattr(self.sources, source or name), self.as_of)
         return self._cache[name]
 
     @property
@@ -129,6 +132,11 @@ class SilverFrames:
     def products(self) -> DataFrame:
         return self._get("crm_prd_info", silver.silver_products)
 
+    @property
+    def catalogue(self) -> DataFrame:
+        """Silver product rows without the validity end date (no shuffle to build)."""
+        return self._get("_catalogue", silver.product_catalogue, source="crm_prd_info")
+
     @property
     def sales(self) -> DataFrame:
         return self._get("crm_sales_details", silver.silver_sales)
@@ -157,13 +165,13 @@ def dim_customers_job(spark: SparkSession, source_dir: str, as_of: str = DEFAULT
 
 def dim_products_job(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     s = SilverFrames.from_folder(spark, source_dir, as_of)
-    return dim_products(s.products, s.categories)
+    return dim_products(s.catalogue, s.categories)
 
 
 def fact_sales_job(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The fact built from dimensions numbered once in this run (the numbering is checkpointed)."""
     s = SilverFrames.from_folder(spark, source_dir, as_of)
-    dim_prod = dim_products(s.products, s.categories)
+    dim_prod = dim_products(s.catalogue, s.categories)
     dim_cust = dim_customers(s.customers, s.demographics, s.locations)
     return fact_sales(s.sales, dim_prod, dim_cust)
 

@@ -163,11 +163,11 @@ def sales_with_product_version_job(spark: SparkSession, source_dir: str) -> Data
 
 
 def product_cost_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return product_cost_history(_silver(spark, source_dir).products)
+    return product_cost_history(_silver(spark, source_dir).catalogue)
 
 
 def unsold_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return unsold_products(_silver(spark, source_dir).products, read_source(spark, source_dir, "crm_sales_details"))
+    return unsold_products(_silver(spark, source_dir).catalogue, read_source(spark, source_dir, "crm_sales_details"))
 
 
 def customer_history_scd2_job(spark: SparkSession, source_dir: str) -> DataFrame:

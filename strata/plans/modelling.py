@@ -57,7 +57,7 @@ def segment_customers(features: DataFrame, k: int = 4, seed: int = 7, max_iter:
 
 def monthly_category_quantity(s: SilverFrames) -> DataFrame:
     """Quantity per category and order month."""
-    dated = lines.with_category(s.sales, s.products, s.categories).filter(F.col("sls_order_dt").isNotNull())
+    dated = lines.with_category(s.sales, s.catalogue, s.categories).filter(F.col("sls_order_dt").isNotNull())
     return dated.groupBy("category", month_start("sls_order_dt").alias("month")).agg(
         F.coalesce(F.sum("sls_quantity"), F.lit(0)).cast("double").alias("quantity"))
 

@@ -237,7 +237,7 @@ def erp_key_conflicts_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_orphan_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = SilverFrames.from_folder(spark, source_dir, DEFAULT_AS_OF)
-    return sales_orphan_lines(read_source(spark, source_dir, "crm_sales_details"), s.products,
+    return sales_orphan_lines(read_source(spark, source_dir, "crm_sales_details"), s.catalogue,
                               read_source(spark, source_dir, "crm_cust_info"))
 
 

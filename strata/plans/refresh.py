@@ -28,18 +28,17 @@ class RefreshError(RuntimeError):
 
 
 def _replace_audited(warehouse: Warehouse, run_id: str, layer: str, table: str, df: DataFrame,
-                     failures: list[str]) -> DataFrame | None:
-    """Write one table; audit it; return the written copy, or None after a failure."""
+                     failures: list[str]) -> tuple[DataFrame | None, int | None]:
+    """Write one table and audit it; return the written copy and its row count, or (None, None) after a failure."""
     started = now_text()
     try:
-        path = warehouse.replace(layer, table, df)
-        written = warehouse.spark.read.parquet(path)
-        warehouse.audit(run_id, layer, table, written.count(), None, started, now_text(), "OK")
-        return written
+        path, rows = warehouse.replace_counted(layer, table, df)
+        warehouse.audit(run_id, layer, table, rows, None, started, now_text(), "OK")
+        return warehouse.spark.read.parquet(path), rows
     except Exception as exc:  # the previous version stays current
         warehouse.audit(run_id, layer, table, None, None, started, now_text(), "FAILED", str(exc)[:1000])
         failures.append(f"{layer}.{table}: {exc}")
-        return None
+        return None, None
 
 
 def load_silver(spark: SparkSession, sources: Sources, warehouse: Warehouse, as_of: str = DEFAULT_AS_OF,
@@ -49,8 +48,10 @@ def load_silver(spark: SparkSession, sources: Sources, warehouse: Warehouse, as_
     failures: list[str] = []
     rows = []
     for table, step in silver.SILVER_STEPS.items():
-        written = _replace_audited(warehouse, run_id, SILVER, table, step(getattr(sources, table), as_of), failures)
-        rows.append((table, written.count() if written is not None else None, "OK" if written is not None else "FAILED"))
+        written, count = _replace_audited(warehouse, run_id, SILVER, table, step(getattr(sources, table), as_of),
+                                          failures)
+        rows.append((table, count, "OK" if written is not None else "FAILED"))
+    warehouse.flush_audit()
     if failures and raise_on_failure:
         raise RefreshError("; ".join(failures))
     return spark.createDataFrame(rows, "table_name string, rows_written long, status string")
@@ -58,7 +59,7 @@ def load_silver(spark: SparkSession, sources: Sources, warehouse: Warehouse, as_
 
 def silver_from_warehouse(warehouse: Warehouse, as_of: str = DEFAULT_AS_OF) -> gold.SilverFrames:
     """Silver frames that read the current silver tables instead of recomputing them."""
-    frames = gold.SilverFrames(sources=None, as_of=as_of)  # type: ignore[arg-type]
+    frames = gold.SilverFrames(sources=None, as_of=as_of)
     for table in silver.SILVER_STEPS:
         frames._cache[table] = warehouse.read(SILVER, table)
     return frames
@@ -73,14 +74,16 @@ def publish_gold(spark: SparkSession, silver_frames: gold.SilverFrames, warehous
     run_id = run_id or new_run_id()
     failures: list[str] = []
     s = silver_frames
-    dim_cust = _replace_audited(warehouse, run_id, GOLD, "dim_customers",
-                                gold.dim_customers(s.customers, s.demographics, s.locations), failures)
-    dim_prod = _replace_audited(warehouse, run_id, GOLD, "dim_products", gold.dim_products(s.products, s.categories),
-                                failures)
+    dim_cust, _ = _replace_audited(warehouse, run_id, GOLD, "dim_customers",
+                                   gold.dim_customers(s.customers, s.demographics, s.locations), failures)
+    dim_prod, _ = _replace_audited(warehouse, run_id, GOLD, "dim_products",
+                                   gold.dim_products(s.catalogue, s.categories), failures)
     if dim_cust is None or dim_prod is None:
+        warehouse.flush_audit()
         raise RefreshError("; ".join(failures) + "; the fact was not rebuilt")
-    fact = _replace_audited(warehouse, run_id, GOLD, "fact_sales", gold.fact_sales(s.sales, dim_prod, dim_cust),
-                            failures)
+    fact, _ = _replace_audited(warehouse, run_id, GOLD, "fact_sales", gold.fact_sales(s.sales, dim_prod, dim_cust),
+                               failures)
+    warehouse.flush_audit()
     if failures and raise_on_failure:
         raise RefreshError("; ".join(failures))
     return gold_summary(dim_cust, dim_prod, fact)

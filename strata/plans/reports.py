@@ -19,6 +19,7 @@ from strata.functions.cleanse import month_start, norm_key
 from strata.operators.dedup import top_k_with_ties
 from strata.plans import lines, silver
 from strata.plans.gold import SilverFrames
+from strata.session import checkpoint_dir
 
 
 def _dated(sales: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def _totals(prefix_cols: list) -> list:
 
 def report_lines(s: SilverFrames) -> DataFrame:
     """Silver lines with their category and customer country."""
-    with_cat = lines.with_category(s.sales, s.products, s.categories)
+    with_cat = lines.with_category(s.sales, s.catalogue, s.categories)
     return lines.with_country(with_cat, s.customers, s.locations)
 
 
@@ -65,7 +66,7 @@ def monthly_sales_trend(sales: DataFrame) -> DataFrame:
 
 def yearly_category_growth(s: SilverFrames) -> DataFrame:
     """Yearly revenue per category with growth over the previous year."""
-    yearly = (_dated(lines.with_category(s.sales, s.products, s.categories))
+    yearly = (_dated(lines.with_category(s.sales, s.catalogue, s.categories))
               .groupBy(F.year("sls_order_dt").alias("order_year"), "category")
               .agg(F.count(F.lit(1)).cast("long").alias("lines"), F.sum("sls_sales").cast("long").alias("sales_amount")))
     previous = yearly.select((F.col("order_year") + 1).alias("order_year"), "category",
@@ -79,8 +80,8 @@ def yearly_category_growth(s: SilverFrames) -> DataFrame:
 
 def top_products_per_category(s: SilverFrames, k: int = 5) -> DataFrame:
     """The k best-selling product numbers by revenue within each category, ties kept."""
-    known = s.products.filter(F.col("prd_key").isNotNull()).select(norm_key("prd_key").alias("_pn")).distinct()
-    sold = (lines.with_category(s.sales, s.products, s.categories)
+    known = s.catalogue.filter(F.col("prd_key").isNotNull()).select(norm_key("prd_key").alias("_pn")).distinct()
+    sold = (lines.with_category(s.sales, s.catalogue, s.categories)
             .withColumn("product_number", norm_key("sls_prd_key"))
             .join(known, F.col("product_number") == F.col("_pn"), "left_semi"))
     totals = sold.groupBy("category", "product_number").agg(
@@ -91,7 +92,7 @@ def top_products_per_category(s: SilverFrames, k: int = 5) -> DataFrame:
 
 def category_revenue_share(s: SilverFrames) -> DataFrame:
     """Each category's lines, quantity, revenue and share of total revenue (categories are few)."""
-    per_cat = lines.with_category(s.sales, s.products, s.categories).groupBy("category").agg(
+    per_cat = lines.with_category(s.sales, s.catalogue, s.categories).groupBy("category").agg(
         F.count(F.lit(1)).cast("long").alias("lines"), F.sum("sls_quantity").cast("long").alias("quantity"),
         F.sum("sls_sales").cast("long").alias("sales_amount"))
     total = F.sum("sales_amount").over(Window.partitionBy(F.lit(1)))
@@ -156,12 +157,16 @@ def product_pairs(memberships: DataFrame, chunk_size: int = 64) -> DataFrame:
     the chunk pairs it takes part in, so every join group holds at most two
     chunks: an order with thousands of products is spread over many tasks
     instead of building all of its pairs in one. Orders of up to chunk_size
-    products use one chunk, a plain self-join on the order.
+    products use one chunk, a plain self-join on the order. The chunked rows
+    feed both sides of the join, so they are checkpointed once.
     """
     sizes = memberships.groupBy("order_number").agg(F.count(F.lit(1)).alias("_n"))
-    chunked = memberships.join(sizes, "order_number").withColumn(
-        "_chunks", F.ceil(F.col("_n") / F.lit(chunk_size)).cast("int")
-    ).withColumn("_chunk", F.pmod(F.xxhash64("product"), F.col("_chunks")).cast("int"))
+    chunked = (memberships.join(sizes, "order_number")
+               .withColumn("_chunks", F.ceil(F.col("_n") / F.lit(chunk_size)).cast("int"))
+               .withColumn("_chunk", F.pmod(F.xxhash64("product"), F.col("_chunks")).cast("int"))
+               .select("order_number", "product", "_chunk", "_chunks"))
+    checkpoint_dir(memberships.sparkSession)
+    chunked = chunked.checkpoint(eager=True)
     left = chunked.select("order_number", F.col("product").alias("product_a"), F.col("_chunk").alias("_lo"),
                           F.explode(F.sequence(F.col("_chunk"), F.col("_chunks") - 1)).alias("_hi"))
     right = chunked.select("order_number", F.col("product").alias("product_b"), F.col("_chunk").alias("_hi"),
@@ -177,11 +182,14 @@ def product_pair_affinity(sales: DataFrame, min_orders: int = 20) -> DataFrame:
     """Pairs bought together in at least ``min_orders`` orders, with confidence and lift.
 
     A pair can only reach min_orders when both products do, so products below
-    it are dropped before pairing (exact, not a sample).
+    it are dropped before pairing (exact, not a sample). The (order, product)
+    memberships are computed once and checkpointed; product counts, the order
+    total and the pairs all read that copy.
     """
-    memberships = order_products(sales)
-    total_orders = sales.filter(F.col("sls_ord_num").isNotNull()).select(F.trim("sls_ord_num")).distinct().count()
+    checkpoint_dir(sales.sparkSession)
+    memberships = order_products(sales).checkpoint(eager=True)
     counts = memberships.groupBy("product").agg(F.count(F.lit(1)).cast("long").alias("orders"))
+    total_orders = sales.filter(F.col("sls_ord_num").isNotNull()).select(F.trim("sls_ord_num")).distinct().count()
     frequent = counts.filter(F.col("orders") >= min_orders)
     candidates = memberships.join(frequent.select("product"), "product", "left_semi")
     pairs = product_pairs(candidates).filter(F.col("together") >= min_orders)
@@ -264,7 +272,7 @@ def stratified_sample(s: SilverFrames, fraction: float = 0.01, seed: int = 42) -
     """
     cols = ["order_year", "category", "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_sales",
             "sls_quantity", "sls_price"]
-    population = lines.with_category(s.sales, s.products, s.categories).withColumn(
+    population = lines.with_category(s.sales, s.catalogue, s.categories).withColumn(
         "order_year", F.year("sls_order_dt").cast("int")).select(*cols)
     grouped = population.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
     uniform = F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(1 << 30)) / F.lit(float(1 << 30))

@@ -81,9 +81,8 @@ def with_derived_end(raw: DataFrame) -> DataFrame:
     return next_in_group(raw, norm_key("prd_key"), product_version_order(), "prd_start_dt", "_next_start")
 
 
-def silver_products(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Split keys, default costs, decode lines and derive each version's validity dates."""
-    return with_derived_end(raw).select(
+def _product_columns(with_end: bool) -> list:
+    cols = [
         "prd_id",
         category_id("prd_key").alias("cat_id"),
         product_number("prd_key").alias("prd_key"),
@@ -91,9 +90,25 @@ def silver_products(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
         fill_default("prd_cost", 0).alias("prd_cost"),
         decode("prd_line", PRODUCT_LINE_LABELS).alias("prd_line"),
         to_calendar_date("prd_start_dt").alias("prd_start_dt"),
-        F.date_sub(to_calendar_date("_next_start"), 1).alias("prd_end_dt"),
-        as_of_timestamp(as_of).alias("dwh_create_date"),
-    )
+    ]
+    if with_end:
+        cols.append(F.date_sub(to_calendar_date("_next_start"), 1).alias("prd_end_dt"))
+    return cols
+
+
+def silver_products(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Split keys, default costs, decode lines and derive each version's validity dates."""
+    return with_derived_end(raw).select(*_product_columns(True), as_of_timestamp(as_of).alias("dwh_create_date"))
+
+
+def product_catalogue(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Silver product rows without the validity end: a plain projection, no shuffle.
+
+    Lookups by product number or category (the product dimension, line
+    categories, orphan checks, cost histories) never read the end date, so they
+    use this instead of ``silver_products``.
+    """
+    return raw.select(*_product_columns(False), as_of_timestamp(as_of).alias("dwh_create_date"))
 
 
 def silver_sales(raw: DataFrame, as_of: str = DEFAULT_AS_OF, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -22,7 +22,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,6 +56,8 @@ class Warehouse:
     spark: SparkSession
     root: str
     layers: tuple[str, ...] = field(default=(BRONZE, SILVER, GOLD))
+    _written: dict = field(default_factory=dict, repr=False)
+    _pending_audit: list = field(default_factory=list, repr=False)
 
     def table_dir(self, layer: str, table: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}/{table}"
@@ -86,8 +88,15 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         self._commit(layer, table, version, path)
+        self._written[(layer, table)] = path
         return path
 
+    def replace_counted(self, layer: str, table: str, df: DataFrame, partition_by: list[str] | None = None) -> tuple[str, int]:
+        """``replace`` that also returns the number of rows written, counted during the write itself."""
+        observation = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:6]}")
+        path = self.replace(layer, table, df.observe(observation, F.count(F.lit(1)).alias("rows")), partition_by)
+        return path, int(observation.get["rows"])
+
     def append(self, layer: str, table: str, df: DataFrame, version: str) -> str:
         """Add ``df`` as one committed part of an append-only table (idempotent per version)."""
         return self.replace(layer, table, df, version=version)
@@ -120,7 +129,13 @@ class Warehouse:
 
     # -- reading ---------------------------------------------------------
     def current_path(self, layer: str, table: str) -> str | None:
-        """Folder of the newest committed version, or None when the table has none."""
+        """Folder of the newest committed version, or None when the table has none.
+
+        A version this object committed itself is known without reading the
+        commit records again.
+        """
+        if (layer, table) in self._written:
+            return self._written[(layer, table)]
         commits = self._commits(layer, table)
         if commits is None:
             return None
@@ -153,16 +168,26 @@ class Warehouse:
 
     # -- auditing --------------------------------------------------------
     def audit(self, run_id: str, layer: str, table: str, rows_written: int | None, rows_rejected: int | None,
-              started_at: str, ended_at: str, status: str, error: str | None = None) -> None:
-        row = [(run_id, layer, table, rows_written, rows_rejected, started_at, ended_at, status, error)]
+              started_at: str, ended_at: str, status: str, error: str | None = None, flush: bool = False) -> None:
+        """Record one audit row; rows are written in one append by ``flush_audit`` (at once for failures)."""
+        self._pending_audit.append((run_id, layer, table, rows_written, rows_rejected, started_at, ended_at, status,
+                                    error))
+        if flush or status != "OK" and status != "LOADED":
+            self.flush_audit()
+
+    def flush_audit(self) -> None:
+        """Append the recorded audit rows to the audit table."""
+        if not self._pending_audit:
+            return
         text_schema = "run_id string, layer string, table_name string, rows_written long, rows_rejected long, " \
                       "started_at string, ended_at string, status string, error string"
-        frame = self.spark.createDataFrame(row, text_schema).select(
+        frame = self.spark.createDataFrame(self._pending_audit, text_schema).select(
             "run_id", "layer", "table_name", "rows_written", "rows_rejected",
             F.col("started_at").cast("timestamp_ntz").alias("started_at"),
             F.col("ended_at").cast("timestamp_ntz").alias("ended_at"), "status", "error",
         )
         frame.coalesce(1).write.mode("append").parquet(f"{self.root.rstrip('/')}/_audit")
+        self._pending_audit = []
 
     def audit_log(self) -> DataFrame:
         try:
