@@ -213,9 +213,12 @@ def export_fact_by_year(fact: DataFrame, warehouse: Warehouse, table: str = "fac
 
     The previous export stays current until the new one is complete, so readers
     never see a half-written export. Undated rows go to one NULL-year partition.
+    Rows are rebalanced by year so each year's files come from few tasks, and
+    adaptive execution splits a year that holds a large share of the rows over
+    several tasks instead of one.
     """
     staged = fact.withColumn("order_year", F.year("order_date"))
-    path = warehouse.replace(GOLD, table, staged.repartition("order_year"), partition_by=["order_year"])
+    path = warehouse.replace(GOLD, table, staged.hint("rebalance", "order_year"), partition_by=["order_year"])
     written = warehouse.spark.read.parquet(path)
     return written.groupBy("order_year").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("sales_amount").cast("long").alias("sales_amount")

@@ -9,8 +9,6 @@ order in one task (see ``product_pairs``).
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +24,8 @@ def _dated(sales: DataFrame) -> DataFrame:
     return sales.filter(F.col("sls_order_dt").isNotNull())
 
 
-def _totals(prefix_cols: list) -> list:
+def _totals() -> list:
+    """Distinct orders, lines, quantity and revenue of a group of lines."""
     return [
         F.count_distinct("sls_ord_num").cast("long").alias("orders"),
         F.count(F.lit(1)).cast("long").alias("lines"),
@@ -45,7 +44,7 @@ def sales_by_month_category_country(s: SilverFrames) -> DataFrame:
     """Orders, lines, quantity and revenue by order month, product category and customer country."""
     return (_dated(report_lines(s))
             .groupBy(month_start("sls_order_dt").alias("month"), "category", "country")
-            .agg(*_totals([])))
+            .agg(*_totals()))
 
 
 def monthly_sales_trend(sales: DataFrame) -> DataFrame:
@@ -469,9 +468,3 @@ SELECT upper(rtrim(sls_prd_key, ' ')) AS product_number, count(*) AS approx_line
 FROM crm_sales_details WHERE sls_prd_key IS NOT NULL GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 20
 """
 
-
-def _ceil_sqrt_bound(n: int, fraction: float = 0.01) -> tuple[float, float]:
-    """Allowed sample size range for a stratum of n rows."""
-    expected = fraction * n
-    spread = 4 * math.sqrt(expected) + 1
-    return expected - spread, expected + spread
