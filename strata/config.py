@@ -37,15 +37,28 @@ def as_of_date(as_of: str | datetime | date) -> Column:
     return F.lit(as_of_text(as_of)[:10]).cast("date")
 
 
+# Output conventions of the gold layer.
+# STANDARD: product keys bound by name, the fact takes each product's latest version and carries
+# the customer key, columns named customer_key and gender.
+# AS_WRITTEN: the original warehouse's output for parity checks: silver stores the category id in
+# prd_key and the product number in cat_id, the fact joins every version of a product number and
+# has no customer key, and the customer dimension names its columns "key number" and NEW_GEN.
+STANDARD, AS_WRITTEN = "standard", "as_written"
+PRESETS = (STANDARD, AS_WRITTEN)
+
+
 @dataclass(frozen=True)
 class RunConfig:
     """Parameters shared by one warehouse run."""
 
     as_of: str = DEFAULT_AS_OF
     max_rejects: int = 10
+    preset: str = STANDARD
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "as_of", as_of_text(self.as_of))
+        if self.preset not in PRESETS:
+            raise ValueError(f"preset must be one of {PRESETS}, not {self.preset!r}")
 
 
 # Layer names of the warehouse.

@@ -138,7 +138,7 @@ def incremental_customer_load(warehouse: Warehouse, raw: DataFrame, as_of: str =
         batch = _batch_rows(raw, label)
         state = warehouse.read(SILVER, CUSTOMER_STATE_TABLE).unionByName(batch) if has_state else batch
         best = keep_first(state, ["cst_id"], silver.customer_order())
-        warehouse.replace(SILVER, CUSTOMER_STATE_TABLE, best, version=f"{seq:04d}-{label}")
+        warehouse.replace(SILVER, CUSTOMER_STATE_TABLE, best, version=f"{seq:04d}-{label}", known_new=True)
         applied += 1
         has_state = True
     if not has_state:

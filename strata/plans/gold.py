@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.config import DEFAULT_AS_OF
+from strata.config import AS_WRITTEN, DEFAULT_AS_OF, STANDARD
 from strata.functions.cleanse import norm_key, prefer_source
 from strata.operators.dedup import keep_first
 from strata.operators.sequence import surrogate_key
@@ -47,11 +47,15 @@ def dimension_customer_rows(customers: DataFrame, demographics: DataFrame, locat
     )
 
 
-def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame,
+                  preset: str = STANDARD) -> DataFrame:
     """Customers with ERP birth date, gender and country, numbered by customer id."""
     rows = dimension_customer_rows(customers, demographics, locations)
     order = [F.col(c).asc_nulls_first() for c in rows.columns]
-    return surrogate_key(rows, order, "customer_key")
+    keyed = surrogate_key(rows, order, "customer_key")
+    if preset == AS_WRITTEN:
+        keyed = keyed.withColumnRenamed("customer_key", "key number").withColumnRenamed("gender", "NEW_GEN")
+    return keyed
 
 
 def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -91,8 +95,10 @@ def customer_key_lookup(dim_cust: DataFrame) -> DataFrame:
             .groupBy(F.col("cst_id").alias("_cust_lookup")).agg(F.min("customer_key").alias("customer_key")))
 
 
-def fact_sales(sales: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame) -> DataFrame:
+def fact_sales(sales: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame, preset: str = STANDARD) -> DataFrame:
     """Every silver order line with its product and customer surrogate keys."""
+    if preset == AS_WRITTEN:
+        return fact_sales_as_written(sales, dim_prod)
     with_product = sales.join(product_key_lookup(dim_prod), norm_key("sls_prd_key") == F.col("_prd_lookup"), "left")
     with_customer = with_product.join(customer_key_lookup(dim_cust), F.col("sls_cust_id") == F.col("_cust_lookup"), "left")
     return with_customer.select(
@@ -108,18 +114,35 @@ def fact_sales(sales: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame) -> Da
     )
 
 
+def fact_sales_as_written(sales: DataFrame, dim_prod: DataFrame) -> DataFrame:
+    """The original fact: each line joined to every product version with its product number, no customer key.
+
+    A line whose product number has several versions appears once per version.
+    """
+    versions = dim_prod.select(norm_key("product_number").alias("_prd_lookup"), "product_key")
+    joined = sales.join(versions, norm_key("sls_prd_key") == F.col("_prd_lookup"), "left")
+    return joined.select(
+        F.col("sls_ord_num").alias("order_number"), "product_key", F.col("sls_order_dt").alias("order_date"),
+        F.col("sls_ship_dt").alias("shipping_date"), F.col("sls_due_dt").alias("due_date"),
+        F.col("sls_sales").alias("sales_amount"), F.col("sls_quantity").alias("quantity"),
+        F.col("sls_price").alias("price"))
+
+
 class SilverFrames:
     """The six silver results of one run, built lazily from the bronze sources."""
 
-    def __init__(self, sources: Sources | None, as_of: str = DEFAULT_AS_OF):
+    def __init__(self, sources: Sources | None, as_of: str = DEFAULT_AS_OF, preset: str = STANDARD):
         self.sources = sources
         self.as_of = as_of
+        self.preset = preset
         self._cache: dict[str, DataFrame] = {}
 
     def _get(self, name: str, step, source: str | None = None) -> DataFrame:
         if name not in self._cache:
             if name == "_catalogue" and "crm_prd_info" in self._cache and self.sources is None:
                 self._cache[name] = self._cache["crm_prd_info"].drop("prd_end_dt")
+            elif name in ("_catalogue", "crm_prd_info"):
+                self._cache[name] = step(getattr(self.sources, "crm_prd_info"), self.as_of, self.preset)
             else:
                 self._cache[name] = step(getattr(self.sources, source or name), self.as_of)
         return self._cache[name]
@@ -154,8 +177,9 @@ class SilverFrames:
         return self._get("erp_px_cat_g1v2", silver.silver_categories)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> SilverFrames:
-        return cls(Sources.from_folder(spark, source_dir), as_of)
+    def from_folder(cls, spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
+                    preset: str = STANDARD) -> SilverFrames:
+        return cls(Sources.from_folder(spark, source_dir), as_of, preset)
 
 
 def dim_customers_job(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -54,9 +54,14 @@ def products_as_of(products: DataFrame, categories: DataFrame, day: str = DEFAUL
         F.col("prd_start_dt").alias("start_date"), F.col("prd_end_dt").alias("end_date"), "category")
 
 
-def sales_with_product_version(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Each line with the product version in force on its order date, its unit cost and the line margin."""
-    keyed = sales.withColumn("_pn", norm_key("sls_prd_key"))
+def attach_product_version(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Add ``prd_id`` and ``unit_cost`` of the version in force on each line's order date (NULL when none).
+
+    The interval condition is evaluated on distinct (product number, order date)
+    pairs; the chosen version is then looked up by that pair, a table with one
+    row per key, so lines are never multiplied.
+    """
+    keyed = lines.withColumn("_pn", norm_key("sls_prd_key"))
     pairs = keyed.filter(F.col("_pn").isNotNull() & F.col("sls_order_dt").isNotNull()).select(
         "_pn", "sls_order_dt").distinct()
     versions = products.filter(F.col("prd_key").isNotNull()).select(
@@ -67,9 +72,43 @@ def sales_with_product_version(sales: DataFrame, products: DataFrame) -> DataFra
     best = keep_first(candidates, ["_pn", "sls_order_dt"], latest_version_first()).select(
         F.col("_pn").alias("_mpn"), F.col("sls_order_dt").alias("_mdt"), "prd_id", F.col("prd_cost").alias("unit_cost"))
     joined = keyed.join(best, (F.col("_pn") == F.col("_mpn")) & (F.col("sls_order_dt") == F.col("_mdt")), "left")
-    margin = F.col("sls_sales").cast("long") - F.col("sls_quantity").cast("long") * F.col("unit_cost").cast("long")
-    return joined.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_quantity", "sls_sales", "prd_id",
-                         "unit_cost", margin.alias("margin"))
+    return joined.drop("_pn", "_mpn", "_mdt")
+
+
+def line_margin() -> F.Column:
+    """Revenue minus quantity times unit cost; NULL when any part is NULL."""
+    return F.col("sls_sales").cast("long") - F.col("sls_quantity").cast("long") * F.col("unit_cost").cast("long")
+
+
+def sales_with_product_version(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Each line with the product version in force on its order date, its unit cost and the line margin."""
+    return attach_product_version(sales, products).select(
+        "sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_quantity", "sls_sales", "prd_id", "unit_cost",
+        line_margin().alias("margin"))
+
+
+def monthly_margin_by_category(s: SilverFrames) -> DataFrame:
+    """Per order month and category: revenue, cost at the version in force, margin and margin rate.
+
+    Cost and margin cover the lines whose product version (and so unit cost) is
+    known on the order date; ``costed_lines`` counts them and ``margin_rate`` is
+    margin over the revenue of those lines.
+    """
+    from strata.plans import lines as line_lookups
+
+    dated = s.sales.filter(F.col("sls_order_dt").isNotNull())
+    with_cat = line_lookups.with_category(dated, s.catalogue, s.categories)
+    costed = attach_product_version(with_cat, s.products).withColumn("_margin", line_margin())
+    known = F.col("_margin").isNotNull()
+    agg = costed.groupBy(F.trunc("sls_order_dt", "month").alias("month"), "category").agg(
+        F.count(F.lit(1)).cast("long").alias("lines"),
+        F.count(F.when(known, 1)).cast("long").alias("costed_lines"),
+        F.sum("sls_sales").cast("long").alias("sales_amount"),
+        F.sum(F.when(known, F.col("sls_quantity").cast("long") * F.col("unit_cost"))).cast("long").alias("cost"),
+        F.sum("_margin").cast("long").alias("margin"),
+        F.sum(F.when(known, F.col("sls_sales"))).cast("long").alias("_costed_sales"))
+    return agg.select("month", "category", "lines", "costed_lines", "sales_amount", "cost", "margin",
+                      F.when(F.col("_costed_sales") != 0, F.col("margin") / F.col("_costed_sales")).alias("margin_rate"))
 
 
 def product_cost_history(products: DataFrame) -> DataFrame:
@@ -162,6 +201,10 @@ def sales_with_product_version_job(spark: SparkSession, source_dir: str) -> Data
     return sales_with_product_version(s.sales, s.products)
 
 
+def monthly_margin_by_category_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monthly_margin_by_category(_silver(spark, source_dir))
+
+
 def product_cost_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return product_cost_history(_silver(spark, source_dir).catalogue)
 
@@ -197,7 +240,7 @@ FROM live l LEFT JOIN {_CAT_NAMES_SQL} c ON upper(rtrim(l.cat_id, ' ')) = c.ck
 WHERE l.rn = 1
 """
 
-SALES_WITH_PRODUCT_VERSION_SQL = f"""{_WITH}
+_BEST_VERSION_CTE_SQL = f"""
 pairs AS (SELECT DISTINCT upper(rtrim(sls_prd_key, ' ')) AS pn, sls_order_dt FROM silver_sales
           WHERE sls_prd_key IS NOT NULL AND sls_order_dt IS NOT NULL),
 best AS (
@@ -207,13 +250,38 @@ best AS (
           ON upper(rtrim(v.prd_key, ' ')) = p.pn AND v.prd_start_dt <= p.sls_order_dt
          AND (v.prd_end_dt IS NULL OR v.prd_end_dt >= p.sls_order_dt)
     ) t WHERE rn = 1
-)
+)"""
+
+SALES_WITH_PRODUCT_VERSION_SQL = f"""{_WITH}{_BEST_VERSION_CTE_SQL}
 SELECT s.sls_ord_num, s.sls_prd_key, s.sls_order_dt, s.sls_quantity, s.sls_sales, b.prd_id, b.prd_cost AS unit_cost,
        CAST(s.sls_sales AS BIGINT) - CAST(s.sls_quantity AS BIGINT) * CAST(b.prd_cost AS BIGINT) AS margin
 FROM silver_sales s
 LEFT JOIN best b ON upper(rtrim(s.sls_prd_key, ' ')) = b.pn AND s.sls_order_dt = b.sls_order_dt
 """
 
+
+def _margin_sql() -> str:
+    from strata.plans.lines import LINE_LOOKUPS_CTE_SQL
+    return f"""{_WITH}{LINE_LOOKUPS_CTE_SQL},{_BEST_VERSION_CTE_SQL},
+costed AS (
+    SELECT r.*, b.prd_cost AS unit_cost,
+           CAST(r.sls_sales AS BIGINT) - CAST(r.sls_quantity AS BIGINT) * CAST(b.prd_cost AS BIGINT) AS m
+    FROM report_lines r
+    LEFT JOIN best b ON upper(rtrim(r.sls_prd_key, ' ')) = b.pn AND r.sls_order_dt = b.sls_order_dt
+    WHERE r.sls_order_dt IS NOT NULL
+)
+SELECT date_trunc('month', sls_order_dt)::DATE AS month, category, count(*) AS lines,
+       count(*) FILTER (WHERE m IS NOT NULL) AS costed_lines, CAST(sum(sls_sales) AS BIGINT) AS sales_amount,
+       CAST(sum(CAST(sls_quantity AS BIGINT) * unit_cost) FILTER (WHERE m IS NOT NULL) AS BIGINT) AS cost,
+       CAST(sum(m) AS BIGINT) AS margin,
+       CASE WHEN sum(sls_sales) FILTER (WHERE m IS NOT NULL) <> 0
+            THEN sum(m) / sum(sls_sales) FILTER (WHERE m IS NOT NULL) END AS margin_rate
+FROM costed GROUP BY 1, 2
+"""
+
+
+MONTHLY_MARGIN_BY_CATEGORY_SQL = _margin_sql()
+
 PRODUCT_COST_HISTORY_SQL = f"""{_WITH}
 o AS (SELECT *, upper(rtrim(prd_key, ' ')) AS pn,
              row_number() OVER (PARTITION BY upper(rtrim(prd_key, ' ')) ORDER BY prd_start_dt NULLS FIRST, prd_id NULLS FIRST,

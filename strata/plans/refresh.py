@@ -16,7 +16,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.config import DEFAULT_AS_OF, GOLD, SILVER, RunConfig
+from strata.config import AS_WRITTEN, DEFAULT_AS_OF, GOLD, PRESETS, SILVER, STANDARD, RunConfig
 from strata.plans import gold, silver
 from strata.session import build_session, scratch_root
 from strata.sources.storage import Warehouse, new_run_id, now_text
@@ -42,12 +42,13 @@ def _replace_audited(warehouse: Warehouse, run_id: str, layer: str, table: str,
 
 
 def load_silver(spark: SparkSession, sources: Sources, warehouse: Warehouse, as_of: str = DEFAULT_AS_OF,
-                run_id: str | None = None, raise_on_failure: bool = True) -> DataFrame:
+                run_id: str | None = None, raise_on_failure: bool = True, preset: str = STANDARD) -> DataFrame:
     """Replace the six silver tables from bronze; returns table_name, rows_written, status."""
     run_id = run_id or new_run_id()
     failures: list[str] = []
     rows = []
-    for table, step in silver.SILVER_STEPS.items():
+    steps = silver.SILVER_STEPS if preset == STANDARD else silver.silver_steps(preset)
+    for table, step in steps.items():
         written, count = _replace_audited(warehouse, run_id, SILVER, table, step(getattr(sources, table), as_of),
                                           failures)
         rows.append((table, count, "OK" if written is not None else "FAILED"))
@@ -66,7 +67,7 @@ def silver_from_warehouse(warehouse: Warehouse, as_of: str = DEFAULT_AS_OF) -> g
 
 
 def publish_gold(spark: SparkSession, silver_frames: gold.SilverFrames, warehouse: Warehouse,
-                 run_id: str | None = None, raise_on_failure: bool = True) -> DataFrame:
+                 run_id: str | None = None, raise_on_failure: bool = True, preset: str = STANDARD) -> DataFrame:
     """Write both dimensions, then the fact built from the written dimensions.
 
     Returns table_name, rows_written and distinct_keys per gold table.
@@ -75,17 +76,19 @@ def publish_gold(spark: SparkSession, silver_frames: gold.SilverFrames, warehous
     failures: list[str] = []
     s = silver_frames
     dim_cust, _ = _replace_audited(warehouse, run_id, GOLD, "dim_customers",
-                                   gold.dim_customers(s.customers, s.demographics, s.locations), failures)
+                                   gold.dim_customers(s.customers, s.demographics, s.locations, preset), failures)
     dim_prod, _ = _replace_audited(warehouse, run_id, GOLD, "dim_products",
                                    gold.dim_products(s.catalogue, s.categories), failures)
     if dim_cust is None or dim_prod is None:
         warehouse.flush_audit()
         raise RefreshError("; ".join(failures) + "; the fact was not rebuilt")
-    fact, _ = _replace_audited(warehouse, run_id, GOLD, "fact_sales", gold.fact_sales(s.sales, dim_prod, dim_cust),
-                               failures)
+    fact, _ = _replace_audited(warehouse, run_id, GOLD, "fact_sales",
+                               gold.fact_sales(s.sales, dim_prod, dim_cust, preset), failures)
     warehouse.flush_audit()
     if failures and raise_on_failure:
         raise RefreshError("; ".join(failures))
+    if preset == AS_WRITTEN:
+        dim_cust = dim_cust.withColumnRenamed("key number", "customer_key")
     return gold_summary(dim_cust, dim_prod, fact)
 
 
@@ -170,15 +173,16 @@ GOLD_VALIDATION_CHECKS = ("fact_rows", "fact_amount", "customer_keys_gapless", "
 
 
 def warehouse_refresh(spark: SparkSession, source_dir: str, root: str, as_of: str = DEFAULT_AS_OF,
-                      run_id: str | None = None) -> DataFrame:
+                      run_id: str | None = None, preset: str = STANDARD) -> DataFrame:
     """Full refresh: silver from the bronze tables in ``source_dir``, then gold; one row per written table."""
-    config = RunConfig(as_of=as_of)
+    config = RunConfig(as_of=as_of, preset=preset)
     run_id = run_id or new_run_id()
     warehouse = Warehouse(spark, root)
     warehouse.create_layers()
     sources = Sources.from_folder(spark, source_dir)
-    silver_rows = load_silver(spark, sources, warehouse, config.as_of, run_id)
-    gold_rows = publish_gold(spark, silver_from_warehouse(warehouse, config.as_of), warehouse, run_id)
+    silver_rows = load_silver(spark, sources, warehouse, config.as_of, run_id, preset=config.preset)
+    gold_rows = publish_gold(spark, silver_from_warehouse(warehouse, config.as_of), warehouse, run_id,
+                             preset=config.preset)
     warehouse.publish_views({SILVER: tuple(silver.SILVER_STEPS), GOLD: ("dim_customers", "dim_products", "fact_sales")})
     return (silver_rows.select(F.lit(SILVER).alias("layer"), "table_name", "rows_written")
             .unionByName(gold_rows.select(F.lit(GOLD).alias("layer"), "table_name", "rows_written")))
@@ -280,10 +284,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--source", required=True, help="folder holding the six bronze tables as <name>.parquet")
     parser.add_argument("--warehouse", required=True, help="warehouse root folder (shared storage on a cluster)")
     parser.add_argument("--as-of", default=DEFAULT_AS_OF, help="load time, 'yyyy-MM-dd HH:mm:ss'")
+    parser.add_argument("--preset", default=STANDARD, choices=PRESETS,
+                        help="as_written reproduces the original warehouse's gold output for parity checks")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(args.master)
-    warehouse_refresh(spark, args.source, args.warehouse, args.as_of).show(truncate=False)
+    warehouse_refresh(spark, args.source, args.warehouse, args.as_of, preset=args.preset).show(truncate=False)
 
 
 if __name__ == "__main__":

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.config import DEFAULT_AS_OF, as_of_date, as_of_timestamp
+from strata.config import AS_WRITTEN, DEFAULT_AS_OF, STANDARD, as_of_date, as_of_timestamp
 from strata.functions.cleanse import (
     COUNTRY_CODE_NAMES,
     COUNTRY_MISSING,
@@ -81,11 +81,15 @@ def with_derived_end(raw: DataFrame) -> DataFrame:
     return next_in_group(raw, norm_key("prd_key"), product_version_order(), "prd_start_dt", "_next_start")
 
 
-def _product_columns(with_end: bool) -> list:
+def _product_columns(with_end: bool, preset: str = STANDARD) -> list:
+    # The as-written output stores the two key parts in each other's columns.
+    cat_value, key_value = category_id("prd_key"), product_number("prd_key")
+    if preset == AS_WRITTEN:
+        cat_value, key_value = key_value, cat_value
     cols = [
         "prd_id",
-        category_id("prd_key").alias("cat_id"),
-        product_number("prd_key").alias("prd_key"),
+        cat_value.alias("cat_id"),
+        key_value.alias("prd_key"),
         "prd_nm",
         fill_default("prd_cost", 0).alias("prd_cost"),
         decode("prd_line", PRODUCT_LINE_LABELS).alias("prd_line"),
@@ -96,19 +100,19 @@ def _product_columns(with_end: bool) -> list:
     return cols
 
 
-def silver_products(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def silver_products(raw: DataFrame, as_of: str = DEFAULT_AS_OF, preset: str = STANDARD) -> DataFrame:
     """Split keys, default costs, decode lines and derive each version's validity dates."""
-    return with_derived_end(raw).select(*_product_columns(True), as_of_timestamp(as_of).alias("dwh_create_date"))
+    return with_derived_end(raw).select(*_product_columns(True, preset), as_of_timestamp(as_of).alias("dwh_create_date"))
 
 
-def product_catalogue(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def product_catalogue(raw: DataFrame, as_of: str = DEFAULT_AS_OF, preset: str = STANDARD) -> DataFrame:
     """Silver product rows without the validity end: a plain projection, no shuffle.
 
     Lookups by product number or category (the product dimension, line
     categories, orphan checks, cost histories) never read the end date, so they
     use this instead of ``silver_products``.
     """
-    return raw.select(*_product_columns(False), as_of_timestamp(as_of).alias("dwh_create_date"))
+    return raw.select(*_product_columns(False, preset), as_of_timestamp(as_of).alias("dwh_create_date"))
 
 
 def silver_sales(raw: DataFrame, as_of: str = DEFAULT_AS_OF, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -155,6 +159,14 @@ def silver_categories(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return raw.select("id", "cat", "subcat", "maintenance", as_of_timestamp(as_of).alias("dwh_create_date"))
 
 
+def silver_steps(preset: str = STANDARD) -> dict:
+    """The silver step of each bronze table for a preset, each a function of (raw, as_of)."""
+    steps = dict(SILVER_STEPS)
+    if preset == AS_WRITTEN:
+        steps["crm_prd_info"] = lambda raw, as_of: silver_products(raw, as_of, AS_WRITTEN)
+    return steps
+
+
 # Silver step of each bronze table.
 SILVER_STEPS = {
     "crm_cust_info": silver_customers,

@@ -69,15 +69,17 @@ class Warehouse:
 
     # -- writing ---------------------------------------------------------
     def replace(self, layer: str, table: str, df: DataFrame, partition_by: list[str] | None = None,
-                version: str | None = None) -> str:
+                version: str | None = None, known_new: bool = False) -> str:
         """Write ``df`` as a new version and commit it; returns the version folder.
 
         The commit record is written only after the data write succeeded, so a
         failure keeps the previous version current. With an explicit ``version``
         the call is idempotent: when that version is already committed nothing
         is written again (a re-executed streaming batch, a restarted job).
+        ``known_new`` skips that lookup when the caller has just listed the
+        committed versions itself.
         """
-        if version is not None:
+        if version is not None and not known_new:
             existing = self._commit_path(layer, table, version)
             if existing is not None:
                 return existing

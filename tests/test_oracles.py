@@ -64,6 +64,7 @@ CASES = [
     (history.product_cost_history_job, history.PRODUCT_COST_HISTORY_SQL),
     (history.unsold_products_job, history.UNSOLD_PRODUCTS_SQL),
     (history.customer_history_scd2_job, history.CUSTOMER_HISTORY_SCD2_SQL),
+    (history.monthly_margin_by_category_job, history.MONTHLY_MARGIN_BY_CATEGORY_SQL),
     (delivery.merge_customer_delivery_job, delivery.MERGE_CUSTOMER_DELIVERY_SQL),
     (delivery.merge_sales_delivery_job, delivery.MERGE_SALES_DELIVERY_SQL),
     (delivery.incremental_customer_load_job, delivery.INCREMENTAL_CUSTOMER_LOAD_SQL),

@@ -120,3 +120,35 @@ def test_delivery_files_read_back_as_lines(spark, tiny_dir, scratch):
             handle.write("\n".join(texts) + "\n")
     got = normalise(tuple(r) for r in bronze.extract.read_delivery_folder(spark, folder).collect())
     assert got == normalise(rows)
+
+
+def test_as_written_preset_reproduces_original_gold(spark, tiny_dir, scratch):
+    from strata.config import AS_WRITTEN
+
+    raw = spark.createDataFrame([(1, "EC-01-PR-7", "n", 5, "M", None, None)],
+                                "prd_id long, prd_key string, prd_nm string, prd_cost int, prd_line string, "
+                                "prd_start_dt timestamp_ntz, prd_end_dt timestamp_ntz")
+    row = silver.silver_products(raw, preset=AS_WRITTEN).first()
+    assert (row.prd_key, row.cat_id) == ("EC_01", "PR-7")
+    refresh.warehouse_refresh(spark, tiny_dir, scratch, preset=AS_WRITTEN)
+    warehouse = Warehouse(spark, scratch)
+    customers = warehouse.read(GOLD, "dim_customers")
+    assert customers.columns[0] == "key number" and "NEW_GEN" in customers.columns
+    products = warehouse.read(GOLD, "dim_products")
+    assert products.filter(F.col("category").isNotNull()).count() == 0
+    fact = warehouse.read(GOLD, "fact_sales")
+    assert fact.columns == ["order_number", "product_key", "order_date", "shipping_date", "due_date", "sales_amount",
+                            "quantity", "price"]
+    assert fact.filter(F.col("product_key").isNotNull()).count() == 0
+    assert fact.count() == warehouse.read(SILVER, "crm_sales_details").count()
+
+
+def test_as_written_fact_repeats_lines_per_version(spark):
+    from strata.config import AS_WRITTEN
+
+    sales = spark.createDataFrame([("SO1", "pr-7 ", 1, None, None, None, 10, 1, 10)],
+                                  "sls_ord_num string, sls_prd_key string, sls_cust_id long, sls_order_dt date, "
+                                  "sls_ship_dt date, sls_due_dt date, sls_sales int, sls_quantity int, sls_price int")
+    dim_prod = spark.createDataFrame([(1, "PR-7"), (2, "PR-7"), (3, "PR-8")], "product_key long, product_number string")
+    rows = gold.fact_sales(sales, dim_prod, None, AS_WRITTEN).collect()
+    assert sorted(r.product_key for r in rows) == [1, 2]
