@@ -11,7 +11,9 @@ allow, and stops.
 State stays bounded where the data allows it: daily totals hold one row per
 calendar day, the weekly windows are closed by a watermark. Per-order totals and
 exact de-duplication must remember every key ever seen, which is what the
-state store (RocksDB on a cluster) is for.
+state store (RocksDB on a cluster) is for. Tables keyed by order or customer are
+kept as append-only change tables read newest-row-per-key, so a micro-batch
+writes only what it changed.
 """
 
 from __future__ import annotations
@@ -86,17 +88,36 @@ def order_totals(stream: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
 
 def maintain_order_totals(stream: DataFrame, warehouse: Warehouse, checkpoint: str,
                           as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Upsert per-order totals: each micro-batch emits only the orders it changed (update mode)."""
+    """Keep per-order totals current; an order whose lines arrive late is updated.
+
+    The running totals live in the streaming state store; each micro-batch
+    emits only the orders it changed (update mode) and appends them, tagged with
+    the batch id, to a change table. Appending costs the size of the batch, not
+    of the table; the current totals are the newest row per order
+    (``current_order_totals``), and ``compact_order_totals`` folds the changes
+    into one version when the change table grows.
+    """
     table = STREAM_TABLES["order_totals"]
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        if warehouse.exists(SILVER, table):
-            kept = warehouse.read(SILVER, table).join(batch.select("order_number"), "order_number", "left_anti")
-            batch = kept.unionByName(batch)
-        warehouse.replace(SILVER, table, batch, version=_version(batch_id))
+    def append_changes(batch: DataFrame, batch_id: int) -> None:
+        warehouse.append(SILVER, table, batch.withColumn("_batch", F.lit(batch_id).cast("long")), _version(batch_id))
+
+    run(order_totals(stream, as_of).writeStream.outputMode("update").foreachBatch(append_changes), checkpoint)
+    return current_order_totals(warehouse)
+
+
+_ORDER_TOTALS_SCHEMA = "order_number string, lines long, quantity long, sales_amount long, _batch long"
 
-    run(order_totals(stream, as_of).writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
-    return warehouse.read(SILVER, table)
+
+def current_order_totals(warehouse: Warehouse) -> DataFrame:
+    """The newest totals of every order from the change table (one row per order)."""
+    changes = warehouse.read_appended(SILVER, STREAM_TABLES["order_totals"], _ORDER_TOTALS_SCHEMA)
+    return keep_first(changes, ["order_number"], [F.col("_batch").desc()]).drop("_batch")
+
+
+def compact_order_totals(warehouse: Warehouse) -> str:
+    """Write the current totals as one version of the compacted table; returns its folder."""
+    return warehouse.replace(SILVER, STREAM_TABLES["order_totals"] + "_compacted", current_order_totals(warehouse))
 
 
 # -- newest customer record -------------------------------------------------------------
@@ -104,19 +125,25 @@ def maintain_customer_latest(stream: DataFrame, warehouse: Warehouse, checkpoint
                              as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Upsert arriving customer records: a record replaces the stored one only when it ranks above it.
 
-    The stored state keeps the best raw record per id, so the ranking is exactly
-    the silver one whatever the arrival order; the published table is its
-    cleaned form.
+    Each micro-batch appends its best raw record per id (idempotent per batch
+    id). Because "best record" is an associative choice, the newest cleaned
+    record of every customer is the best of the appended records, whatever the
+    arrival order; ``current_customers`` computes it with a group-limited
+    window, so a micro-batch never rewrites the whole table.
     """
     table = STREAM_TABLES["customer_state"]
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        combined = warehouse.read(SILVER, table).unionByName(batch) if warehouse.exists(SILVER, table) else batch
-        warehouse.replace(SILVER, table, keep_first(combined, ["cst_id"], silver.customer_order()),
-                          version=_version(batch_id))
+    def append_best(batch: DataFrame, batch_id: int) -> None:
+        warehouse.append(SILVER, table, keep_first(batch, ["cst_id"], silver.customer_order()), _version(batch_id))
+
+    run(stream.writeStream.foreachBatch(append_best), checkpoint)
+    return current_customers(warehouse, as_of)
+
 
-    run(stream.writeStream.foreachBatch(upsert), checkpoint)
-    return silver.clean_customer_columns(warehouse.read(SILVER, table), as_of)
+def current_customers(warehouse: Warehouse, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Cleaned newest record per customer id from the appended batches."""
+    appended = warehouse.read_appended(SILVER, STREAM_TABLES["customer_state"], BRONZE_SCHEMAS["crm_cust_info"])
+    return silver.silver_customers(appended, as_of)
 
 
 # -- exact de-duplication ---------------------------------------------------------------

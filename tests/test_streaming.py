@@ -58,6 +58,8 @@ def test_order_totals_restart(spark, tiny_dir, scratch):
                         lambda s: streams.maintain_order_totals(s, warehouse, ck))
     want = streams.order_totals(read_source(spark, tiny_dir, "crm_sales_details"))
     assert normalise(got.collect()) == normalise(want.collect())
+    compacted = spark.read.parquet(streams.compact_order_totals(warehouse))
+    assert normalise(compacted.collect()) == normalise(want.collect())
 
 
 def test_dedup_restart_emits_each_line_once(spark, tiny_dir, scratch):
