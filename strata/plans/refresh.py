@@ -12,6 +12,7 @@ its keys always refer to the published dimension rows.
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +28,16 @@ class RefreshError(RuntimeError):
     """Raised after auditing when a table of the run could not be written."""
 
 
-def _replace_audited(warehouse: Warehouse, run_id: str, layer: str, table: str, df: DataFrame,
+def _replace_audited(warehouse: Warehouse, run_id: str, layer: str, table: str, build: Callable[[], DataFrame],
                      failures: list[str]) -> tuple[DataFrame | None, int | None]:
-    """Write one table and audit it; return the written copy and its row count, or (None, None) after a failure."""
+    """Build, write and audit one table; return the written copy and its row count, or (None, None) after a failure.
+
+    Building happens inside the audit, so a missing input is recorded as a
+    failed step like any write error.
+    """
     started = now_text()
     try:
-        path, rows = warehouse.replace_counted(layer, table, df)
+        path, rows = warehouse.replace_counted(layer, table, build())
         warehouse.audit(run_id, layer, table, rows, None, started, now_text(), "OK")
         return warehouse.spark.read.parquet(path), rows
     except Exception as exc:  # the previous version stays current
@@ -49,8 +54,8 @@ def load_silver(spark: SparkSession, sources: Sources, warehouse: Warehouse, as_
     rows = []
     steps = silver.SILVER_STEPS if preset == STANDARD else silver.silver_steps(preset)
     for table, step in steps.items():
-        written, count = _replace_audited(warehouse, run_id, SILVER, table, step(getattr(sources, table), as_of),
-                                          failures)
+        written, count = _replace_audited(warehouse, run_id, SILVER, table,
+                                          lambda: step(getattr(sources, table), as_of), failures)
         rows.append((table, count, "OK" if written is not None else "FAILED"))
     warehouse.flush_audit()
     if failures and raise_on_failure:
@@ -76,14 +81,15 @@ def publish_gold(spark: SparkSession, silver_frames: gold.SilverFrames, warehous
     failures: list[str] = []
     s = silver_frames
     dim_cust, _ = _replace_audited(warehouse, run_id, GOLD, "dim_customers",
-                                   gold.dim_customers(s.customers, s.demographics, s.locations, preset), failures)
+                                   lambda: gold.dim_customers(s.customers, s.demographics, s.locations, preset),
+                                   failures)
     dim_prod, _ = _replace_audited(warehouse, run_id, GOLD, "dim_products",
-                                   gold.dim_products(s.catalogue, s.categories), failures)
+                                   lambda: gold.dim_products(s.catalogue, s.categories), failures)
     if dim_cust is None or dim_prod is None:
         warehouse.flush_audit()
         raise RefreshError("; ".join(failures) + "; the fact was not rebuilt")
     fact, _ = _replace_audited(warehouse, run_id, GOLD, "fact_sales",
-                               gold.fact_sales(s.sales, dim_prod, dim_cust, preset), failures)
+                               lambda: gold.fact_sales(s.sales, dim_prod, dim_cust, preset), failures)
     warehouse.flush_audit()
     if failures and raise_on_failure:
         raise RefreshError("; ".join(failures))

@@ -152,3 +152,20 @@ def test_as_written_fact_repeats_lines_per_version(spark):
     dim_prod = spark.createDataFrame([(1, "PR-7"), (2, "PR-7"), (3, "PR-8")], "product_key long, product_number string")
     rows = gold.fact_sales(sales, dim_prod, None, AS_WRITTEN).collect()
     assert sorted(r.product_key for r in rows) == [1, 2]
+
+
+def test_missing_source_is_audited_and_others_load(spark, tiny_dir, scratch):
+    import os
+    import shutil
+
+    partial = os.path.join(scratch, "raw")
+    os.makedirs(partial)
+    for name in ("crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12", "erp_loc_a101"):
+        shutil.copy(os.path.join(tiny_dir, f"{name}.parquet"), os.path.join(partial, f"{name}.parquet"))
+    warehouse = Warehouse(spark, os.path.join(scratch, "wh"))
+    with pytest.raises(RefreshError):
+        refresh.load_silver(spark, Sources.from_folder(spark, partial), warehouse)
+    audit = {r.table_name: r.status for r in warehouse.audit_log().collect()}
+    assert audit.pop("erp_px_cat_g1v2") == "FAILED"
+    assert set(audit.values()) == {"OK"} and len(audit) == 5
+    assert warehouse.read(SILVER, "crm_sales_details").count() > 0
