@@ -28,9 +28,10 @@ from strata.config import BRONZE_SCHEMAS, MAX_TEXT_LENGTH, SOURCE_OF_STEM
 
 DATE_FORMAT = "yyyy-MM-dd"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
-_INTEGER_TEXT = r"^-?[0-9]+$"
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
+# Whole-field patterns; \z (not $) so that a trailing line terminator cannot slip through.
+_INTEGER_TEXT = r"^-?[0-9]+\z"
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
 # File name -> stem: drop folders, the extension and a numeric chunk suffix.
 _STEM_PATTERN = r"([^/]+?)(_[0-9]+)?(\.[^./]*)?$"
 

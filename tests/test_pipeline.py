@@ -169,3 +169,23 @@ def test_missing_source_is_audited_and_others_load(spark, tiny_dir, scratch):
     assert audit.pop("erp_px_cat_g1v2") == "FAILED"
     assert set(audit.values()) == {"OK"} and len(audit) == 5
     assert warehouse.read(SILVER, "crm_sales_details").count() > 0
+
+
+def test_field_checks_are_whole_field(spark):
+    from strata.sources import extract
+
+    # Made-up delivery lines: a carriage return inside a field, padding, a sign, an impossible date.
+    lines = spark.createDataFrame([
+        ("source_erp/CUST_AZ12_000.CSV", 1, "CID,BDATE,GEN"),
+        ("source_erp/CUST_AZ12_000.CSV", 2, "CU1,2024-01-01\r,F"),
+        ("source_erp/CUST_AZ12_000.CSV", 3, "CU2,2024-02-30,F"),
+        ("source_erp/CUST_AZ12_000.CSV", 4, "CU3,,F\r"),
+        ("source_crm/sales_details_000.csv", 2, "SO1,P, 8 ,20240101,20240101,20240101,1,1,1"),
+        ("source_crm/sales_details_000.csv", 3, "SO2,P,+8,20240101,20240101,20240101,1,1,1"),
+        ("source_crm/sales_details_000.csv", 4, "SO3,P,-8,20240101,20240101,20240101,1,1,2147483648"),
+        ("source_crm/sales_details_000.csv", 5, "SO4,P,-8,20240101,20240101,20240101,1,1,2147483647"),
+    ], "file string, line_no long, line string")
+    got = {(r.file[-8:], r.line_no): r.reason for r in extract.judge_lines(lines).collect()}
+    assert got == {("_000.CSV", 2): "type", ("_000.CSV", 3): "type", ("_000.CSV", 4): None,
+                   ("_000.csv", 2): "type", ("_000.csv", 3): "type", ("_000.csv", 4): "type",
+                   ("_000.csv", 5): None}
