@@ -101,3 +101,25 @@ def test_connected_components(spark):
                                   "node long, group string")
     got = {r.node: r.component for r in connected_components(nodes, links).collect()}
     assert got == {1: 1, 2: 1, 5: 1, 3: 3, 4: 4, 6: 6, 7: 7, 8: 7, 9: 9, 10: 10}
+
+
+def test_silver_and_gold_do_not_depend_on_input_order(spark, odd_dir):
+    from oracle import normalise
+    from strata.plans import gold, silver
+    from strata.sources.tables import Sources, read_source
+
+    names = ("crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12", "erp_loc_a101", "erp_px_cat_g1v2")
+    plain = Sources.from_folder(spark, odd_dir)
+    shuffled = Sources.from_frames(**{n: read_source(spark, odd_dir, n).withColumn("_r", F.rand(99)).orderBy("_r")
+                                      .drop("_r").repartition(5) for n in names})
+    for sources in (plain, shuffled):
+        s = gold.SilverFrames(sources)
+        dim_c = gold.dim_customers(s.customers, s.demographics, s.locations)
+        dim_p = gold.dim_products(s.catalogue, s.categories)
+        result = [normalise(silver.silver_customers(sources.crm_cust_info).collect()),
+                  normalise(silver.silver_products(sources.crm_prd_info).collect()),
+                  normalise(dim_c.collect()), normalise(dim_p.collect()),
+                  normalise(gold.fact_sales(s.sales, dim_p, dim_c).collect())]
+        if sources is plain:
+            expected = result
+    assert result == expected
