@@ -162,32 +162,33 @@ def _as_text(c: Column, dtype: T.DataType) -> Column:
 
 
 def profile_table(name: str, df: DataFrame) -> DataFrame:
-    """Rows, NULLs, blanks, exact distinct values, minimum and maximum of every column of one table."""
-    fields = df.schema.fields
-    stats = []
-    for f in fields:
+    """Rows, NULLs, blanks, exact distinct values, minimum and maximum of every column of one table.
+
+    One scan: every value becomes a (column, number, text) row, where ``number``
+    carries integers so that they order by value and ``text`` is the value's
+    plain text (dates and timestamps as text already order by value). Rows are
+    counted per distinct value (combined within each task first, so a frequent
+    value costs one row per task), then per column.
+    """
+    cells = []
+    for f in df.schema.fields:
         c = F.col(f.name)
-        blank = F.count(F.when(F.trim(c) == "", 1)) if isinstance(f.dataType, T.StringType) else F.lit(0)
-        stats += [F.count(c).alias(f"{f.name}__n"), blank.alias(f"{f.name}__b"),
-                  F.min(c).alias(f"{f.name}__lo"), F.max(c).alias(f"{f.name}__hi")]
-    summary = df.agg(F.count(F.lit(1)).alias("__rows"), *stats)
-    per_column = summary.select(F.explode(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), F.col("__rows").alias("rows"),
-                 (F.col("__rows") - F.col(f"{f.name}__n")).alias("nulls"), F.col(f"{f.name}__b").cast("long").alias("blanks"),
-                 _as_text(F.col(f"{f.name}__lo"), f.dataType).alias("min_value"),
-                 _as_text(F.col(f"{f.name}__hi"), f.dataType).alias("max_value"))
-        for f in fields])).alias("s")).select("s.*")
-    # Exact distinct counts: unpivot to (column, value) and group twice; every column's values are
-    # combined within each task first, so a frequent value costs one row per task.
-    values = df.select(F.explode(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), _as_text(F.col(f.name), f.dataType).alias("v"))
-        for f in fields])).alias("s")).select("s.*").filter(F.col("v").isNotNull())
-    distinct = (values.distinct().groupBy("column_name")
-                .agg(F.count(F.lit(1)).cast("long").alias("distinct_values")))
-    return per_column.join(distinct, "column_name", "left").select(
-        F.lit(name).alias("table_name"), "column_name", F.col("rows").cast("long"), F.col("nulls").cast("long"),
-        "blanks", F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"),
-        "min_value", "max_value")
+        number = c.cast("long") if isinstance(f.dataType, (T.IntegerType, T.LongType)) else F.lit(None).cast("long")
+        blank = (F.trim(c) == "") if isinstance(f.dataType, T.StringType) else F.lit(False)
+        cells.append(F.struct(F.lit(f.name).alias("column_name"), number.alias("num"),
+                              _as_text(c, f.dataType).alias("txt"), blank.alias("blank")))
+    values = df.select(F.explode(F.array(*cells)).alias("s")).select("s.*")
+    per_value = values.groupBy("column_name", "num", "txt", "blank").agg(F.count(F.lit(1)).alias("n"))
+    present = F.col("txt").isNotNull()
+    key = F.struct("num", "txt")
+    per_column = per_value.groupBy("column_name").agg(
+        F.sum("n").cast("long").alias("rows"),
+        F.sum(F.when(~present, F.col("n")).otherwise(0)).cast("long").alias("nulls"),
+        F.sum(F.when(F.col("blank"), F.col("n")).otherwise(0)).cast("long").alias("blanks"),
+        F.count(F.when(present, 1)).cast("long").alias("distinct_values"),
+        F.min(F.when(present, key)).alias("_lo"), F.max(F.when(present, key)).alias("_hi"))
+    return per_column.select(F.lit(name).alias("table_name"), "column_name", "rows", "nulls", "blanks",
+                             "distinct_values", F.col("_lo.txt").alias("min_value"), F.col("_hi.txt").alias("max_value"))
 
 
 def column_profile(sources: Sources) -> DataFrame:
