@@ -58,11 +58,11 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     return keyed
 
 
-def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Every product version with its category, numbered by start date, product number and id."""
+def dimension_product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Every product version with its category, before numbering."""
     cats = categories.select(F.col("id").alias("_cat_id"), "cat", "subcat", "maintenance")
     merged = lookup(products, cats, "cat_id", "_cat_id", ["cat", "subcat", "maintenance"])
-    rows = merged.select(
+    return merged.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
         F.col("prd_nm").alias("product_name"),
@@ -74,6 +74,11 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("prd_line").alias("product_line"),
         F.col("prd_start_dt").alias("start_date"),
     )
+
+
+def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Every product version with its category, numbered by start date, product number and id."""
+    rows = dimension_product_rows(products, categories)
     first = ["start_date", "product_number", "product_id"]
     order = [F.col(c).asc_nulls_first() for c in first + [c for c in rows.columns if c not in first]]
     return surrogate_key(rows, order, "product_key")

@@ -16,8 +16,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from strata.config import AS_WRITTEN, DEFAULT_AS_OF, GOLD, PRESETS, SILVER, STANDARD, RunConfig
+from strata.config import AS_WRITTEN, BRONZE_SCHEMAS, DEFAULT_AS_OF, GOLD, PRESETS, SILVER, STANDARD, RunConfig
 from strata.plans import gold, silver
 from strata.session import build_session, scratch_root
 from strata.sources.storage import Warehouse, new_run_id, now_text
@@ -178,6 +179,32 @@ GOLD_VALIDATION_CHECKS = ("fact_rows", "fact_amount", "customer_keys_gapless", "
                           "null_customer_key")
 
 
+def declare_tables(spark: SparkSession, warehouse: Warehouse, preset: str = STANDARD) -> None:
+    """Declare any missing silver and gold catalog table with its schema.
+
+    The schemas are read off the steps' plans over empty inputs; Spark only
+    analyses them, nothing runs.
+    """
+    empty = Sources.from_frames(**{name: spark.createDataFrame([], schema) for name, schema in BRONZE_SCHEMAS.items()})
+    s = gold.SilverFrames(empty, preset=preset)
+    schemas = {(SILVER, table): step(getattr(empty, table), DEFAULT_AS_OF).schema
+               for table, step in silver.silver_steps(preset).items() if table != "crm_prd_info"}
+    catalogue = s.catalogue.schema.fields
+    schemas[(SILVER, "crm_prd_info")] = T.StructType(
+        catalogue[:-1] + [T.StructField("prd_end_dt", T.DateType()), catalogue[-1]])
+    cust_rows = gold.dimension_customer_rows(s.customers, s.demographics, s.locations)
+    prod_rows = gold.dimension_product_rows(s.catalogue, s.categories)
+    dim_c = cust_rows.select(F.lit(0).cast("long").alias("customer_key"), "*")
+    dim_p = prod_rows.select(F.lit(0).cast("long").alias("product_key"), "*")
+    schemas[(GOLD, "dim_products")] = dim_p.schema
+    schemas[(GOLD, "fact_sales")] = gold.fact_sales(s.sales, dim_p, dim_c, preset).schema
+    if preset == AS_WRITTEN:
+        dim_c = dim_c.withColumnRenamed("customer_key", "key number").withColumnRenamed("gender", "NEW_GEN")
+    schemas[(GOLD, "dim_customers")] = dim_c.schema
+    for (layer, table), schema in schemas.items():
+        warehouse.declare(layer, table, schema)
+
+
 def warehouse_refresh(spark: SparkSession, source_dir: str, root: str, as_of: str = DEFAULT_AS_OF,
                       run_id: str | None = None, preset: str = STANDARD) -> DataFrame:
     """Full refresh: silver from the bronze tables in ``source_dir``, then gold; one row per written table."""
@@ -185,6 +212,7 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, root: str, as_of: st
     run_id = run_id or new_run_id()
     warehouse = Warehouse(spark, root)
     warehouse.create_layers()
+    declare_tables(spark, warehouse, config.preset)
     sources = Sources.from_folder(spark, source_dir)
     silver_rows = load_silver(spark, sources, warehouse, config.as_of, run_id, preset=config.preset)
     gold_rows = publish_gold(spark, silver_from_warehouse(warehouse, config.as_of), warehouse, run_id,

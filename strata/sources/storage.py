@@ -58,14 +58,45 @@ class Warehouse:
     layers: tuple[str, ...] = field(default=(BRONZE, SILVER, GOLD))
     _written: dict = field(default_factory=dict, repr=False)
     _pending_audit: list = field(default_factory=list, repr=False)
+    _catalog: bool = field(default=False, repr=False)
 
     def table_dir(self, layer: str, table: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}/{table}"
 
     def create_layers(self) -> None:
-        """Declare one catalog namespace per layer (idempotent)."""
+        """Declare one catalog namespace per layer, located under the warehouse root (idempotent).
+
+        From then on every committed version is also published as the catalog
+        table ``<layer>.<table>``, repointed with ``ALTER TABLE ... SET LOCATION``.
+        """
         for layer in self.layers:
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer}")
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer} LOCATION '{self.root.rstrip('/')}/{layer}'")
+        self._catalog = True
+
+    def declare(self, layer: str, table: str, schema: T.StructType) -> None:
+        """Make sure the catalog table ``<layer>.<table>`` exists (after ``create_layers``).
+
+        A table with no committed version is declared with its schema over a
+        folder that its first version will replace; it reads as empty until
+        then, and nothing is written to declare it.
+        """
+        if not self._catalog:
+            return
+        current = self.current_path(layer, table)
+        name = f"{layer}.{table}"
+        if current is not None:
+            self._register(layer, table, current)
+        elif not self.spark.catalog.tableExists(name):
+            self.spark.catalog.createTable(name, path=f"{self.table_dir(layer, table)}/v_declared", source="parquet",
+                                           schema=schema)
+
+    def _register(self, layer: str, table: str, path: str) -> None:
+        name = f"{layer}.{table}"
+        if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            self.spark.sql(f"REFRESH TABLE {name}")
+        else:
+            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
 
     # -- writing ---------------------------------------------------------
     def replace(self, layer: str, table: str, df: DataFrame, partition_by: list[str] | None = None,
@@ -91,6 +122,8 @@ class Warehouse:
         writer.parquet(path)
         self._commit(layer, table, version, path)
         self._written[(layer, table)] = path
+        if self._catalog:
+            self._register(layer, table, path)
         return path
 
     def replace_counted(self, layer: str, table: str, df: DataFrame, partition_by: list[str] | None = None) -> tuple[str, int]:

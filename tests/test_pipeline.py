@@ -189,3 +189,17 @@ def test_field_checks_are_whole_field(spark):
     assert got == {("_000.CSV", 2): "type", ("_000.CSV", 3): "type", ("_000.CSV", 4): None,
                    ("_000.csv", 2): "type", ("_000.csv", 3): "type", ("_000.csv", 4): "type",
                    ("_000.csv", 5): None}
+
+
+def test_catalog_tables_follow_the_current_version(spark, tiny_dir, scratch):
+    refresh.warehouse_refresh(spark, tiny_dir, scratch)
+    warehouse = Warehouse(spark, scratch)
+    assert spark.table("gold.fact_sales").count() == warehouse.read(GOLD, "fact_sales").count()
+    first = warehouse.current_path(SILVER, "crm_sales_details")
+    refresh.warehouse_refresh(spark, tiny_dir, scratch)
+    second = Warehouse(spark, scratch).current_path(SILVER, "crm_sales_details")
+    assert second != first
+    location = [r for r in spark.sql("DESCRIBE TABLE EXTENDED silver.crm_sales_details").collect()
+                if r.col_name == "Location"][0].data_type
+    assert location.rstrip("/").endswith(second.rstrip("/").split("/")[-1])
+    assert spark.table("silver.crm_sales_details").count() == spark.read.parquet(second).count()
