@@ -4,7 +4,8 @@ Aggregations group by customer id with map-side partial aggregation, so the
 reseller account that holds a tenth of all lines is reduced inside each task
 before anything is shuffled. Whole-table rankings (top customers, scores,
 cumulative shares) use the range-partitioned operators of
-``strata.operators.sequence`` or a group limit, never a single-task window.
+``strata.operators.sequence`` or rank a bounded set of distinct values, never
+a single-task window over customers.
 """
 
 from __future__ import annotations
@@ -44,21 +45,26 @@ def order_summary_by_customer(sales: DataFrame) -> DataFrame:
 def top_customers(sales: DataFrame, customers: DataFrame, locations: DataFrame, k: int = 100) -> DataFrame:
     """The k customers with the highest revenue, ties kept, with names and smallest country.
 
-    ``rank() <= k`` over the whole table is planned as a group limit in every
-    task before the final ranking, so only the leading rows are moved.
+    Ranks come from distinct revenue values: rank = 1 + customers at higher
+    values. Only the k highest values can carry a rank <= k, so they are taken
+    with a bounded top-k (at most k rows), ranked there, and broadcast back to
+    the customers; however many customers tie, none of them meet in one task.
     """
     summary = order_summary_by_customer(sales).filter(F.col("sales_amount").isNotNull())
     known = summary.join(customers.filter(F.col("cst_id").isNotNull()).select(
         F.col("cst_id").alias("sls_cust_id"), "cst_key", "cst_firstname", "cst_lastname"), "sls_cust_id")
-    ranked = known.withColumn("rnk", F.rank().over(Window.orderBy(F.col("sales_amount").desc())))
-    leaders = ranked.filter(F.col("rnk") <= k)
+    levels = known.groupBy("sales_amount").agg(F.count(F.lit(1)).alias("_n"))
+    top_levels = levels.orderBy(F.col("sales_amount").desc()).limit(k)
+    higher = Window.orderBy(F.col("sales_amount").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranked_levels = (top_levels.withColumn("rnk", (F.coalesce(F.sum("_n").over(higher), F.lit(0)) + 1).cast("int"))
+                     .filter(F.col("rnk") <= k).select(F.col("sales_amount").alias("_level"), "rnk"))
+    leaders = known.join(F.broadcast(ranked_levels), F.col("sales_amount") == F.col("_level"))
     countries = (locations.filter(F.col("cid").isNotNull())
                  .groupBy(norm_key("cid").alias("_loc")).agg(F.min("cntry").alias("country")))
     return (
         leaders.join(countries, norm_key("cst_key") == F.col("_loc"), "left")
         .select(F.col("sls_cust_id").alias("cst_id"), "cst_key", "cst_firstname", "cst_lastname",
-                F.coalesce("country", F.lit("Unknown")).alias("country"), "sales_amount", "orders",
-                F.col("rnk").cast("int").alias("rnk"))
+                F.coalesce("country", F.lit("Unknown")).alias("country"), "sales_amount", "orders", "rnk")
     )
 
 

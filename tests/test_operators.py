@@ -123,3 +123,22 @@ def test_silver_and_gold_do_not_depend_on_input_order(spark, odd_dir):
         if sources is plain:
             expected = result
     assert result == expected
+
+
+def test_top_customers_keeps_every_tie(spark):
+    import datetime as dt
+
+    from strata.plans.customers import top_customers
+
+    # Made-up customers: 300 tie on the highest revenue, three follow with less.
+    rows = [(i, f"SO{i}", 100, 1, dt.date(2024, 1, 1)) for i in range(300)]
+    rows += [(1000 + i, f"SO{1000 + i}", 50 - i, 1, dt.date(2024, 1, 1)) for i in range(3)]
+    sales = spark.createDataFrame(rows, "sls_cust_id long, sls_ord_num string, sls_sales int, sls_quantity int, "
+                                        "sls_order_dt date")
+    customers = spark.createDataFrame([(r[0], f"K{r[0]}", "A", "B") for r in rows],
+                                      "cst_id long, cst_key string, cst_firstname string, cst_lastname string")
+    locations = spark.createDataFrame([("K1", "DE")], "cid string, cntry string")
+    got = top_customers(sales, customers, locations, k=100).collect()
+    assert len(got) == 300 and {r.rnk for r in got} == {1}
+    got = top_customers(sales, customers, locations, k=301).collect()
+    assert sorted({r.rnk for r in got}) == [1, 301] and len(got) == 301
