@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.config import DEFAULT_AS_OF
 from strata.functions.cleanse import month_start, norm_key
-from strata.operators.dedup import top_k_with_ties
+from strata.operators.dedup import top_values_with_ties
 from strata.plans import lines, silver
 from strata.plans.gold import SilverFrames
 from strata.session import checkpoint_dir
@@ -85,7 +85,7 @@ def top_products_per_category(s: SilverFrames, k: int = 5) -> DataFrame:
             .join(known, F.col("product_number") == F.col("_pn"), "left_semi"))
     totals = sold.groupBy("category", "product_number").agg(
         F.sum("sls_sales").cast("long").alias("sales_amount"), F.sum("sls_quantity").cast("long").alias("quantity"))
-    top = top_k_with_ties(totals, ["category"], [F.col("sales_amount").desc_nulls_last()], k)
+    top = top_values_with_ties(totals, ["category"], "sales_amount", k)
     return top.select("category", "product_number", "sales_amount", "quantity", F.col("rnk").cast("int"))
 
 

@@ -142,3 +142,14 @@ def test_top_customers_keeps_every_tie(spark):
     assert len(got) == 300 and {r.rnk for r in got} == {1}
     got = top_customers(sales, customers, locations, k=301).collect()
     assert sorted({r.rnk for r in got}) == [1, 301] and len(got) == 301
+
+
+def test_top_values_with_ties_matches_rank(spark):
+    from strata.operators.dedup import top_values_with_ties
+
+    rows = _rows(500, 17)
+    df = spark.createDataFrame(rows, "g int, v int, s string")
+    got = sorted(repr((r.g, r.v, r.s, r.rnk)) for r in top_values_with_ties(df, ["g"], "v", 3).collect())
+    ranked = df.withColumn("rnk", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())))
+    want = sorted(repr((r.g, r.v, r.s, r.rnk)) for r in ranked.filter(F.col("rnk") <= 3).collect())
+    assert got == want
