@@ -2,13 +2,15 @@
 
 Such a vocabulary never joins characters across white space, so a text's ids are its words' ids in
 order. Each distinct word goes through the library once per Python worker; texts are then put
-together with array operations. ``encode_texts`` checks that the vocabulary has this property.
+together with array operations.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,63 +27,65 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], WORD_FILE)
 
 
-class WordEncoder:
-    """Ids of words, remembered between batches."""
+class WordMemory:
+    """Ids of words, so that a worker encodes each distinct word once.
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
+    ``encode`` turns an array of distinct words into all their ids and the number of ids of each.
+    """
 
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
-        self._tokenizer = Tokenizer.from_file(path)
-        apart, joined = (self._encode([t]) for t in ("a", "a\n a"))
-        if [*apart[0], *apart[0]] != joined[0]:
-            raise ValueError(f"{path} encodes white space; texts can't be encoded word by word")
+    def __init__(self, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]):
+        self._encode = encode
         self._forget()
 
-    def _encode(self, words: list[str]) -> list[list[int]]:
-        return [e.ids for e in self._tokenizer.encode_batch(words, add_special_tokens=False)]
-
     def _forget(self) -> None:
         self._words = pa.array([], pa.string())
         self._ids, self._ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _learn(self, words: pa.Array) -> None:
-        if len(self._words) + len(words) > MAX_WORDS:
-            self._forget()
-        lists = self._encode(words.to_pylist())
-        lengths = np.fromiter(map(len, lists), np.int64, len(lists))
-        flat = np.fromiter((i for ids in lists for i in ids), np.uint32, int(lengths.sum()))
-        self._words = pa.concat_arrays([self._words, words])
-        self._ids = np.concatenate((self._ids, flat))
-        self._ends = np.concatenate((self._ends, self._ends[-1] + np.cumsum(lengths)))
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts in order, and how many each text has."""
-        words, counts = split_words(texts)
+    def _unknown(self, words: pa.Array) -> pa.Array:
+        return words.filter(pc.is_null(pc.index_in(words, value_set=self._words)))
+
+    def ids_of(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the words in order, and how many each word has."""
         if not len(words):
-            return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
+            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
         coded = words.dictionary_encode()
-        distinct = coded.dictionary
-        new = distinct.filter(pc.is_null(pc.index_in(distinct, value_set=self._words)))
+        new = self._unknown(coded.dictionary)
+        if len(self._words) + len(new) > MAX_WORDS:
+            self._forget()
+            new = coded.dictionary
         if len(new):
-            known = len(self._words)
-            self._learn(new)
-            if len(self._words) < known + len(new):  # the memory started anew
-                self._learn(distinct.filter(pc.is_null(pc.index_in(distinct, value_set=self._words))))
-        place = pc.index_in(distinct, value_set=self._words).to_numpy(zero_copy_only=False).astype(np.int64)
+            ids, lengths = self._encode(new)
+            self._words = pa.concat_arrays([self._words, new])
+            self._ids = np.concatenate((self._ids, ids))
+            self._ends = np.concatenate((self._ends, self._ends[-1] + np.cumsum(lengths)))
+        place = pc.index_in(coded.dictionary, value_set=self._words).to_numpy(zero_copy_only=False).astype(np.int64)
         place = place[coded.indices.to_numpy()]
         starts, lengths = self._ends[place], self._ends[place + 1] - self._ends[place]
         before = np.cumsum(lengths) - lengths
-        ids = self._ids[np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))]
-        return ids, sum_by_text(lengths, counts)
+        return self._ids[np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))], lengths
+
+
+def flat_lists(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of ids as one array and their lengths."""
+    lengths = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter(chain.from_iterable(lists), np.uint32, int(lengths.sum())), lengths
 
 
 @lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
+def word_memory(path: str) -> WordMemory:
+    """The remembered words of the vocabulary in ``path``, which must drop white space."""
+    from tokenizers import Tokenizer
+
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
+    tokenizer = Tokenizer.from_file(path)
+    if 2 * tokenizer.encode("a", add_special_tokens=False).ids != tokenizer.encode("a\n a", add_special_tokens=False).ids:
+        raise ValueError(f"{path} encodes white space; texts can't be encoded word by word")
+    return WordMemory(lambda words: flat_lists([e.ids for e in tokenizer.encode_batch(words.to_pylist(), add_special_tokens=False)]))
 
 
 def encode_texts(texts: pa.Array, path: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of the texts, each followed by ``end_id``, in one array; and the number of ids of each text."""
-    ids, counts = word_encoder(path).encode(texts)
-    return np.insert(ids, np.cumsum(counts), end_id), counts + 1
+    words, counts = split_words(texts)
+    ids, lengths = word_memory(path).ids_of(words)
+    sizes = sum_by_text(lengths, counts)
+    return np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
