@@ -1,17 +1,13 @@
-"""Connected components of records linked through shared group values.
+"""Connected components by contraction, in rounds that grow with the logarithm of the longest chain.
 
-Records (nodes) belong to groups: a business key, a name and birth date, and
-so on. Two nodes are connected when they share a group, directly or through a
-chain. Instead of building node pairs (quadratic in a large group), the
-bipartite node-group graph is labelled by alternating minimum passes:
+In each round every node points to its smallest neighbour if that is smaller than itself. The
+pointers form trees; following them twice as far each time reaches the roots in a few steps. Links
+are then rewritten between roots, links inside a tree vanish, and the next round works on what is
+left. Pointers only lead to smaller nodes, so the last root is the smallest node of its component.
 
-    group label = min(label of its nodes)      -- groupBy group
-    node label  = min(label of its groups)     -- groupBy node
-
-until no label changes. Both passes are aggregations with map-side combining,
-so a group holding a third of all nodes costs one row per task. Labels are
-checkpointed each round to cut the lineage; the number of rounds grows with the
-longest chain, not with the data size.
+Groups never become pairs: members of a group are linked to its smallest member. Tables are written
+to the shared checkpoint folder between steps, which cuts the lineage; joins read them from there,
+so adaptive execution can split a node or group that holds much of the data.
 """
 
 from __future__ import annotations
@@ -22,7 +18,37 @@ from pyspark.sql import functions as F
 from strata.session import checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: int = 100) -> DataFrame:
+def link_components(links: DataFrame) -> DataFrame:
+    """Label every linked node with the smallest node of its component.
+
+    ``links`` has two columns of node ids, in any direction and with repeats; rows with a NULL and
+    links of a node to itself say nothing. Returns ``node``, ``component`` for all other nodes.
+    """
+    checkpoint_dir(links.sparkSession)
+    links = links.toDF("a", "b").where("a <> b")
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    labels = None
+    while not links.isEmpty():
+        ends = links.groupBy("a").agg(F.min("b").alias("root"))
+        pointers = (links.select(F.col("b").alias("a")).distinct().join(ends.select("a"), "a", "left_anti")
+                    .select("a", F.col("a").alias("root")).unionByName(ends).toDF("node", "root").checkpoint())
+        moving = True
+        while moving:  # follow the pointers of pointers
+            ahead = pointers.toDF("root", "next")
+            jumped = pointers.join(ahead, "root").select("node", F.col("next").alias("root"), (F.col("next") < F.col("root")).alias("moved")).checkpoint()
+            moving = not jumped.where("moved").isEmpty()
+            pointers = jumped.drop("moved")
+        links = (links.join(pointers.toDF("a", "ra"), "a").join(pointers.toDF("b", "rb"), "b").where("ra <> rb")
+                 .select(F.greatest("ra", "rb").alias("a"), F.least("ra", "rb").alias("b")).distinct().checkpoint())
+        if labels is None:
+            labels = pointers.toDF("node", "component")
+        else:
+            labels = (labels.join(pointers.toDF("component", "root"), "component", "left")
+                      .select("node", F.coalesce("root", "component").alias("component")).checkpoint())
+    return labels if labels is not None else links.toDF("node", "component")
+
+
+def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` has one column ``node`` (distinct, non-NULL, orderable);
@@ -30,17 +56,7 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: i
     Returns ``node``, ``component``.
     """
     checkpoint_dir(nodes.sparkSession)
-    links = memberships.filter(F.col("group").isNotNull()).select("node", "group").distinct().checkpoint(eager=True)
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        group_labels = links.join(labels, "node").groupBy("group").agg(F.min("label").alias("glabel"))
-        offered = links.join(group_labels, "group").groupBy("node").agg(F.min("glabel").alias("offer"))
-        updated = (labels.join(offered, "node", "left")
-                   .select("node", F.least("label", F.coalesce("offer", F.col("label"))).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("_changed"))
-                   .checkpoint(eager=True))
-        changed = updated.filter(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    members = memberships.filter(F.col("group").isNotNull()).select("node", "group").distinct().checkpoint()
+    smallest = members.groupBy("group").agg(F.min("node").alias("smallest")).checkpoint()
+    found = link_components(members.join(smallest, "group").select("node", "smallest"))
+    return nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
