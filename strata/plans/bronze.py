@@ -61,7 +61,7 @@ def load_bronze(spark: SparkSession, lines: DataFrame, warehouse: Warehouse, con
             _, written = warehouse.replace_counted(BRONZE, table, extract.accepted_rows(judged, table))
             warehouse.audit(run_id, BRONZE, table, written, rejected, started, now_text(), "LOADED")
         except Exception as exc:  # audit, keep the previous version, report at the end
-            warehouse.audit(run_id, BRONZE, table, 0, rejected, started, now_text(), "FAILED", str(exc)[:1000])
+            warehouse.audit(run_id, BRONZE, table, 0, rejected, started, now_text(), "FAILED", str(exc))
             failures.append(f"{source}: {exc}")
     warehouse.replace(BRONZE, QUARANTINE_TABLE, extract.rejected_lines(judged))
     warehouse.flush_audit()

@@ -9,6 +9,8 @@ the same table.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,10 +60,17 @@ def merge_customer_delivery(base_raw: DataFrame, lines: DataFrame, as_of: str =
     return upsert_customers(silver.silver_customers(base_raw, as_of), delivered, as_of)
 
 
+def quarantine(warehouse: Warehouse, rejected: DataFrame) -> None:
+    """Add a delivery's rejected lines to those of earlier deliveries, each line once."""
+    if warehouse.exists(BRONZE, QUARANTINE_TABLE):
+        rejected = rejected.join(warehouse.read(BRONZE, QUARANTINE_TABLE).select("file", "line_no"), ["file", "line_no"], "left_anti").select(*rejected.columns)
+    warehouse.append(BRONZE, QUARANTINE_TABLE, rejected, f"{time.time_ns():020d}")
+
+
 def apply_customer_delivery(warehouse: Warehouse, lines: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Quarantine the delivery's rejected lines and upsert its customers into silver; returns the new table."""
     delivered, rejected = delivery_rows(lines, "crm_cust_info")
-    warehouse.replace(BRONZE, QUARANTINE_TABLE, rejected)
+    quarantine(warehouse, rejected)
     path = warehouse.replace(SILVER, "crm_cust_info", upsert_customers(warehouse.read(SILVER, "crm_cust_info"),
                                                                          delivered, as_of))
     return warehouse.spark.read.parquet(path)
@@ -93,7 +102,7 @@ def merge_sales_delivery(base_raw: DataFrame, lines: DataFrame, as_of: str = DEF
 def apply_sales_delivery(warehouse: Warehouse, lines: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Quarantine rejected lines and append the delivery's sales to silver exactly once."""
     _, rejected = delivery_rows(lines, "crm_sales_details")
-    warehouse.replace(BRONZE, QUARANTINE_TABLE, rejected)
+    quarantine(warehouse, rejected)
     path = warehouse.replace(SILVER, "crm_sales_details",
                              append_sales(warehouse.read(SILVER, "crm_sales_details"), lines, as_of))
     return warehouse.spark.read.parquet(path)
@@ -104,17 +113,22 @@ CUSTOMER_STATE_TABLE = "crm_cust_info_state"
 NULL_BATCH = "undated"
 
 
-def customer_batches(raw: DataFrame) -> list[str]:
-    """Batch labels in load order: each create year ascending, then the undated records."""
-    years = sorted(r[0] for r in raw.select(F.year("cst_create_date")).distinct().collect() if r[0] is not None)
-    has_undated = raw.filter(F.col("cst_create_date").isNull()).limit(1).count() > 0
-    return [str(y) for y in years] + ([NULL_BATCH] if has_undated else [])
+def customer_batches(raw: DataFrame) -> list[tuple[str, str]]:
+    """Label and content mark of each batch in load order: each create year ascending, then the undated records.
+
+    The mark changes when records of a year arrive later, so that the year is loaded again.
+    """
+    marks = (F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)")).alias("sum"))
+    found = raw.groupBy(F.year("cst_create_date").alias("year")).agg(*marks).collect()  # a row per year
+    ordered = sorted(found, key=lambda r: (r["year"] is None, r["year"]))
+    return [(NULL_BATCH if r["year"] is None else str(r["year"]), f"{r['n']}.{int(r['sum']) % (1 << 64):x}") for r in ordered]
 
 
 def _batch_rows(raw: DataFrame, label: str) -> DataFrame:
     if label == NULL_BATCH:
         return raw.filter(F.col("cst_create_date").isNull())
-    return raw.filter(F.year("cst_create_date") == int(label))
+    year = int(label)  # a range of dates, which the scan can use to skip row groups
+    return raw.filter(F.col("cst_create_date").between(F.make_date(F.lit(year), F.lit(1), F.lit(1)), F.make_date(F.lit(year), F.lit(12), F.lit(31))))
 
 
 def incremental_customer_load(warehouse: Warehouse, raw: DataFrame, as_of: str = DEFAULT_AS_OF,
@@ -130,15 +144,15 @@ def incremental_customer_load(warehouse: Warehouse, raw: DataFrame, as_of: str =
     done = {v.split("-", 1)[1] for v in warehouse.committed_versions(SILVER, CUSTOMER_STATE_TABLE)}
     applied = 0
     has_state = bool(done)
-    for seq, label in enumerate(batches):
-        if label in done:
+    for seq, (label, mark) in enumerate(batches):
+        if f"{label}-{mark}" in done:
             continue
         if stop_after is not None and applied >= stop_after:
             break
         batch = _batch_rows(raw, label)
         state = warehouse.read(SILVER, CUSTOMER_STATE_TABLE).unionByName(batch) if has_state else batch
         best = keep_first(state, ["cst_id"], silver.customer_order())
-        warehouse.replace(SILVER, CUSTOMER_STATE_TABLE, best, version=f"{seq:04d}-{label}", known_new=True)
+        warehouse.replace(SILVER, CUSTOMER_STATE_TABLE, best, version=f"{seq:04d}-{label}-{mark}", known_new=True)
         applied += 1
         has_state = True
     if not has_state:

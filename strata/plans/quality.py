@@ -155,7 +155,7 @@ def product_interval_anomalies(raw_products: DataFrame) -> DataFrame:
 
 def _as_text(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.TimestampNTZType) or isinstance(dtype, T.TimestampType):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+        return F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
     if isinstance(dtype, T.DateType):
         return F.date_format(c, "yyyy-MM-dd")
     return c.cast("string")
@@ -187,8 +187,13 @@ def profile_table(name: str, df: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("blank"), F.col("n")).otherwise(0)).cast("long").alias("blanks"),
         F.count(F.when(present, 1)).cast("long").alias("distinct_values"),
         F.min(F.when(present, key)).alias("_lo"), F.max(F.when(present, key)).alias("_hi"))
+    instants = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType))]
+
+    def shown(value: str) -> Column:  # distinct to the microsecond, shown to the second
+        return F.when(F.col("column_name").isin(instants), F.substring(value, 1, 19)).otherwise(F.col(value))
+
     return per_column.select(F.lit(name).alias("table_name"), "column_name", "rows", "nulls", "blanks",
-                             "distinct_values", F.col("_lo.txt").alias("min_value"), F.col("_hi.txt").alias("max_value"))
+                             "distinct_values", shown("_lo.txt").alias("min_value"), shown("_hi.txt").alias("max_value"))
 
 
 def column_profile(sources: Sources) -> DataFrame:
@@ -387,7 +392,7 @@ def _profile_sql() -> str:
         for f in schema.fields:
             c = f.name
             if isinstance(f.dataType, T.TimestampNTZType):
-                text = f"strftime({c}, '%Y-%m-%d %H:%M:%S')"
+                text = c
                 lo, hi = f"strftime(min({c}), '%Y-%m-%d %H:%M:%S')", f"strftime(max({c}), '%Y-%m-%d %H:%M:%S')"
             elif isinstance(f.dataType, T.DateType):
                 text = f"strftime({c}, '%Y-%m-%d')"

@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,35 +30,52 @@ class RefreshError(RuntimeError):
     """Raised after auditing when a table of the run could not be written."""
 
 
-def _replace_audited(warehouse: Warehouse, run_id: str, layer: str, table: str, build: Callable[[], DataFrame],
-                     failures: list[str]) -> tuple[DataFrame | None, int | None]:
-    """Build, write and audit one table; return the written copy and its row count, or (None, None) after a failure.
+def _write_audited(warehouse: Warehouse, run_id: str, layer: str, table: str, build: Callable[[], DataFrame],
+                   failures: list[str]) -> str | None:
+    """Build, write and audit one table without committing it; return its folder, or None after a failure.
 
     Building happens inside the audit, so a missing input is recorded as a
     failed step like any write error.
     """
     started = now_text()
     try:
-        path, rows = warehouse.replace_counted(layer, table, build())
-        warehouse.audit(run_id, layer, table, rows, None, started, now_text(), "OK")
-        return warehouse.spark.read.parquet(path), rows
+        counted = Observation(f"rows_{layer}_{table}_{run_id}")
+        path = warehouse.write_version(layer, table, build().observe(counted, F.count(F.lit(1)).alias("rows")))
+        warehouse.audit(run_id, layer, table, int(counted.get["rows"]), None, started, now_text(), "OK")
+        return path
     except Exception as exc:  # the previous version stays current
-        warehouse.audit(run_id, layer, table, None, None, started, now_text(), "FAILED", str(exc)[:1000])
+        warehouse.audit(run_id, layer, table, None, None, started, now_text(), "FAILED", str(exc))
         failures.append(f"{layer}.{table}: {exc}")
-        return None, None
+        return None
 
 
 def load_silver(spark: SparkSession, sources: Sources, warehouse: Warehouse, as_of: str = DEFAULT_AS_OF,
                 run_id: str | None = None, raise_on_failure: bool = True, preset: str = STANDARD) -> DataFrame:
-    """Replace the six silver tables from bronze; returns table_name, rows_written, status."""
+    """Replace the six silver tables from bronze; returns table_name, rows_written, status.
+
+    The tables don't depend on each other, so they are written at the same time.
+    """
     run_id = run_id or new_run_id()
     failures: list[str] = []
     rows = []
     steps = silver.SILVER_STEPS if preset == STANDARD else silver.silver_steps(preset)
-    for table, step in steps.items():
-        written, count = _replace_audited(warehouse, run_id, SILVER, table,
-                                          lambda: step(getattr(sources, table), as_of), failures)
-        rows.append((table, count, "OK" if written is not None else "FAILED"))
+
+    def write(table: str) -> tuple[int | None, str, str, str | None]:
+        started = now_text()
+        try:
+            _, count = warehouse.replace_counted(SILVER, table, steps[table](getattr(sources, table), as_of))
+            return count, started, now_text(), None
+        except Exception as exc:  # the previous version stays current
+            return None, started, now_text(), str(exc)
+
+    with ThreadPoolExecutor(len(steps)) as pool:
+        written = dict(zip(steps, pool.map(write, steps)))
+    for table, (count, started, ended, error) in written.items():
+        status = "OK" if error is None else "FAILED"
+        warehouse.audit(run_id, SILVER, table, count, None, started, ended, status, error)
+        rows.append((table, count, status))
+        if error is not None:
+            failures.append(f"{SILVER}.{table}: {error}")
     warehouse.flush_audit()
     if failures and raise_on_failure:
         raise RefreshError("; ".join(failures))
@@ -74,26 +92,32 @@ def silver_from_warehouse(warehouse: Warehouse, as_of: str = DEFAULT_AS_OF) -> g
 
 def publish_gold(spark: SparkSession, silver_frames: gold.SilverFrames, warehouse: Warehouse,
                  run_id: str | None = None, raise_on_failure: bool = True, preset: str = STANDARD) -> DataFrame:
-    """Write both dimensions, then the fact built from the written dimensions.
+    """Write both dimensions and the fact built from them, then make all three current at once.
 
+    If one fails, readers keep the previous star whole, so its keys still match.
     Returns table_name, rows_written and distinct_keys per gold table.
     """
     run_id = run_id or new_run_id()
     failures: list[str] = []
     s = silver_frames
-    dim_cust, _ = _replace_audited(warehouse, run_id, GOLD, "dim_customers",
-                                   lambda: gold.dim_customers(s.customers, s.demographics, s.locations, preset),
-                                   failures)
-    dim_prod, _ = _replace_audited(warehouse, run_id, GOLD, "dim_products",
-                                   lambda: gold.dim_products(s.catalogue, s.categories), failures)
-    if dim_cust is None or dim_prod is None:
+    paths = {
+        "dim_customers": _write_audited(warehouse, run_id, GOLD, "dim_customers", lambda: gold.dim_customers(
+            s.customers, s.demographics, s.locations, preset), failures),
+        "dim_products": _write_audited(warehouse, run_id, GOLD, "dim_products",
+                                       lambda: gold.dim_products(s.catalogue, s.categories), failures),
+    }
+    if failures:
         warehouse.flush_audit()
         raise RefreshError("; ".join(failures) + "; the fact was not rebuilt")
-    fact, _ = _replace_audited(warehouse, run_id, GOLD, "fact_sales",
-                               lambda: gold.fact_sales(s.sales, dim_prod, dim_cust, preset), failures)
+    dim_cust, dim_prod = (spark.read.parquet(path) for path in paths.values())
+    paths["fact_sales"] = _write_audited(warehouse, run_id, GOLD, "fact_sales",
+                                         lambda: gold.fact_sales(s.sales, dim_prod, dim_cust, preset), failures)
     warehouse.flush_audit()
-    if failures and raise_on_failure:
+    if not failures:
+        warehouse.commit_together(GOLD, paths)
+    elif raise_on_failure:
         raise RefreshError("; ".join(failures))
+    fact = None if failures else spark.read.parquet(paths["fact_sales"])
     if preset == AS_WRITTEN:
         dim_cust = dim_cust.withColumnRenamed("key number", "customer_key")
     return gold_summary(dim_cust, dim_prod, fact)
@@ -206,13 +230,18 @@ def declare_tables(spark: SparkSession, warehouse: Warehouse, preset: str = STAN
 
 
 def warehouse_refresh(spark: SparkSession, source_dir: str, root: str, as_of: str = DEFAULT_AS_OF,
-                      run_id: str | None = None, preset: str = STANDARD) -> DataFrame:
-    """Full refresh: silver from the bronze tables in ``source_dir``, then gold; one row per written table."""
+                      run_id: str | None = None, preset: str = STANDARD, catalog: bool = True) -> DataFrame:
+    """Full refresh: silver from the bronze tables in ``source_dir``, then gold; one row per written table.
+
+    With ``catalog``, the catalog tables of both layers point to what was written; leave it off for
+    a scratch warehouse, whose tables nobody else should read.
+    """
     config = RunConfig(as_of=as_of, preset=preset)
     run_id = run_id or new_run_id()
     warehouse = Warehouse(spark, root)
-    warehouse.create_layers()
-    declare_tables(spark, warehouse, config.preset)
+    if catalog:
+        warehouse.create_layers()
+        declare_tables(spark, warehouse, config.preset)
     sources = Sources.from_folder(spark, source_dir)
     silver_rows = load_silver(spark, sources, warehouse, config.as_of, run_id, preset=config.preset)
     gold_rows = publish_gold(spark, silver_from_warehouse(warehouse, config.as_of), warehouse, run_id,
@@ -234,7 +263,7 @@ def publish_gold_job(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_
 
 
 def warehouse_refresh_job(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return warehouse_refresh(spark, source_dir, scratch_root(spark, "warehouse"), as_of)
+    return warehouse_refresh(spark, source_dir, scratch_root(spark, "warehouse"), as_of, catalog=False)
 
 
 def gold_validation_job(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -198,7 +198,7 @@ def product_pair_affinity(sales: DataFrame, min_orders: int = 20) -> DataFrame:
     return out.select(
         "product_a", "product_b", "together", "orders_a", "orders_b",
         (F.col("together") / F.col("orders_a")).alias("confidence_ab"),
-        (F.col("together") * F.lit(float(total_orders)) / (F.col("orders_a") * F.col("orders_b"))).alias("lift"))
+        (F.col("together") * F.lit(float(total_orders)) / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"))
 
 
 def price_outliers(sales: DataFrame, factor: float = 3.0) -> DataFrame:

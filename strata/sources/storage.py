@@ -12,6 +12,7 @@ Layout under the warehouse root::
 
     <layer>/<table>/v_<version>/...       data of one version
     <layer>/<table>/_commits/<version>/   one-row JSON commit record
+    <layer>/_commits/<version>/           one record that commits several tables at once
     _audit/                               load audit rows (append only)
 """
 
@@ -26,7 +27,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.config import BRONZE, GOLD, SILVER, as_of_timestamp
+from strata.config import BRONZE, GOLD, SILVER
+
+_COMMIT_SCHEMA = "version string, path string, committed_ns long, kind string"
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -115,17 +118,34 @@ class Warehouse:
             if existing is not None:
                 return existing
         version = version or f"{time.time_ns():020d}"
-        path = f"{self.table_dir(layer, table)}/v_{version}-{uuid.uuid4().hex[:8]}"
+        path = self.write_version(layer, table, df, partition_by, version)
+        self._commit(layer, table, version, path, "replace")
+        self._written[(layer, table)] = path
+        if self._catalog:
+            self._register(layer, table, path)
+        return path
+
+    def write_version(self, layer: str, table: str, df: DataFrame, partition_by: list[str] | None = None,
+                      version: str | None = None) -> str:
+        """Write ``df`` to a new version folder that no reader sees until it is committed."""
+        path = f"{self.table_dir(layer, table)}/v_{version or f'{time.time_ns():020d}'}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self._commit(layer, table, version, path)
-        self._written[(layer, table)] = path
-        if self._catalog:
-            self._register(layer, table, path)
         return path
 
+    def commit_together(self, layer: str, paths: dict[str, str]) -> None:
+        """Make written versions of several tables of one layer current at once, with a single record."""
+        version, now = f"{time.time_ns():020d}", time.time_ns()
+        rows = [(table, version, path, now, "replace") for table, path in paths.items()]
+        self.spark.createDataFrame(rows, f"table string, {_COMMIT_SCHEMA}").coalesce(1).write.mode("errorifexists").json(
+            f"{self.root.rstrip('/')}/{layer}/_commits/{version}")
+        for table, path in paths.items():
+            self._written[(layer, table)] = path
+            if self._catalog:
+                self._register(layer, table, path)
+
     def replace_counted(self, layer: str, table: str, df: DataFrame, partition_by: list[str] | None = None) -> tuple[str, int]:
         """``replace`` that also returns the number of rows written, counted during the write itself."""
         observation = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:6]}")
@@ -133,21 +153,29 @@ class Warehouse:
         return path, int(observation.get["rows"])
 
     def append(self, layer: str, table: str, df: DataFrame, version: str) -> str:
-        """Add ``df`` as one committed part of an append-only table (idempotent per version)."""
-        return self.replace(layer, table, df, version=version)
+        """Add ``df`` as one committed part of the table (idempotent per version); ``read`` returns all parts."""
+        existing = self._commit_path(layer, table, version)
+        if existing is not None:
+            return existing
+        path = self.write_version(layer, table, df, version=version)
+        self._commit(layer, table, version, path, "append")
+        self._written.pop((layer, table), None)
+        return path
 
-    def _commit(self, layer: str, table: str, version: str, path: str) -> None:
-        record = self.spark.createDataFrame(
-            [(version, path, time.time_ns())], "version string, path string, committed_ns long"
-        )
+    def _commit(self, layer: str, table: str, version: str, path: str, kind: str) -> None:
+        record = self.spark.createDataFrame([(version, path, time.time_ns(), kind)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.table_dir(layer, table)}/_commits/{version}")
 
     def _commits(self, layer: str, table: str) -> DataFrame | None:
-        try:
-            return self.spark.read.schema("version string, path string, committed_ns long").json(
-                f"{self.table_dir(layer, table)}/_commits/*")
-        except AnalysisException:
-            return None
+        found = None
+        for folder in (self.table_dir(layer, table), f"{self.root.rstrip('/')}/{layer}"):
+            try:
+                records = self.spark.read.schema(f"table string, {_COMMIT_SCHEMA}").json(f"{folder}/_commits/*")
+            except AnalysisException:  # nothing committed there yet
+                continue
+            records = records.where(F.coalesce("table", F.lit(table)) == table).drop("table")
+            found = records if found is None else found.unionByName(records)
+        return found
 
     def _commit_path(self, layer: str, table: str, version: str) -> str | None:
         commits = self._commits(layer, table)
@@ -177,6 +205,16 @@ class Warehouse:
         newest = commits.orderBy(F.col("committed_ns").desc(), F.col("version").desc()).limit(1).collect()
         return newest[0]["path"] if newest else None
 
+    def _current_parts(self, layer: str, table: str) -> list[str]:
+        """Folders of the last full version and of all parts appended since."""
+        if (layer, table) in self._written:
+            return [self._written[(layer, table)]]
+        commits = self._commits(layer, table)
+        if commits is None:
+            return []
+        full = commits.where(F.coalesce("kind", F.lit("replace")) == "replace").agg(F.max("committed_ns")).first()[0] or 0
+        return [r["path"] for r in commits.where(F.col("committed_ns") >= full).orderBy("committed_ns").select("path").collect()]
+
     def committed_versions(self, layer: str, table: str) -> list[str]:
         """Version names of all commits of a table, oldest first."""
         commits = self._commits(layer, table)
@@ -196,10 +234,10 @@ class Warehouse:
         return self.current_path(layer, table) is not None
 
     def read(self, layer: str, table: str) -> DataFrame:
-        path = self.current_path(layer, table)
-        if path is None:
+        paths = self._current_parts(layer, table)
+        if not paths:
             raise FileNotFoundError(f"table {layer}.{table} has no committed version under {self.root}")
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(*paths)
 
     # -- auditing --------------------------------------------------------
     def audit(self, run_id: str, layer: str, table: str, rows_written: int | None, rows_rejected: int | None,
@@ -231,9 +269,4 @@ class Warehouse:
             return self.spark.createDataFrame([], AUDIT_SCHEMA)
 
 
-def stamp_load_time(df: DataFrame, as_of: str, name: str = "dwh_create_date") -> DataFrame:
-    """Fill the load-time column with the run's as_of instant."""
-    return df.withColumn(name, as_of_timestamp(as_of))
-
-
 now_text = _now_text

@@ -31,7 +31,7 @@ from strata.plans import silver
 from strata.session import scratch_root
 from strata.sources import extract
 from strata.sources.storage import Warehouse
-from strata.streaming.sources import table_stream
+from strata.streaming.sources import stored_table_stream
 
 STREAM_TABLES = {
     "daily_totals": "sales_daily_totals",
@@ -218,37 +218,37 @@ def _job(spark: SparkSession, purpose: str) -> tuple[Warehouse, Callable[[str],
 
 def stream_daily_sales_totals_job(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse, place = _job(spark, "stream-daily")
-    stream = table_stream(spark, source_dir, "crm_sales_details", "crm_sales_details.parquet")
+    stream = stored_table_stream(spark, source_dir, "crm_sales_details")
     return maintain_daily_sales_totals(stream, warehouse, place("checkpoint"))
 
 
 def stream_order_totals_job(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse, place = _job(spark, "stream-orders")
-    stream = table_stream(spark, source_dir, "crm_sales_details", "crm_sales_details.parquet")
+    stream = stored_table_stream(spark, source_dir, "crm_sales_details")
     return maintain_order_totals(stream, warehouse, place("checkpoint"))
 
 
 def stream_customer_latest_job(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse, place = _job(spark, "stream-customers")
-    stream = table_stream(spark, source_dir, "crm_cust_info", "crm_cust_info.parquet")
+    stream = stored_table_stream(spark, source_dir, "crm_cust_info")
     return maintain_customer_latest(stream, warehouse, place("checkpoint"))
 
 
 def stream_sales_dedup_job(spark: SparkSession, source_dir: str) -> DataFrame:
     _, place = _job(spark, "stream-dedup")
-    stream = table_stream(spark, source_dir, "crm_sales_details", "crm_sales_details.parquet")
+    stream = stored_table_stream(spark, source_dir, "crm_sales_details")
     return deduplicate_sales(stream, place("distinct_sales"), place("checkpoint"))
 
 
 def stream_delivery_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse, place = _job(spark, "stream-ingest")
-    stream = table_stream(spark, source_dir, "extract_lines", "extract_lines.parquet")
+    stream = stored_table_stream(spark, source_dir, "extract_lines")
     return ingest_delivery(stream, warehouse, place("checkpoint"))
 
 
 def stream_weekly_sales_watermark_job(spark: SparkSession, source_dir: str) -> DataFrame:
     _, place = _job(spark, "stream-weekly")
-    stream = table_stream(spark, source_dir, "crm_sales_details", "crm_sales_details.parquet")
+    stream = stored_table_stream(spark, source_dir, "crm_sales_details")
     return close_weekly_windows(stream, place("weekly"), place("checkpoint"))
 
 

@@ -18,6 +18,11 @@ def schema_of(table: str) -> T.StructType:
     return EXTRACT_LINE_SCHEMA if table == "extract_lines" else BRONZE_SCHEMAS[table]
 
 
+def stored_table_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The table ``<folder>/<table>.parquet`` as a stream, be it one file or a folder of part files."""
+    return spark.readStream.schema(schema_of(table)).parquet(f"{folder}/{table}[.]parquet")
+
+
 def table_stream(spark: SparkSession, folder: str, table: str, file_glob: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files of one table arriving in ``folder`` (those matching ``file_glob``).
