@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from strata.llm.text import split_words, sum_by_text
 
 WORD_FILE = "word_bpe_49k.json"
+BATCH_WORDS = 10_000  # given to the library at a time, whose results take about a kilobyte a word
 MAX_WORDS = 1_500_000  # distinct words remembered by a worker; beyond it, the memory starts anew
 
 
@@ -80,7 +81,12 @@ def word_memory(path: str) -> WordMemory:
     tokenizer = Tokenizer.from_file(path)
     if 2 * tokenizer.encode("a", add_special_tokens=False).ids != tokenizer.encode("a\n a", add_special_tokens=False).ids:
         raise ValueError(f"{path} encodes white space; texts can't be encoded word by word")
-    return WordMemory(lambda words: flat_lists([e.ids for e in tokenizer.encode_batch(words.to_pylist(), add_special_tokens=False)]))
+
+    def encode(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        parts = (words[i:i + BATCH_WORDS].to_pylist() for i in range(0, len(words), BATCH_WORDS))
+        return flat_lists([e.ids for part in parts for e in tokenizer.encode_batch(part, add_special_tokens=False)])
+
+    return WordMemory(encode)
 
 
 def encode_texts(texts: pa.Array, path: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
