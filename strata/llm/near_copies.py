@@ -98,6 +98,14 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(same * 100 >= (F.col("n_a") + F.col("n_b") - same) * percent).select("a", "b")
 
 
+def _distinct_postings(postings: DataFrame) -> DataFrame:
+    """Postings without shingles of one set only, and with one shingle of all those that the same sets hold."""
+    postings = stored(postings, "shingle-prefixes")
+    holders = (F.count(F.lit(1)).alias("holders"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("sum"), F.min("node").alias("low"))
+    lists = postings.groupBy("shingle").agg(*holders).where("holders > 1")
+    return postings.join(lists.groupBy("holders", "sum", "low").agg(F.min("shingle").alias("shingle")), "shingle", "left_semi")
+
+
 def link_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Components of linked sets: ``node`` and ``component`` for every set with a link.
 
@@ -116,23 +124,37 @@ def link_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
                .select("node", "n", *[prefix(i).alias(f"prefix{i}") for i in range(ORDERS)],
                        F.transform("rank0", lambda x: x["shingle"]).alias("shingles")))
     ordered = stored(ordered, "ordered-sets")
-    postings = stored(ordered.select("node", F.explode("prefix0").alias("shingle")), "shingle-prefixes")
+    postings = stored(_distinct_postings(ordered.select(
+        "node", "n", (F.col("n") - F.size("shingles")).alias("own"), F.explode("prefix0").alias("shingle"))), "shingle-postings")
 
-    # Leaders: of the sets under one shingle, the first in each of a few random orders.
-    leaders = postings.groupBy("shingle").agg(*[F.min_by("node", F.xxhash64("node", F.lit(i))).alias(f"leader{i}") for i in range(ORDERS)])
+    # Leaders: of the sets under one shingle, the one with the fewest shingles of its own, as it can link with the most
+    # others, and the first in a few random orders.
+    ranks = [F.struct("own", F.xxhash64("node")), *(F.xxhash64("node", F.lit(i)) for i in range(1, ORDERS))]
+    leaders = postings.groupBy("shingle").agg(*[F.min_by("node", rank).alias(f"leader{i}") for i, rank in enumerate(ranks)])
     led = postings.join(stored(leaders, "shingle-leaders"), "shingle")
     pairs = led.select(F.col("node").alias("a"), F.explode(F.array(*[f"leader{i}" for i in range(ORDERS)])).alias("b"))
     links = stored(_verified(pairs.where("a <> b").distinct(), ordered.drop("prefix0"), percent), "leader-links")
 
-    # All other pairs that share a shingle but no component yet.
+    # All other pairs that share a shingle but no component yet. Shingles that only one of two sets holds are part of
+    # their difference, which must stay small; this and the sizes rule out most pairs before any set is read.
     found = link_components(links)
-    parts = stored(postings.join(found, "node", "left").select("node", "shingle", F.coalesce("component", "node").alias("part")), "shingle-parts")
+    parts = stored(postings.join(found, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component"), "shingle-parts")
     met = parts.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("shingle")
     open_ = stored(parts.join(met, "shingle", "left_semi"), "open-shingles")
-    present = open_.select("shingle", "part").distinct()
-    across = present.join(present.withColumnRenamed("part", "other"), "shingle").where("part < other")
-    pairs = (open_.join(across, ["shingle", "part"]).withColumnRenamed("node", "a").drop("part").withColumnRenamed("other", "part")
-             .join(open_.withColumnRenamed("node", "b"), ["shingle", "part"]).select("a", "b").distinct())
+
+    def alike(n_a: str, n_b: str) -> F.Column:
+        close = (F.col("own_a") + F.col("own_b")) * (100 + percent) <= (F.col(n_a) + F.col(n_b)) * (100 - percent)
+        return close & (F.col(n_a) * 100 >= F.col("least_b") * percent) & (F.col(n_b) * 100 >= F.col("least_a") * percent)
+
+    present = stored(open_.groupBy("shingle", "part").agg(F.min("own").alias("own"), F.max("n").alias("most"), F.min("n").alias("least")), "parts-met")
+    one, two = (present.toDF("shingle", f"part_{x}", f"own_{x}", f"most_{x}", f"least_{x}") for x in "ab")
+    across = one.join(two, (one["shingle"] == two["shingle"]) & (F.col("part_a") < F.col("part_b")) & alike("most_a", "most_b"))
+    across = across.select(one["shingle"], "part_a", "part_b")
+    one, two = (open_.select("shingle", F.col("part").alias(f"part_{x}"), F.col("node").alias(x), F.col("n").alias(f"least_{x}"),
+                             F.col("own").alias(f"own_{x}")) for x in "ab")
+    first = across.join(one, ["shingle", "part_a"])
+    pairs = first.join(two, (first["shingle"] == two["shingle"]) & (first["part_b"] == two["part_b"]) & alike("least_a", "least_b"))
+    pairs = pairs.select("a", "b").distinct()
     more = stored(_verified(pairs, ordered.drop("prefix0"), percent), "further-links")
     return found if more.isEmpty() else link_components(links.unionByName(more))
 
