@@ -5,8 +5,7 @@ Surrogate keys are numbered 1..N without a single-partition window (see
 the dimension rows built in the same run, through lookup tables that hold one
 row per key, so no order line is ever multiplied. Joins are plain equi-joins on
 normalised keys: Spark's adaptive execution broadcasts a side only when its
-measured size is under the broadcast threshold and otherwise sort-merges,
-splitting the partition of a hot key such as the reseller account.
+measured size is under the broadcast threshold and otherwise sort-merges.
 """
 
 from __future__ import annotations
