@@ -13,6 +13,9 @@ between different texts is missed, but a group of thousands is not expanded into
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -87,11 +90,16 @@ def signed_sets(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     return stored(map_texts(with_copy(docs), schema, sign, ("doc_id", "text", "copy")), "shingle-sets")
 
 
+def _can_link(left_a: F.Column, left_b: F.Column, n_a: F.Column, n_b: F.Column, percent: int) -> F.Column:
+    """Whether sets of ``n`` shingles can be similar enough with only ``left`` of each that the other may hold."""
+    return F.least(left_a, left_b) * (100 + percent) >= (n_a + n_b) * percent
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that pass the filters of all orders and share enough shingles."""
     one = sets.select(*[F.col(c).alias(f"{c}_a") for c in sets.columns]).withColumnRenamed("node_a", "a")
     two = sets.select(*[F.col(c).alias(f"{c}_b") for c in sets.columns]).withColumnRenamed("node_b", "b")
-    both = pairs.join(one, "a").join(two, "b").where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+    both = pairs.join(one, "a").join(two, "b").where(_can_link(F.size("shingles_a"), F.size("shingles_b"), F.col("n_a"), F.col("n_b"), percent))
     for order in range(1, ORDERS):
         both = both.where(F.arrays_overlap(f"prefix{order}_a", f"prefix{order}_b"))
     same = F.size(F.array_intersect("shingles_a", "shingles_b"))
@@ -99,11 +107,14 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _distinct_postings(postings: DataFrame) -> DataFrame:
-    """Postings without shingles of one set only, and with one shingle of all those that the same sets hold."""
+    """Postings without shingles of one set only, and with the first shingle of all those that the same sets hold.
+
+    The common order makes the first one in one set the first in all of them: most shingles are left there.
+    """
     postings = stored(postings, "shingle-prefixes")
     holders = (F.count(F.lit(1)).alias("holders"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("sum"), F.min("node").alias("low"))
-    lists = postings.groupBy("shingle").agg(*holders).where("holders > 1")
-    return postings.join(lists.groupBy("holders", "sum", "low").agg(F.min("shingle").alias("shingle")), "shingle", "left_semi")
+    lists = postings.groupBy("shingle").agg(*holders, F.max("left").alias("left")).where("holders > 1")
+    return postings.join(lists.groupBy("holders", "sum", "low").agg(F.max_by("shingle", "left").alias("shingle")), "shingle", "left_semi")
 
 
 def link_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -114,46 +125,49 @@ def link_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     shingles = sets.select("node", "n", F.explode("shingles").alias("shingle"))
     spread = stored(shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("df")).where("df > 1"), "shingle-counts")
     # Rare ones first under every order. Those of one set alone would come before them all, so they shorten the prefix.
-    ranks = [F.struct("df", "shingle"), *(F.struct(F.floor(F.log2("df")).alias("df"), F.xxhash64("shingle", F.lit(i)).alias("by"), "shingle")
-                                          for i in range(1, ORDERS))]
+    def ranked(order: int) -> F.Column:
+        if not order:
+            return F.col("ranks")
+        return F.transform("ranks", lambda x: F.struct(F.floor(F.log2(x["df"])).alias("df"), F.xxhash64(x["shingle"], F.lit(order)).alias("by"),
+                                                       x["shingle"].alias("shingle")))
+
     least = _least_shared(F.col("n"), percent)
-    prefix = lambda i: F.transform(F.slice(F.sort_array(f"rank{i}"), 1, (F.size("rank0") - least + 1).cast("int")), lambda x: x["shingle"])
-    ordered = (shingles.join(spread, "shingle").groupBy("node", "n")
-               .agg(*[F.collect_list(rank).alias(f"rank{i}") for i, rank in enumerate(ranks)])
-               .where(F.size("rank0") >= least)
+    prefix = lambda i: F.transform(F.slice(F.sort_array(ranked(i)), 1, (F.size("ranks") - least + 1).cast("int")), lambda x: x["shingle"])
+    ordered = (shingles.join(spread, "shingle").groupBy("node", "n").agg(F.collect_list(F.struct("df", "shingle")).alias("ranks"))
+               .where(F.size("ranks") >= least)
                .select("node", "n", *[prefix(i).alias(f"prefix{i}") for i in range(ORDERS)],
-                       F.transform("rank0", lambda x: x["shingle"]).alias("shingles")))
+                       F.transform("ranks", lambda x: x["shingle"]).alias("shingles")))
     ordered = stored(ordered, "ordered-sets")
     postings = stored(_distinct_postings(ordered.select(
-        "node", "n", (F.col("n") - F.size("shingles")).alias("own"), F.explode("prefix0").alias("shingle"))), "shingle-postings")
+        "node", "n", F.size("shingles").alias("size"), F.posexplode("prefix0").alias("before", "shingle"))
+        .select("node", "n", "shingle", (F.col("size") - F.col("before")).alias("left"))), "shingle-postings")
 
-    # Leaders: of the sets under one shingle, the one with the fewest shingles of its own, as it can link with the most
-    # others, and the first in a few random orders.
-    ranks = [F.struct("own", F.xxhash64("node")), *(F.xxhash64("node", F.lit(i)) for i in range(1, ORDERS))]
+    # Leaders: of the sets under one shingle, the one with the fewest rarer shingles, as it can link with the most others,
+    # and the first in a few random orders.
+    ranks = [F.struct(F.col("n") - F.col("left"), F.xxhash64("node")), *(F.xxhash64("node", F.lit(i)) for i in range(1, ORDERS))]
     leaders = postings.groupBy("shingle").agg(*[F.min_by("node", rank).alias(f"leader{i}") for i, rank in enumerate(ranks)])
     led = postings.join(stored(leaders, "shingle-leaders"), "shingle")
     pairs = led.select(F.col("node").alias("a"), F.explode(F.array(*[f"leader{i}" for i in range(ORDERS)])).alias("b"))
     links = stored(_verified(pairs.where("a <> b").distinct(), ordered.drop("prefix0"), percent), "leader-links")
 
-    # All other pairs that share a shingle but no component yet. Shingles that only one of two sets holds are part of
-    # their difference, which must stay small; this and the sizes rule out most pairs before any set is read.
+    # All other pairs that share a shingle but no component yet. At its first common shingle, a similar pair has
+    # enough shingles left on both sides. That rules out most pairs before any set is read: first between components, by
+    # the best of their members, then between members.
     found = link_components(links)
     parts = stored(postings.join(found, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component"), "shingle-parts")
     met = parts.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("shingle")
     open_ = stored(parts.join(met, "shingle", "left_semi"), "open-shingles")
+    present = stored(open_.groupBy("shingle", "part").agg(F.max("left").alias("left"), F.min("n").alias("n")), "parts-met")
+
+    def meeting(one: DataFrame, two: DataFrame, keys: list[str]) -> DataFrame:
+        able = _can_link(one["left_a"], two["left_b"], one["n_a"], two["n_b"], percent)
+        return one.join(two, reduce(and_, [one[key] == two[key] for key in keys], able))
 
-    def alike(n_a: str, n_b: str) -> F.Column:
-        close = (F.col("own_a") + F.col("own_b")) * (100 + percent) <= (F.col(n_a) + F.col(n_b)) * (100 - percent)
-        return close & (F.col(n_a) * 100 >= F.col("least_b") * percent) & (F.col(n_b) * 100 >= F.col("least_a") * percent)
-
-    present = stored(open_.groupBy("shingle", "part").agg(F.min("own").alias("own"), F.max("n").alias("most"), F.min("n").alias("least")), "parts-met")
-    one, two = (present.toDF("shingle", f"part_{x}", f"own_{x}", f"most_{x}", f"least_{x}") for x in "ab")
-    across = one.join(two, (one["shingle"] == two["shingle"]) & (F.col("part_a") < F.col("part_b")) & alike("most_a", "most_b"))
-    across = across.select(one["shingle"], "part_a", "part_b")
-    one, two = (open_.select("shingle", F.col("part").alias(f"part_{x}"), F.col("node").alias(x), F.col("n").alias(f"least_{x}"),
-                             F.col("own").alias(f"own_{x}")) for x in "ab")
-    first = across.join(one, ["shingle", "part_a"])
-    pairs = first.join(two, (first["shingle"] == two["shingle"]) & (first["part_b"] == two["part_b"]) & alike("least_a", "least_b"))
+    one, two = (present.toDF("shingle", f"part_{x}", f"left_{x}", f"n_{x}") for x in "ab")
+    across = meeting(one, two, ["shingle"]).where("part_a < part_b").select(one["shingle"], "part_a", "part_b")
+    one, two = (open_.select("shingle", F.col("part").alias(f"part_{x}"), F.col("node").alias(x), F.col("n").alias(f"n_{x}"),
+                             F.col("left").alias(f"left_{x}")) for x in "ab")
+    pairs = meeting(across.join(one, ["shingle", "part_a"]), two, ["shingle", "part_b"])
     pairs = pairs.select("a", "b").distinct()
     more = stored(_verified(pairs, ordered.drop("prefix0"), percent), "further-links")
     return found if more.isEmpty() else link_components(links.unionByName(more))
