@@ -43,7 +43,7 @@ def load_bronze(spark: SparkSession, lines: DataFrame, warehouse: Warehouse, con
     run_id = run_id or new_run_id()
     checkpoint_dir(spark)
     judged = extract.judge_lines(lines).checkpoint(eager=True)
-    counts = extract.source_counts(judged).collect()  # one row per source: a handful of rows
+    counts = extract.source_counts(lines, judged).collect()  # one row per source: a handful of rows
     summary = load_summary(spark.createDataFrame(counts, "source string, table_name string, rows_read long, "
                                                          "rows_rejected long"), config.max_rejects)
     outcome = {r["source"]: r for r in summary.collect()}
@@ -87,13 +87,18 @@ def bronze_rejects_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return extract.rejected_lines(extract.judge_lines(read_source(spark, source_dir, "extract_lines")))
 
 
-LOAD_BRONZE_SQL = f"""WITH {extract.JUDGED_LINES_CTE_SQL}
+LOAD_BRONZE_SQL = f"""WITH {extract.JUDGED_LINES_CTE_SQL},
+counted AS (
+    SELECT source, 1 AS data, reason FROM judged
+    UNION ALL
+    SELECT source, NULL, NULL FROM ({extract.HEADER_SOURCES_SQL}) headers
+)
 SELECT source,
-       count(*) AS rows_read,
-       CASE WHEN count(reason) > 10 THEN 0 ELSE count(*) - count(reason) END AS rows_loaded,
+       count(data) AS rows_read,
+       CASE WHEN count(reason) > 10 THEN 0 ELSE count(data) - count(reason) END AS rows_loaded,
        count(reason) AS rows_rejected,
        CASE WHEN count(reason) > 10 THEN 'FAILED' ELSE 'LOADED' END AS status
-FROM judged GROUP BY source
+FROM counted GROUP BY source
 """
 
 BRONZE_REJECTS_SQL = extract.BRONZE_REJECTS_SQL

@@ -109,6 +109,13 @@ def _by_table(exprs: dict[str, Column], default) -> Column:
     return out.otherwise(default)
 
 
+def _known_sources(lines: DataFrame) -> DataFrame:
+    """The lines of files that feed a known source, with that source and its bronze table."""
+    return (lines.withColumn("source", source_stem(F.col("file")))
+            .withColumn("table_name", table_of_stem(F.col("source")))
+            .filter(F.col("table_name").isNotNull()))
+
+
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Every data line with its source, bronze table, fields and reject reason (NULL when it loads).
 
@@ -133,10 +140,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .when(_by_table(too_long, False), "too_long")
     )
     return (
-        lines.filter(F.col("line_no") != 1)
-        .withColumn("source", source_stem(F.col("file")))
-        .withColumn("table_name", table_of_stem(F.col("source")))
-        .filter(F.col("table_name").isNotNull())
+        _known_sources(lines.filter(F.col("line_no") != 1))
         .withColumn("_fields", F.split(_without_trailing_cr(F.col("line")), ",", -1))
         .withColumn("reason", reason)
     )
@@ -157,11 +161,13 @@ def accepted_rows(judged: DataFrame, table: str, keep: tuple[str, ...] = ()) ->
     )
 
 
-def source_counts(judged: DataFrame) -> DataFrame:
-    """Per source stem: its bronze table, data lines read and lines rejected."""
-    return judged.groupBy("source", "table_name").agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count("reason").alias("rows_rejected"),
+def source_counts(lines: DataFrame, judged: DataFrame) -> DataFrame:
+    """Per source stem: its bronze table, data lines read and lines rejected; zeros if its files hold only headers."""
+    headers = _known_sources(lines.filter(F.col("line_no") == 1)).select("source", "table_name", F.lit(0).alias("data"), F.lit(0).alias("rejected"))
+    data = judged.select("source", "table_name", F.lit(1).alias("data"), F.col("reason").isNotNull().cast("int").alias("rejected"))
+    return data.unionByName(headers).groupBy("source", "table_name").agg(
+        F.sum("data").alias("rows_read"),
+        F.sum("rejected").alias("rows_rejected"),
     )
 
 
@@ -211,6 +217,9 @@ judged AS (
 
 JUDGED_LINES_CTE_SQL = _duck_judged_sql()
 
+HEADER_SOURCES_SQL = f"""SELECT source FROM (SELECT regexp_extract(file, '{_STEM_PATTERN}', 1) AS source FROM extract_lines WHERE line_no = 1)
+    WHERE upper(source) IN ({', '.join(f"'{stem.upper()}'" for stem in SOURCE_OF_STEM)})"""
+
 BRONZE_REJECTS_SQL = f"WITH {JUDGED_LINES_CTE_SQL}\nSELECT file, line_no, source, reason, line FROM judged WHERE reason IS NOT NULL"
 
 

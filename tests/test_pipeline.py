@@ -80,6 +80,17 @@ def test_ten_rejects_still_load(spark, scratch):
     assert {r.cst_firstname for r in loaded} == {" Ann "}
 
 
+def test_source_with_only_a_header_empties_its_table(spark, scratch):
+    warehouse = Warehouse(spark, scratch)
+    header, line = ("source_erp/LOC_A101_000.CSV", 1, "CID,CNTRY"), ("source_erp/LOC_A101_000.CSV", 2, "CS-00001,DE")
+    schema = "file string, line_no long, line string"
+    bronze.load_bronze(spark, spark.createDataFrame([header, line], schema), warehouse)
+    summary = bronze.load_bronze(spark, spark.createDataFrame([header, ("notes.csv", 1, "unknown")], schema), warehouse).collect()
+    assert [tuple(r) for r in summary] == [("LOC_A101", 0, 0, 0, "LOADED")]
+    assert warehouse.read(BRONZE, "erp_loc_a101").count() == 0
+    assert [r.rows_written for r in warehouse.audit_log().orderBy("started_at").collect()] == [1, 0]
+
+
 def test_export_replaces_whole_and_sums_match(spark, tiny_dir, scratch):
     warehouse = Warehouse(spark, scratch)
     fact = gold.fact_sales_job(spark, tiny_dir)
