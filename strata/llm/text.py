@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 12_000_000  # text handled at a time by one task, which bounds its memory
+SLICE_BYTES = 4_000_000  # text handled at a time by one task, which bounds its memory
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
