@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from strata.config import DEFAULT_AS_OF, DEFAULT_REPORT_DATE
 from strata.functions.cleanse import month_start, norm_key, prefer_source, whole_years
 from strata.operators.dedup import keep_first
+from strata.operators.joins import join_lookup
 from strata.operators.sequence import running_total
 from strata.plans import silver
 from strata.plans.gold import SilverFrames
@@ -191,7 +192,7 @@ def sales_by_age_band_gender(sales: DataFrame, customers: DataFrame, demographic
     """Revenue by age band at order time and gender."""
     people = best_demographics(customers, demographics).select(
         F.col("cst_id").alias("_cid"), "bdate", prefer_source("cst_gndr", "gen").alias("_gender"))
-    lines = sales.filter(F.col("sls_order_dt").isNotNull()).join(people, F.col("sls_cust_id") == F.col("_cid"), "left")
+    lines = join_lookup(sales.filter(F.col("sls_order_dt").isNotNull()), people, F.col("sls_cust_id"), "_cid")
     age = whole_years(F.col("bdate"), F.col("sls_order_dt"))
     return lines.select(
         age_band(age).alias("age_band"),

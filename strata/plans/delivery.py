@@ -2,7 +2,9 @@
 
 Without a transactional table format an upsert is a rewrite: the new version
 of a table is computed from the current version and the delivery, written to a
-new folder and committed (``Warehouse.replace``). Every step is idempotent, so
+new folder and committed (``Warehouse.replace``). Sales lines are only ever
+added, so a delivery's lines become one more part of their table
+(``Warehouse.append``). Every step is idempotent, so
 applying the same delivery or batch twice, or rerunning after a stop, leaves
 the same table.
 """
@@ -76,36 +78,38 @@ def apply_customer_delivery(warehouse: Warehouse, lines: DataFrame, as_of: str =
     return warehouse.spark.read.parquet(path)
 
 
-def append_sales(current: DataFrame, lines: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Cleaned sales rows plus the delivery's accepted sales lines not yet present by (file, line).
+def new_sales(current: DataFrame, lines: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The delivery's accepted sales lines, cleaned, that ``current`` does not hold yet by (file, line).
 
-    ``current`` has the silver sales columns and may lack the source columns
-    (rows loaded by full refresh, which get NULL). Only rows that came from a
-    delivery take part in the anti-join, so the check costs one pass over those.
+    ``current`` has the silver sales columns and, once a delivery was added, the
+    source columns. Only rows that came from a delivery take part in the
+    anti-join, so the check costs one pass over those.
     """
     delivered, _ = delivery_rows(lines, "crm_sales_details", keep=("file", "line_no"))
-    new_rows = silver.silver_sales(delivered, as_of, keep=("file", "line_no")).withColumnRenamed(
+    rows = silver.silver_sales(delivered, as_of, keep=("file", "line_no")).withColumnRenamed(
         "file", "source_file").withColumnRenamed("line_no", "source_line")
-    if "source_file" not in current.columns:
-        current = current.withColumn("source_file", F.lit(None).cast("string")).withColumn(
-            "source_line", F.lit(None).cast("long"))
-    seen = current.filter(F.col("source_file").isNotNull()).select(*SALES_SOURCE_COLUMNS).distinct()
-    fresh = new_rows.join(seen, list(SALES_SOURCE_COLUMNS), "left_anti")
-    return (current.unionByName(fresh.select(*current.columns))
-            .withColumn("dwh_create_date", F.lit(as_of).cast("timestamp_ntz")))
+    if "source_file" in current.columns:
+        seen = current.filter(F.col("source_file").isNotNull()).select(*SALES_SOURCE_COLUMNS).distinct()
+        rows = rows.join(seen, list(SALES_SOURCE_COLUMNS), "left_anti")
+    return rows.select(*[c for c in current.columns if c not in SALES_SOURCE_COLUMNS], *SALES_SOURCE_COLUMNS)
 
 
 def merge_sales_delivery(base_raw: DataFrame, lines: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return append_sales(silver.silver_sales(base_raw, as_of), lines, as_of)
+    """Silver sales of the base lines with the delivery's lines added; base lines have no source file."""
+    base = silver.silver_sales(base_raw, as_of)
+    return base.unionByName(new_sales(base, lines, as_of), allowMissingColumns=True)
 
 
 def apply_sales_delivery(warehouse: Warehouse, lines: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Quarantine rejected lines and append the delivery's sales to silver exactly once."""
+    """Quarantine rejected lines and add the delivery's sales to silver exactly once, as a part of their own.
+
+    Rows already in the table are not written again and keep their load time.
+    """
     _, rejected = delivery_rows(lines, "crm_sales_details")
     quarantine(warehouse, rejected)
-    path = warehouse.replace(SILVER, "crm_sales_details",
-                             append_sales(warehouse.read(SILVER, "crm_sales_details"), lines, as_of))
-    return warehouse.spark.read.parquet(path)
+    added = new_sales(warehouse.read(SILVER, "crm_sales_details"), lines, as_of)
+    warehouse.append(SILVER, "crm_sales_details", added, f"{time.time_ns():020d}")
+    return warehouse.read(SILVER, "crm_sales_details")
 
 
 # -- batched customer load ---------------------------------------------------------

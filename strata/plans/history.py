@@ -13,12 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.config import DEFAULT_AS_OF
+from strata.config import DEFAULT_AS_OF, GOLD
 from strata.functions.cleanse import CRM_CODE_LABELS, decode, norm_key, trim_spaces
 from strata.operators.dedup import keep_first
 from strata.operators.graph import connected_components
 from strata.plans import silver
 from strata.plans.gold import SilverFrames
+from strata.session import scratch_root
+from strata.sources.storage import Warehouse
 from strata.sources.tables import read_source
 
 # The date the point-in-time product lookup answers for unless told otherwise.
@@ -214,7 +216,10 @@ def unsold_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_history_scd2_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customer_history_scd2(read_source(spark, source_dir, "crm_cust_info"))
+    """Write the history as a gold table of a fresh warehouse and return it."""
+    warehouse = Warehouse(spark, scratch_root(spark, "customer-history"))
+    warehouse.replace(GOLD, "customer_history", customer_history_scd2(read_source(spark, source_dir, "crm_cust_info")))
+    return warehouse.read(GOLD, "customer_history")
 
 
 def customer_identity_clusters_job(spark: SparkSession, source_dir: str) -> DataFrame:

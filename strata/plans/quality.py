@@ -83,18 +83,21 @@ def erp_key_conflicts(demographics: DataFrame, locations: DataFrame) -> DataFram
 
 
 def sales_orphan_lines(raw_sales: DataFrame, products: DataFrame, raw_customers: DataFrame) -> DataFrame:
-    """Lines whose product number or customer id refers to nothing, per issue and offending value."""
-    known_products = products.filter(F.col("prd_key").isNotNull()).select(norm_key("prd_key").alias("_pk")).distinct()
-    known_customers = raw_customers.filter(F.col("cst_id").isNotNull()).select(F.col("cst_id").alias("_ck")).distinct()
-    bad_product = raw_sales.select("sls_prd_key", "sls_sales").join(
-        known_products, norm_key("sls_prd_key") == F.col("_pk"), "left_anti")
-    bad_customer = raw_sales.select("sls_cust_id", "sls_sales").join(
-        known_customers, F.col("sls_cust_id") == F.col("_ck"), "left_anti")
-    agg = [F.count(F.lit(1)).cast("long").alias("lines"), F.sum("sls_sales").cast("long").alias("raw_amount")]
-    return (bad_product.groupBy(F.col("sls_prd_key").alias("value")).agg(*agg)
-            .select(F.lit("unknown_product").alias("issue"), "value", "lines", "raw_amount")
-            .unionByName(bad_customer.groupBy(F.col("sls_cust_id").cast("string").alias("value")).agg(*agg)
-                         .select(F.lit("unknown_customer").alias("issue"), "value", "lines", "raw_amount")))
+    """Lines whose product number or customer id refers to nothing, per issue and offending value.
+
+    Lines are counted per value before the join, so a value that many lines hold is one row there.
+    """
+    known_products = products.filter(F.col("prd_key").isNotNull()).select(norm_key("prd_key").alias("_known")).distinct()
+    known_customers = raw_customers.filter(F.col("cst_id").isNotNull()).select(F.col("cst_id").alias("_known")).distinct()
+
+    def unknown(issue: str, column: str, key: Column, known: DataFrame) -> DataFrame:
+        per_value = raw_sales.groupBy(column).agg(F.count(F.lit(1)).cast("long").alias("lines"),
+                                                  F.sum("sls_sales").cast("long").alias("raw_amount"))
+        return per_value.join(known, key == F.col("_known"), "left_anti").select(
+            F.lit(issue).alias("issue"), F.col(column).cast("string").alias("value"), "lines", "raw_amount")
+
+    return unknown("unknown_product", "sls_prd_key", norm_key("sls_prd_key"), known_products).unionByName(
+        unknown("unknown_customer", "sls_cust_id", F.col("sls_cust_id"), known_customers))
 
 
 def sales_date_anomalies(raw_sales: DataFrame) -> DataFrame:

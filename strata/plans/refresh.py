@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.config import AS_WRITTEN, BRONZE_SCHEMAS, DEFAULT_AS_OF, GOLD, PRESETS, SILVER, STANDARD, RunConfig
+from strata.config import AS_WRITTEN, BRONZE, BRONZE_SCHEMAS, DEFAULT_AS_OF, GOLD, PRESETS, SILVER, STANDARD, RunConfig
 from strata.plans import gold, silver
 from strata.session import build_session, scratch_root
 from strata.sources.storage import Warehouse, new_run_id, now_text
@@ -204,9 +204,9 @@ GOLD_VALIDATION_CHECKS = ("fact_rows", "fact_amount", "customer_keys_gapless", "
 
 
 def declare_tables(spark: SparkSession, warehouse: Warehouse, preset: str = STANDARD) -> None:
-    """Declare any missing silver and gold catalog table with its schema.
+    """Declare any missing bronze, silver and gold catalog table with its schema.
 
-    The schemas are read off the steps' plans over empty inputs; Spark only
+    The silver and gold schemas are read off the steps' plans over empty inputs; Spark only
     analyses them, nothing runs.
     """
     empty = Sources.from_frames(**{name: spark.createDataFrame([], schema) for name, schema in BRONZE_SCHEMAS.items()})
@@ -225,15 +225,17 @@ def declare_tables(spark: SparkSession, warehouse: Warehouse, preset: str = STAN
     if preset == AS_WRITTEN:
         dim_c = dim_c.withColumnRenamed("customer_key", "key number").withColumnRenamed("gender", "NEW_GEN")
     schemas[(GOLD, "dim_customers")] = dim_c.schema
+    schemas |= {(BRONZE, table): schema for table, schema in BRONZE_SCHEMAS.items()}
     for (layer, table), schema in schemas.items():
         warehouse.declare(layer, table, schema)
 
 
-def warehouse_refresh(spark: SparkSession, source_dir: str, root: str, as_of: str = DEFAULT_AS_OF,
+def warehouse_refresh(spark: SparkSession, source_dir: str | None, root: str, as_of: str = DEFAULT_AS_OF,
                       run_id: str | None = None, preset: str = STANDARD, catalog: bool = True) -> DataFrame:
-    """Full refresh: silver from the bronze tables in ``source_dir``, then gold; one row per written table.
+    """Full refresh: silver from the bronze tables, then gold; one row per written table.
 
-    With ``catalog``, the catalog tables of both layers point to what was written; leave it off for
+    The bronze tables are those in ``source_dir``, or without one the warehouse's own, which
+    ``load_bronze`` writes. With ``catalog``, the catalog tables of both layers point to what was written; leave it off for
     a scratch warehouse, whose tables nobody else should read.
     """
     config = RunConfig(as_of=as_of, preset=preset)
@@ -242,8 +244,11 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, root: str, as_of: st
     if catalog:
         warehouse.create_layers()
         declare_tables(spark, warehouse, config.preset)
-    sources = Sources.from_folder(spark, source_dir)
-    silver_rows = load_silver(spark, sources, warehouse, config.as_of, run_id, preset=config.preset)
+    if source_dir is None:
+        sources = Sources.from_frames(**{table: warehouse.read(BRONZE, table) for table in BRONZE_SCHEMAS})
+    else:
+        sources = Sources.from_folder(spark, source_dir)
+    silver_rows =load_silver(spark, sources, warehouse, config.as_of, run_id, preset=config.preset)
     gold_rows = publish_gold(spark, silver_from_warehouse(warehouse, config.as_of), warehouse, run_id,
                              preset=config.preset)
     warehouse.publish_views({SILVER: tuple(silver.SILVER_STEPS), GOLD: ("dim_customers", "dim_products", "fact_sales")})
@@ -267,12 +272,12 @@ def warehouse_refresh_job(spark: SparkSession, source_dir: str, as_of: str = DEF
 
 
 def gold_validation_job(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Refresh a fresh warehouse from the raw tables, then validate its star."""
+    """Refresh a fresh warehouse from the raw tables, then validate its star; raises when a check fails."""
     warehouse = Warehouse(spark, scratch_root(spark, "validation"))
     sources = Sources.from_folder(spark, source_dir)
     load_silver(spark, sources, warehouse, as_of)
     publish_gold(spark, silver_from_warehouse(warehouse, as_of), warehouse)
-    return validate_and_record(warehouse, raise_on_failure=False)
+    return validate_and_record(warehouse)
 
 
 def export_fact_by_year(fact: DataFrame, warehouse: Warehouse, table: str = "fact_sales_by_year") -> DataFrame:
@@ -344,7 +349,7 @@ FROM fact_sales GROUP BY 1
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Full audited refresh of the sales warehouse.")
-    parser.add_argument("--source", required=True, help="folder holding the six bronze tables as <name>.parquet")
+    parser.add_argument("--source", help="folder holding the six bronze tables as <name>.parquet; default: the warehouse's bronze layer")
     parser.add_argument("--warehouse", required=True, help="warehouse root folder (shared storage on a cluster)")
     parser.add_argument("--as-of", default=DEFAULT_AS_OF, help="load time, 'yyyy-MM-dd HH:mm:ss'")
     parser.add_argument("--preset", default=STANDARD, choices=PRESETS,

@@ -12,12 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.config import DEFAULT_AS_OF
+from strata.config import DEFAULT_AS_OF, GOLD
 from strata.functions.cleanse import month_start, norm_key
 from strata.operators.dedup import top_values_with_ties
+from strata.operators.joins import join_lookup
 from strata.plans import lines, silver
 from strata.plans.gold import SilverFrames
-from strata.session import checkpoint_dir
+from strata.session import checkpoint_dir, scratch_root
+from strata.sources.storage import Warehouse
 
 
 def _dated(sales: DataFrame) -> DataFrame:
@@ -80,11 +82,11 @@ def yearly_category_growth(s: SilverFrames) -> DataFrame:
 def top_products_per_category(s: SilverFrames, k: int = 5) -> DataFrame:
     """The k best-selling product numbers by revenue within each category, ties kept."""
     known = s.catalogue.filter(F.col("prd_key").isNotNull()).select(norm_key("prd_key").alias("_pn")).distinct()
-    sold = (lines.with_category(s.sales, s.catalogue, s.categories)
-            .withColumn("product_number", norm_key("sls_prd_key"))
-            .join(known, F.col("product_number") == F.col("_pn"), "left_semi"))
-    totals = sold.groupBy("category", "product_number").agg(
+    # Lines are summed before the joins, so a best seller takes part in them as one row.
+    sold = s.sales.groupBy(norm_key("sls_prd_key").alias("sls_prd_key")).agg(
         F.sum("sls_sales").cast("long").alias("sales_amount"), F.sum("sls_quantity").cast("long").alias("quantity"))
+    totals = (lines.with_category(sold, s.catalogue, s.categories).withColumnRenamed("sls_prd_key", "product_number")
+              .join(known, F.col("product_number") == F.col("_pn"), "left_semi"))
     top = top_values_with_ties(totals, ["category"], "sales_amount", k)
     return top.select("category", "product_number", "sales_amount", "quantity", F.col("rnk").cast("int"))
 
@@ -190,7 +192,7 @@ def product_pair_affinity(sales: DataFrame, min_orders: int = 20) -> DataFrame:
     counts = memberships.groupBy("product").agg(F.count(F.lit(1)).cast("long").alias("orders"))
     total_orders = sales.filter(F.col("sls_ord_num").isNotNull()).select(F.trim("sls_ord_num")).distinct().count()
     frequent = counts.filter(F.col("orders") >= min_orders)
-    candidates = memberships.join(frequent.select("product"), "product", "left_semi")
+    candidates = join_lookup(memberships, frequent.select(F.col("product").alias("_frequent")), F.col("product"), "_frequent", "left_semi")
     pairs = product_pairs(candidates).filter(F.col("together") >= min_orders)
     a = frequent.select(F.col("product").alias("product_a"), F.col("orders").alias("orders_a"))
     b = frequent.select(F.col("product").alias("product_b"), F.col("orders").alias("orders_b"))
@@ -210,9 +212,9 @@ def price_outliers(sales: DataFrame, factor: float = 3.0) -> DataFrame:
     priced = sales.filter((F.col("sls_price") > 0) & F.col("sls_prd_key").isNotNull()).withColumn(
         "product_number", norm_key("sls_prd_key"))
     histogram = priced.groupBy("product_number", "sls_price").agg(F.count(F.lit(1)).alias("_freq"))
-    medians = histogram.groupBy("product_number").agg(
+    medians = histogram.groupBy(F.col("product_number").alias("_product")).agg(
         F.percentile(F.col("sls_price"), F.lit(0.5), F.col("_freq")).alias("median_price"))
-    flagged = priced.join(medians, "product_number").filter(
+    flagged = join_lookup(priced, medians, F.col("product_number"), "_product", "inner").filter(
         (F.col("sls_price") > F.col("median_price") * factor) | (F.col("sls_price") < F.col("median_price") / factor))
     return flagged.select("sls_ord_num", "product_number", "sls_order_dt", "sls_price", "median_price",
                           (F.col("sls_price") / F.col("median_price")).alias("ratio"))
@@ -285,7 +287,10 @@ def _silver(spark: SparkSession, source_dir: str) -> SilverFrames:
 
 
 def sales_by_month_category_country_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sales_by_month_category_country(_silver(spark, source_dir))
+    """Write the report as a gold table of a fresh warehouse and return it."""
+    warehouse = Warehouse(spark, scratch_root(spark, "sales-report"))
+    warehouse.replace(GOLD, "sales_by_month_category_country", sales_by_month_category_country(_silver(spark, source_dir)))
+    return warehouse.read(GOLD, "sales_by_month_category_country")
 
 
 def monthly_sales_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:

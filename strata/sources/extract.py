@@ -20,11 +20,12 @@ map-only pass however large it is.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.config import BRONZE_SCHEMAS, MAX_TEXT_LENGTH, SOURCE_OF_STEM
+from strata.session import checkpoint_dir
 
 DATE_FORMAT = "yyyy-MM-dd"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
@@ -41,17 +42,22 @@ REJECT_COLUMNS = ("file", "line_no", "source", "reason", "line")
 def read_delivery_folder(spark, folder: str) -> DataFrame:
     """Delivery CSV files under ``folder`` as (file, line_no, line) rows.
 
-    Each file is read whole and split at newlines, which gives exact line
-    numbers; deliveries arrive in chunk files, so one file is one task's worth.
+    Large files are read in splits by several tasks. Lines are numbered within
+    their split, then moved on by the lines of the file's earlier splits. The
+    lines are checkpointed first, as a second read could split files elsewhere.
     ``file`` is the path relative to the folder's parent (``source_crm/cust_info_000.csv``);
     the empty text after a final newline is not a line.
     """
-    files = (spark.read.option("recursiveFileLookup", True).text(folder, wholetext=True)
-             .select(F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1).alias("file"),
-                     F.split(F.col("value"), "\n", -1).alias("_lines")))
-    numbered = files.select("file", F.posexplode("_lines").alias("_pos", "line"), F.size("_lines").alias("_n"))
-    last_empty = (F.col("_pos") == F.col("_n") - 1) & (F.col("line") == "")
-    return numbered.filter(~last_empty).select("file", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
+    checkpoint_dir(spark)
+    lines = (spark.read.option("recursiveFileLookup", True).text(folder, lineSep="\n")
+             .select(F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_start"),
+                     F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line")).checkpoint(eager=True))
+    splits = lines.groupBy("_path", "_start").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    placed = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0))).drop("_lines")
+    return lines.join(placed, ["_path", "_start"]).select(
+        F.regexp_extract("_path", r"([^/]+/[^/]+)$", 1).alias("file"),
+        (F.col("_id") - F.col("_first") + F.col("_before") + 1).alias("line_no"), "line")
 
 
 def source_stem(file: Column) -> Column:

@@ -81,14 +81,15 @@ class Warehouse:
 
         A table with no committed version is declared with its schema over a
         folder that its first version will replace; it reads as empty until
-        then, and nothing is written to declare it.
+        then, and nothing is written to declare it. Parts appended since the
+        last full version are read through ``read``, not through the catalog.
         """
         if not self._catalog:
             return
-        current = self.current_path(layer, table)
+        parts = self._current_parts(layer, table)
         name = f"{layer}.{table}"
-        if current is not None:
-            self._register(layer, table, current)
+        if parts:
+            self._register(layer, table, parts[0])
         elif not self.spark.catalog.tableExists(name):
             self.spark.catalog.createTable(name, path=f"{self.table_dir(layer, table)}/v_declared", source="parquet",
                                            schema=schema)
@@ -237,7 +238,10 @@ class Warehouse:
         paths = self._current_parts(layer, table)
         if not paths:
             raise FileNotFoundError(f"table {layer}.{table} has no committed version under {self.root}")
-        return self.spark.read.parquet(*paths)
+        if len(paths) == 1:
+            return self.spark.read.parquet(paths[0])
+        # Later parts may have columns that earlier ones lack, never fewer.
+        return self.spark.read.schema(self.spark.read.parquet(paths[-1]).schema).parquet(*paths)
 
     # -- auditing --------------------------------------------------------
     def audit(self, run_id: str, layer: str, table: str, rows_written: int | None, rows_rejected: int | None,

@@ -48,6 +48,21 @@ def test_quarantine_keeps_earlier_rejects_and_reads_every_part(spark, scratch):
     assert sorted(r["line_no"] for r in Warehouse(spark, scratch).read("bronze", "rejected_lines").collect()) == [1, 2]
 
 
+def test_a_sales_delivery_writes_only_its_own_rows(spark, tiny_dir, scratch):
+    warehouse = Warehouse(spark, scratch)
+    warehouse.replace("silver", "crm_sales_details", silver.silver_sales(spark.read.parquet(f"{tiny_dir}/crm_sales_details.parquet")))
+    base = warehouse.read("silver", "crm_sales_details").count()
+    # Made-up delivery lines, one per file.
+    line = lambda n: spark.createDataFrame([(f"source_crm/sales_details_00{n}.csv", 2, f"SO{n},P,8,20240101,20240101,20240101,1,1,1")],
+                                           "file string, line_no long, line string")
+    for n in (1, 2, 2):
+        delivery.apply_sales_delivery(warehouse, line(n))
+    added = [spark.read.parquet(path).count() for path in warehouse._current_parts("silver", "crm_sales_details")]
+    assert added == [base, 1, 1, 0]
+    table = Warehouse(spark, scratch).read("silver", "crm_sales_details")
+    assert table.count() == base + 2 and table.where("source_file IS NOT NULL").count() == 2
+
+
 def test_long_chains_form_one_component(spark):
     links = spark.range(300).select("id", (F.col("id") + 1).alias("other"))
     assert link_components(links).select("component").distinct().collect()[0][0] == 0

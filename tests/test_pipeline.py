@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from oracle import normalise
-from strata.config import BRONZE, GOLD, SILVER
+from strata.config import BRONZE, GOLD, SILVER, RunConfig
 from strata.plans import bronze, gold, refresh, silver
 from strata.plans.refresh import RefreshError
 from strata.sources.storage import Warehouse
@@ -114,12 +117,8 @@ def test_validation_detects_gaps_and_orphans(spark, tiny_dir):
     assert bad["customer_keys_gapless"].offending >= 1 and not bad["customer_keys_gapless"].passed
 
 
-def test_delivery_files_read_back_as_lines(spark, tiny_dir, scratch):
-    import os
-
-    import duckdb
-
-    folder = os.path.join(scratch, "delivery")
+def _write_delivery(tiny_dir: str, folder: str) -> list[tuple]:
+    """Write the delivery's lines as CSV files and return them."""
     rows = duckdb.sql(f"SELECT file, line_no, line FROM '{tiny_dir}/extract_lines.parquet' ORDER BY file, line_no").fetchall()
     by_file: dict = {}
     for file, _, line in rows:
@@ -129,10 +128,41 @@ def test_delivery_files_read_back_as_lines(spark, tiny_dir, scratch):
         os.makedirs(os.path.dirname(path), exist_ok=True)
         with open(path, "w", newline="") as handle:
             handle.write("\n".join(texts) + "\n")
-    got = normalise(tuple(r) for r in bronze.extract.read_delivery_folder(spark, folder).collect())
+    return rows
+
+
+@pytest.mark.parametrize("split_bytes", ["128m", "700b"])
+def test_delivery_files_read_back_as_lines(spark, tiny_dir, scratch, split_bytes):
+    rows = _write_delivery(tiny_dir, scratch)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        got = normalise(tuple(r) for r in bronze.extract.read_delivery_folder(spark, scratch).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert got == normalise(rows)
 
 
+def test_from_delivery_files_to_the_fact(spark, tiny_dir, scratch):
+    _write_delivery(tiny_dir, os.path.join(scratch, "delivery"))
+    root = os.path.join(scratch, "warehouse")
+    bronze.load_delivery_folder(spark, os.path.join(scratch, "delivery"), root, RunConfig(max_rejects=1000))
+    refresh.warehouse_refresh(spark, None, root, catalog=False)
+    warehouse = Warehouse(spark, root)
+    fact = warehouse.read(GOLD, "fact_sales")
+    assert fact.count() == warehouse.read(BRONZE, "crm_sales_details").count() > 0
+    assert fact.where("customer_key IS NOT NULL").count() > 0
+
+
+def test_broken_star_fails_after_its_checks_are_recorded(spark, tiny_dir, scratch):
+    refresh.warehouse_refresh(spark, tiny_dir, scratch, catalog=False)
+    warehouse = Warehouse(spark, scratch)
+    warehouse.replace(GOLD, "dim_customers", warehouse.read(GOLD, "dim_customers").where("customer_key <> 5"))
+    with pytest.raises(refresh.ValidationError, match="customer_keys_gapless"):
+        refresh.validate_and_record(warehouse)
+    assert spark.read.parquet(f"{scratch}/_validation").where("NOT passed").count() >= 1
+
+
 def test_as_written_preset_reproduces_original_gold(spark, tiny_dir, scratch):
     from strata.config import AS_WRITTEN
 
@@ -166,7 +196,6 @@ def test_as_written_fact_repeats_lines_per_version(spark):
 
 
 def test_missing_source_is_audited_and_others_load(spark, tiny_dir, scratch):
-    import os
     import shutil
 
     partial = os.path.join(scratch, "raw")
