@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same
-from strata.plans import bronze, customers, delivery, gold, history, quality, refresh, reports, silver
+from strata.plans import bronze, customers, delivery, gold, history, load_history, quality, refresh, reports, silver
 from strata.streaming import jobs as streams
 
 CASES = [
@@ -21,6 +21,7 @@ CASES = [
     (gold.fact_sales_job, gold.FACT_SALES_SQL),
     (bronze.load_bronze_job, bronze.LOAD_BRONZE_SQL),
     (bronze.bronze_rejects_job, bronze.BRONZE_REJECTS_SQL),
+    (load_history.load_history_job, load_history.LOAD_HISTORY_SQL),
     (refresh.load_silver_job, refresh.LOAD_SILVER_SQL),
     (refresh.publish_gold_job, refresh.PUBLISH_GOLD_SQL),
     (refresh.warehouse_refresh_job, refresh.WAREHOUSE_REFRESH_SQL),
