@@ -44,7 +44,7 @@ def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document's tokens in sequences of 4096."""
+    """Every document's token ids, with their places in sequences of 4096."""
     return pack_documents(docs, default_tokenizer())
 
 

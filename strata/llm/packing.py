@@ -10,7 +10,6 @@ whatever the corpus holds. Spark then deals the pieces of each length to the pla
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 
 import numpy as np
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from strata.llm.encoding import default_tokenizer, encode_texts
 from strata.llm.storage import stored
 from strata.llm.text import map_texts
+from strata.llm.token_files import with_checksums
 
 CAPACITY, END_ID = 4096, 1
 
@@ -95,12 +95,12 @@ def _places(plan: list[tuple[list[int], int]]) -> dict[str, np.ndarray]:
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
-    """Every document's ids cut into pieces of at most ``capacity``: place, length and checksum of each piece.
+    """Every document's ids cut into pieces of at most ``capacity``: place, length and ids of each piece.
 
     ``task`` and ``nth`` number the pieces of one length within the task that made them.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    names = ["doc_id", "piece", "start", "length", "ids_crc32", "task", "nth"]
+    names = ["doc_id", "piece", "start", "length", "ids", "task", "nth"]
 
     def cut(batch: pa.RecordBatch, seen: np.ndarray, task: int) -> pa.RecordBatch:
         ids, counts = encode_texts(batch.column("text"), tokenizer, end_id)
@@ -110,15 +110,14 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> D
         start = piece * capacity
         length = np.minimum(counts[owner] - start, capacity)
         ends = np.cumsum(length)
-        raw = memoryview(ids.astype("<u4")).cast("B")
-        sums = [zlib.crc32(raw[4 * (e - n):4 * e]) for e, n in zip(ends.tolist(), length.tolist())]
+        lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(ids.astype(np.int32)))
         order = np.argsort(length, kind="stable")
         grouped = length[order]
         nth = np.empty(len(length), np.int64)
         nth[order] = np.arange(len(order)) - np.searchsorted(grouped, grouped) + seen[grouped]
         seen += np.bincount(length, minlength=capacity + 1)
         columns = [batch.column("doc_id").take(pa.array(owner)), pa.array(piece, pa.int32()), start, length,
-                   pa.array(sums, pa.int64()), pa.array(np.full(len(owner), task), pa.int32()), nth]
+                   lists, pa.array(np.full(len(owner), task), pa.int32()), nth]
         return pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], names)
 
     class Cutter:
@@ -130,13 +129,13 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> D
                 self.attempt, self.seen = TaskContext.get().taskAttemptId(), np.zeros(capacity + 1, np.int64)
             return cut(batch, self.seen, task)
 
-    return map_texts(docs, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long, task int, nth long", Cutter())
+    return map_texts(docs, f"doc_id {id_type}, piece int, start long, length long, ids array<int>, task int, nth long", Cutter())
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """Pack all documents into as few sequences of at most ``capacity`` tokens as best-two-fit finds.
 
-    One row per piece: doc_id, piece, start (the document's ids before it), length, ids_crc32,
+    One row per piece: doc_id, piece, start (the document's ids before it), length, ids,
     sequence_id and offset (its place in the sequence, without gaps). A document is its ids and
     ``end_id``; only one longer than ``capacity`` is cut. NULL and empty texts consist of
     ``end_id``; repeated rows are packed each on their own; an empty table gives no rows.
@@ -146,28 +145,38 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, en
     counts = {r["length"]: r["n"] for r in per_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}  # capacity rows at most
     places = pieces.sparkSession.sparkContext.broadcast(_places(plan_bins(counts, capacity)))
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_task.select("length", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
+    groups = per_task.select("length", "task", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
 
     def deal(batches):
+        """For each task's pieces of one length, the runs they fall into: first and last piece, bin of the first and offset."""
         p = places.value
         for batch in batches:
-            length, nth = (batch.column(c).to_numpy() for c in ("length", "nth"))
-            nth = nth + batch.column("earlier").to_numpy()
-            run = np.empty(len(length), np.int64)
+            length, n, earlier = (batch.column(c).to_numpy() for c in ("length", "n", "earlier"))
+            low, high = np.empty(len(length), np.int64), np.empty(len(length), np.int64)
             for value in np.unique(length):
                 own = length == value
                 first, last = np.searchsorted(p["length"], [value, value + 1])
-                run[own] = first + np.searchsorted(p["first"][first:last], nth[own], "right") - 1
+                low[own] = first + np.searchsorted(p["first"][first:last], earlier[own], "right") - 1
+                high[own] = first + np.searchsorted(p["first"][first:last], (earlier + n)[own], "left")
+            runs = high - low
+            group = np.repeat(np.arange(len(length)), runs)
+            place = np.arange(len(group)) - np.repeat(np.cumsum(runs) - runs, runs)
+            run = low[group] + place
+            start = np.maximum(p["first"][run] - earlier[group], 0)
+            end = np.where(place + 1 < runs[group], np.append(start[1:], 0), n[group]) - 1
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("doc_id", "piece", "start", "length", "ids_crc32")),
-                 pa.array(p["bin"][run] + nth - p["first"][run]), pa.array(p["offset"][run])],
-                ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
+                [pa.array(length[group]), batch.column("task").take(pa.array(group)), pa.array(start), pa.array(end),
+                 pa.array(p["bin"][run] + earlier[group] + start - p["first"][run]), pa.array(p["offset"][run])],
+                ["length", "task", "from", "to", "bin", "offset"])
 
-    id_type = pieces.schema["doc_id"].dataType.simpleString()
-    return pieces.join(offsets, ["length", "task"]).mapInArrow(
-        deal, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+    runs = groups.mapInArrow(deal, "length long, task int, from long, to long, bin long, offset long").alias("runs")
+    own = ((F.col("pieces.length") == F.col("runs.length")) & (F.col("pieces.task") == F.col("runs.task"))
+           & F.col("nth").between(F.col("from"), F.col("to")))
+    # hashing the runs spares sorting the ids
+    return pieces.alias("pieces").join(runs.hint("shuffle_hash"), own).select(
+        "doc_id", "piece", "start", "pieces.length", "ids", (F.col("bin") + F.col("nth") - F.col("from")).alias("sequence_id"), "offset")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack the whole documents table into sequences of 4096 tokens."""
-    return pack_documents(spark.read.parquet(f"{folder}/documents.parquet"), default_tokenizer())
+    """Pack the whole documents table into sequences of 4096 tokens; ids_crc32 stands for each piece's ids."""
+    return with_checksums(pack_documents(spark.read.parquet(f"{folder}/documents.parquet"), default_tokenizer()))

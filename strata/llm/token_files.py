@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from strata.llm.encoding import default_tokenizer, encode_texts
 from strata.llm.text import map_texts
@@ -79,11 +80,13 @@ def with_checksums(tokens: DataFrame) -> DataFrame:
             ends = ids.offsets.to_numpy()
             raw = memoryview(ids.values.to_numpy(zero_copy_only=False).astype("<u4")).cast("B")
             sums = [zlib.crc32(raw[4 * a:4 * b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "start", "n_tokens")), pa.array(sums, pa.int64())],
-                                             ["doc_id", "start", "n_tokens", "ids_crc32"])
+            columns = [pa.array(sums, pa.int64()) if c == "ids" else batch.column(c) for c in batch.schema.names]
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    id_type = tokens.schema["doc_id"].dataType.simpleString()
-    return tokens.mapInArrow(check, f"doc_id {id_type}, start long, n_tokens long, ids_crc32 long")
+    schema = StructType()
+    for field in tokens.schema:
+        schema.add(*("ids_crc32", LongType()) if field.name == "ids" else (field.name, field.dataType))
+    return tokens.mapInArrow(check, schema)
 
 
 def document_token_files(spark: SparkSession, folder: str) -> DataFrame:

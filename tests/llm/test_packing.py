@@ -6,7 +6,7 @@ from corpus import SCHEMA, documents, made_texts
 from tokenizers import Tokenizer
 
 from strata.llm.encoding import default_tokenizer
-from strata.llm.packing import pack_documents, plan_bins
+from strata.llm.packing import pack_documents, packed_documents, plan_bins
 from strata.llm.token_files import read_token_files, with_checksums, write_token_files
 
 
@@ -24,8 +24,8 @@ def test_pieces_and_sequences(spark, capacity):
     texts = [*made_texts(), "it's <|endoftext|> 12 <|ENDOFTEXT|>", "é ́ ΑΣ İx"]
     ids = encoded(texts)
     rows = pack_documents(documents(spark, texts), default_tokenizer(), capacity).collect()
-    want = {(i, k // capacity): (k, len(own[k:k + capacity]), crc(own[k:k + capacity])) for i, own in enumerate(ids) for k in range(0, len(own), capacity)}
-    assert {(r["doc_id"], r["piece"]): (r["start"], r["length"], r["ids_crc32"]) for r in rows} == want and len(rows) == len(want)
+    want = {(i, k // capacity): (k, len(own[k:k + capacity]), own[k:k + capacity]) for i, own in enumerate(ids) for k in range(0, len(own), capacity)}
+    assert {(r["doc_id"], r["piece"]): (r["start"], r["length"], r["ids"]) for r in rows} == want and len(rows) == len(want)
     ends = {}
     for r in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])):
         assert r["offset"] == ends.get(r["sequence_id"], 0)
@@ -34,6 +34,14 @@ def test_pieces_and_sequences(spark, capacity):
     assert len(ends) <= sum(map(len, ids)) / capacity * 1.1 + 1
 
 
+def test_checksums_stand_for_the_ids(spark, scratch):
+    texts = ["a b", None, "some more words"]
+    documents(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    packed = packed_documents(spark, scratch)
+    assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert {r["doc_id"]: r["ids_crc32"] for r in packed.collect()} == {i: crc(own) for i, own in enumerate(encoded(texts))}
+
+
 def test_two_smaller_pieces_replace_the_smallest():
     assert plan_bins({60: 1, 30: 1, 22: 1, 17: 1}, 100) == [([60, 22, 17], 1), ([30], 1)]
 

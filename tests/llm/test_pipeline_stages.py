@@ -1,8 +1,10 @@
 import random
 
 from corpus import documents, prose
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from strata.llm.encoding import default_tokenizer
 
 
 def test_each_stage_takes_effect_and_spares_clean_documents(spark, scratch):
@@ -21,5 +23,7 @@ def test_each_stage_takes_effect_and_spares_clean_documents(spark, scratch):
         left.append(sorted(r["doc_id"] for r in docs.collect()))
     assert left == [[*range(10), 13], [0, *range(2, 10), 13], [0, *range(2, 9), 13], [0, *range(2, 9), 13]]
     assert docs.where("doc_id = 13").first()["text"].endswith("mail <EMAIL> now")
+    library = Tokenizer.from_file(default_tokenizer())
     packed = corpus_pipeline.run(spark, scratch)
-    assert {r["doc_id"] for r in packed.collect()} == set(left[-1])
+    assert {r["doc_id"]: r["ids"] for r in packed.collect()} == {
+        r["doc_id"]: [*library.encode(r["text"], add_special_tokens=False).ids, 1] for r in docs.collect()}
