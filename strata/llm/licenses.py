@@ -8,6 +8,8 @@ SQL functions, so no text leaves the JVM.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,44 +21,36 @@ SPELLINGS = {
     "per cent": "percent", "copyright holder": "copyright owner", "favour": "favor", "fulfil ": "fulfill ", "https:": "http:",
 }
 
-_MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
-rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
-persons to whom the Software is furnished to do so, subject to the following conditions:
-The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
-WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
-COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
-OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
-
-_ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
-granted, provided that the above copyright notice and this permission notice appear in all copies.
-THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
-IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
-INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
-ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
-THIS SOFTWARE."""
-
-# Licence identifiers and texts: full texts, and the one-line notices by which works name their licence.
-KNOWN_LICENSES = (
-    ("MIT", _MIT), ("MIT", "MIT License " + _MIT), ("ISC", _ISC), ("ISC", "ISC License " + _ISC),
-    ("MIT", "Released under the MIT License."), ("MIT", "Licensed under the MIT License."),
-    ("MIT", "This project is licensed under the terms of the MIT license."), ("MIT", "SPDX-License-Identifier: MIT"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."), ("Apache-2.0", "Released under the Apache License, Version 2.0."),
-    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License")'), ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "Licensed under the GNU General Public License, version 3."), ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0-only"),
-    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."), ("BSD-3-Clause", "SPDX-License-Identifier: BSD-3-Clause"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("CC0-1.0", "SPDX-License-Identifier: CC0-1.0"),
-)
+# Ways in which a work names its licence in one line.
+NOTICES = tuple(f"{verb} {article}{{}}" for article in ("", "the ", "a ", "the terms of the ") for verb in (
+    "Licensed under", "Released under", "Distributed under", "Available under", "This work is licensed under",
+    "This project is licensed under", "This software is licensed under", "It is licensed under",
+)) + ("SPDX-License-Identifier: {}", "License: {}")
+TERMS_END = "END OF TERMS AND CONDITIONS"  # what follows tells how to apply the licence, and is often left out
+
+
+def read_licenses() -> tuple[tuple[str, str], ...]:
+    """Identifiers and texts of licences: full texts, alone and under their usual headings, and notices of one line.
+
+    ``license_texts`` holds the full texts, whose file names are the identifier and, after ``~``, the
+    variant; and ``names.tsv`` with the names and headings of each licence.
+    """
+    folder = Path(__file__).with_name("license_texts")
+    texts = [(file.stem.split("~")[0], file.read_text("utf-8")) for file in sorted(folder.glob("*.txt"))]
+    texts += [(name, text[:text.index(TERMS_END)] + TERMS_END) for name, text in texts if TERMS_END in text]
+    names = [line.split("\t") for line in (folder / "names.tsv").read_text("utf-8").splitlines()]
+    headed = [(name, f"{heading}\n{text}") for kind, owner, heading in names if kind == "heading" for name, text in texts if name == owner]
+    notices = [(name, notice.format(known)) for kind, name, known in names if kind == "name" for notice in NOTICES]
+    return (*texts, *headed, *notices)
+
+
+KNOWN_LICENSES = read_licenses()
 
 
 def canonical(text: Column) -> Column:
     """The canonical form in which equal licences are equal texts."""
     text = F.lower(text)
-    text = F.regexp_replace(text, r"(?m)^[^\p{L}\p{N}\n©]*(?:copyright|\(c\)|©)[^\p{L}\n]*(?:\(c\)|©|[0-9]{4}).*$", " ")
+    text = F.regexp_replace(text, r"(?m)^[^\p{L}\p{N}\n©]*(?:copyright|\(c\)|©)[^\p{L}\n]*(?:\(c\)|©|[0-9]{4}|yyyy).*$", " ")
     text = F.replace(text, F.lit("all rights reserved"), F.lit(" "))
     for other, spelling in SPELLINGS.items():
         text = F.replace(text, F.lit(other), F.lit(spelling))
