@@ -17,8 +17,8 @@ from strata.llm.storage import PREFIX
 
 # Spellings that licence texts use for the same word, as the SPDX matching guidelines list them.
 SPELLINGS = {
-    "licence": "license", "sub-license": "sublicense", "sub license": "sublicense", "noncommercial": "non-commercial",
-    "per cent": "percent", "copyright holder": "copyright owner", "favour": "favor", "fulfil ": "fulfill ", "https:": "http:",
+    "licence": "license", "sub license": "sublicense", "non commercial": "noncommercial", "per cent": "percent",
+    "copyright holder": "copyright owner", "favour": "favor", "fulfil ": "fulfill ", "https ": "http ",
 }
 
 # Ways in which a work names its licence in one line.
@@ -50,11 +50,14 @@ KNOWN_LICENSES = read_licenses()
 def canonical(text: Column) -> Column:
     """The canonical form in which equal licences are equal texts."""
     text = F.lower(text)
-    text = F.regexp_replace(text, r"(?m)^[^\p{L}\p{N}\n©]*(?:copyright|\(c\)|©)[^\p{L}\n]*(?:\(c\)|©|[0-9]{4}|yyyy).*$", " ")
-    text = F.replace(text, F.lit("all rights reserved"), F.lit(" "))
+    text = F.regexp_replace(text, r"(?m)^[^\p{L}\p{N}\n©]*(?:copyright|\(c\)|©)[^\p{L}\n]*(?:\(c\)|©|[0-9]{4}|yyyy)"
+                            r"(?:.*all(?:\s*\n\s*rights\s+|\s+rights\s*\n\s*)reserved|.*$)", " ")
+    # words first get single spaces between them, as line breaks may part those of one spelling
+    text = F.regexp_replace(F.concat(text, F.lit(" ")), r"[^\p{L}\p{N}]+", " ")
+    text = F.replace(text, F.lit("all rights reserved "), F.lit(""))
     for other, spelling in SPELLINGS.items():
         text = F.replace(text, F.lit(other), F.lit(spelling))
-    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+    return F.trim(text)
 
 
 def known_digests(spark: SparkSession, licenses: tuple[tuple[str, str], ...] = KNOWN_LICENSES) -> DataFrame:

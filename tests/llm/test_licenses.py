@@ -1,4 +1,5 @@
 import re
+import textwrap
 from collections import Counter
 
 from corpus import SCHEMA, documents, made_texts
@@ -20,6 +21,15 @@ def test_whole_texts_and_lines(spark):
     assert found(documents(spark, texts)) == {(0, "MIT"): (True, 0), (1, "MIT"): (True, 0), (3, "MIT"): (False, 2), (4, "Apache-2.0"): (True, 1)}
 
 
+def test_line_breaks_and_headings_do_not_matter(spark):
+    widths = [textwrap.fill(MIT, width) for width in range(40, 120)]
+    assert any(re.search(r"COPYRIGHT\nHOLDERS", text) for text in widths)
+    assert found(documents(spark, widths)) == {(i, "MIT"): (True, 0) for i in range(len(widths))}
+    headed = [f"{heading}\n\nCopyright (c) 2020 Someone. All rights\nreserved.\n\n{MIT}" for heading in ("MIT License", "The MIT License", "The MIT License (MIT)")]
+    headed += [f"All rights\nreserved.\n{MIT}", f"(c) 2020 Someone. All\nrights reserved.\n{MIT}"]
+    assert found(documents(spark, headed)) == {(i, "MIT"): (True, 0) for i in range(len(headed))}
+
+
 def test_full_texts_of_common_licenses(spark):
     names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"]
     texts = [next(text for name, text in KNOWN_LICENSES if name == wanted) for wanted in names]
