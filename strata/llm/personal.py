@@ -57,6 +57,27 @@ def _matches(pattern: str) -> Callable[[str], Iterator[tuple[int, int]]]:
     return lambda text: (m.span() for m in compiled.finditer(text))
 
 
+# Characters of a bank account number, by the country code it starts with (the ISO 13616 registry).
+IBAN_LENGTHS = {entry[:2]: int(entry[2:]) for entry in """
+AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 ES24 FI18
+FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20
+LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 PT25 QA29 RO24 RS22 RU33 SA24
+SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 YE30""".split()}
+_IBAN = re.compile(r"\b(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b))")
+
+
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Bank accounts, which end where their country's length says: a word after them may look like a part of them."""
+    for found in _IBAN.finditer(text):
+        start, end = found.span(1)
+        if length := IBAN_LENGTHS.get(text[start:start + 2]):
+            account = re.compile(rf"(?:[A-Z0-9] ?){{{length - 1}}}[A-Z0-9]\b").match(text, start, end)
+            if not account:
+                continue
+            end = account.end()
+        yield start, end
+
+
 @dataclass(frozen=True)
 class Kind:
     """One kind of personal data. ``hint`` is an RE2 pattern that every text with a span matches."""
@@ -77,7 +98,7 @@ KINDS = (
          lambda s: 14 <= len(_digits(s)) <= 19 and luhn(_digits(s)), context="card|visa|credit|payment"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", _matches(r"\+[0-9][\x20().0-9-]+[0-9]"),
          lambda s: 10 <= len(_digits(s)) <= 15, context="phone|call|tel|mobile"),
-    Kind("iban", r"[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}", _matches(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
+    Kind("iban", r"[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}", _ibans,
          lambda s: 15 <= len(s.replace(" ", "")) <= 34 and mod97(s.replace(" ", "")), 0.8, "iban|account|bank|konto"),
     Kind("national_id", r"[0-9]{3}-[0-9]{2}-[0-9]{4}", _matches(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
          lambda s: s[:3] not in ("000", "666") and s[0] != "9" and s[4:6] != "00" and s[7:] != "0000", 0.4,

@@ -53,6 +53,15 @@ def test_context_and_checksums_decide_further_kinds():
     assert names[5].count("national_id") == 2
 
 
+def test_accounts_end_before_the_next_word():
+    accounts = ["ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "NO93 8601 1117 947", "ES9121000418450200051332"]
+    for account in accounts:
+        for after in (" BIC CAIXESBB", " EUR", " IBAN", ", paid", "", f" {accounts[1]}"):
+            spans = [s[:3] for s in find_spans(pa.array([f"account {account}{after}"])).get(0, []) if s[2] == "iban"]
+            second = [(9 + len(account), 9 + len(account) + len(accounts[1]), "iban")] if after.endswith(accounts[1]) else []
+            assert spans == [(8, 8 + len(account), "iban"), *second]
+
+
 def test_long_runs_take_linear_time():
     assert find_spans(pa.array([TEXTS[-1], "a" * 200_000 + "@" + "b" * 200_000 + " x@y.z"]))[1][-1][2] == "email"
 
