@@ -52,7 +52,7 @@ class RunConfig:
     """Parameters shared by one warehouse run."""
 
     as_of: str = DEFAULT_AS_OF
-    max_rejects: int = 10
+    max_rejects: int | None = 10  # of one source; None loads it whatever is rejected
     preset: str = STANDARD
 
     def __post_init__(self) -> None:

@@ -1,19 +1,21 @@
 """Bronze layer: load a raw CSV delivery into six typed tables, with a quarantine and an audit.
 
-The delivery is judged once (one map-only pass) and the judged lines are
-checkpointed, so counting rejects and writing the tables read the same parse
-and survive a lost executor. A source with more than ``max_rejects`` rejected
+The delivery is judged once, in one map-only pass that stores the lines by table
+and outcome. Each table is then written from its own lines alone, and counts and
+tables come from the same parse, also after a lost executor. A source with more than ``max_rejects`` rejected
 lines loads nothing and keeps its previous table; every source gets an audit
 row, and the load raises afterwards when any source failed.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.config import BRONZE, RunConfig
-from strata.session import checkpoint_dir, scratch_root
+from strata.config import BRONZE, BRONZE_SCHEMAS, RunConfig
+from strata.session import scratch_root
 from strata.sources import extract
 from strata.sources.storage import Warehouse, new_run_id, now_text
 from strata.sources.tables import read_source
@@ -25,9 +27,9 @@ class BronzeLoadError(RuntimeError):
     """Raised after auditing when at least one source failed to load."""
 
 
-def load_summary(counts: DataFrame, max_rejects: int = 10) -> DataFrame:
+def load_summary(counts: DataFrame, max_rejects: int | None = 10) -> DataFrame:
     """One row per source from its line counts: lines read, rows loaded, lines rejected and LOADED or FAILED."""
-    failed = F.col("rows_rejected") > max_rejects
+    failed = F.lit(False) if max_rejects is None else F.col("rows_rejected") > max_rejects
     return counts.select(
         "source",
         F.col("rows_read").cast("long").alias("rows_read"),
@@ -38,32 +40,43 @@ def load_summary(counts: DataFrame, max_rejects: int = 10) -> DataFrame:
 
 
 def load_bronze(spark: SparkSession, lines: DataFrame, warehouse: Warehouse, config: RunConfig = RunConfig(),
-                run_id: str | None = None, raise_on_failure: bool = True) -> DataFrame:
-    """Load every source of a delivery; returns the per-source summary."""
+                run_id: str | None = None, raise_on_failure: bool = True, empty_missing: bool = False) -> DataFrame:
+    """Load every source of a delivery; returns the per-source summary.
+
+    The tables don't depend on each other, so they are written at the same time. With ``empty_missing``, tables that no
+    file of the delivery feeds become empty instead of keeping what they held.
+    """
     run_id = run_id or new_run_id()
-    checkpoint_dir(spark)
-    judged = extract.judge_lines(lines).checkpoint(eager=True)
-    counts = extract.source_counts(lines, judged).collect()  # one row per source: a handful of rows
+    staged = extract.StagedDelivery(lines)
+    counts = staged.counts().collect()  # one row per source: a handful of rows
     summary = load_summary(spark.createDataFrame(counts, "source string, table_name string, rows_read long, "
                                                          "rows_rejected long"), config.max_rejects)
     outcome = {r["source"]: r for r in summary.collect()}
-    by_table = {r["table_name"]: r["source"] for r in counts}
+    sources = {r["table_name"]: r["source"] for r in counts}
+
+    def write(table: str) -> tuple[int, str, str, str | None]:
+        started, rejected = now_text(), outcome[sources[table]]["rows_rejected"]
+        if outcome[sources[table]]["status"] == "FAILED":
+            return 0, started, now_text(), f"{rejected} rejected lines exceed the limit of {config.max_rejects}"
+        try:
+            _, written = warehouse.replace_counted(BRONZE, table, staged.accepted(table))
+            return written, started, now_text(), None
+        except Exception as exc:  # the previous version stays current
+            return 0, started, now_text(), str(exc)
+
     failures = []
-    for table, source in sorted(by_table.items()):
+    with ThreadPoolExecutor(len(BRONZE_SCHEMAS)) as pool:
+        results = dict(zip(sorted(sources), pool.map(write, sorted(sources))))
+    for table, (written, started, ended, error) in results.items():
+        rejected = outcome[sources[table]]["rows_rejected"]
+        warehouse.audit(run_id, BRONZE, table, written, rejected, started, ended, "LOADED" if error is None else "FAILED", error)
+        if error is not None:
+            failures.append(f"{sources[table]}: {error}")
+    for table in set(BRONZE_SCHEMAS) - set(sources) if empty_missing else ():
         started = now_text()
-        rejected = outcome[source]["rows_rejected"]
-        if outcome[source]["status"] == "FAILED":
-            error = f"{rejected} rejected lines exceed the limit of {config.max_rejects}"
-            warehouse.audit(run_id, BRONZE, table, 0, rejected, started, now_text(), "FAILED", error)
-            failures.append(f"{source}: {error}")
-            continue
-        try:
-            _, written = warehouse.replace_counted(BRONZE, table, extract.accepted_rows(judged, table))
-            warehouse.audit(run_id, BRONZE, table, written, rejected, started, now_text(), "LOADED")
-        except Exception as exc:  # audit, keep the previous version, report at the end
-            warehouse.audit(run_id, BRONZE, table, 0, rejected, started, now_text(), "FAILED", str(exc))
-            failures.append(f"{source}: {exc}")
-    warehouse.replace(BRONZE, QUARANTINE_TABLE, extract.rejected_lines(judged))
+        warehouse.replace(BRONZE, table, spark.createDataFrame([], BRONZE_SCHEMAS[table]))
+        warehouse.audit(run_id, BRONZE, table, 0, 0, started, now_text(), "LOADED")
+    warehouse.replace(BRONZE, QUARANTINE_TABLE, staged.rejected())
     warehouse.flush_audit()
     if failures and raise_on_failure:
         raise BronzeLoadError("; ".join(failures))

@@ -101,8 +101,9 @@ def customer_key_lookup(dim_cust: DataFrame) -> DataFrame:
             .groupBy(F.col("cst_id").alias("_cust_lookup")).agg(F.min("customer_key").alias("customer_key")))
 
 
-def fact_sales(sales: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame, preset: str = STANDARD) -> DataFrame:
-    """Every silver order line with its product and customer surrogate keys."""
+def fact_sales(sales: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame, preset: str = STANDARD,
+               keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every silver order line with its product and customer surrogate keys, and any ``keep`` columns."""
     if preset == AS_WRITTEN:
         return fact_sales_as_written(sales, dim_prod)
     with_product = join_lookup(sales, product_key_lookup(dim_prod), norm_key("sls_prd_key"), "_prd_lookup")
@@ -117,6 +118,7 @@ def fact_sales(sales: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame, prese
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
+        *keep,
     )
 
 

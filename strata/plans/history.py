@@ -10,7 +10,7 @@ best-selling product is not expanded line by line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.config import DEFAULT_AS_OF, GOLD
@@ -19,6 +19,7 @@ from strata.operators.dedup import keep_first
 from strata.operators.graph import connected_components
 from strata.plans import silver
 from strata.plans.gold import SilverFrames
+from strata.plans.lines import LINE_LOOKUPS_CTE_SQL, with_category
 from strata.session import scratch_root
 from strata.sources.storage import Warehouse
 from strata.sources.tables import read_source
@@ -113,6 +114,35 @@ def monthly_margin_by_category(s: SilverFrames) -> DataFrame:
                       F.when(F.col("_costed_sales") != 0, F.col("margin") / F.col("_costed_sales")).alias("margin_rate"))
 
 
+def product_sales_summary(s: SilverFrames) -> DataFrame:
+    """Per product number sold: category, sale dates, orders, customers, quantity, revenue, average price and margin.
+
+    Lines are first added up per product and order date. The version in force, whose cost the margin needs, is then looked up
+    once for each of those rows, so a best seller takes part in the lookup with one row a day. Distinct orders and customers come
+    from a second grouping that starts from the distinct pairs.
+    """
+    sold = s.sales.filter(F.col("sls_prd_key").isNotNull()).withColumn("sls_prd_key", norm_key("sls_prd_key"))
+    whole = F.col("sls_sales").isNotNull() & F.col("sls_quantity").isNotNull()
+    per_day = sold.groupBy("sls_prd_key", "sls_order_dt").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("sls_quantity").alias("quantity"), F.sum("sls_sales").alias("sales_amount"),
+        F.sum(F.when(whole, F.col("sls_sales"))).alias("_sales"), F.sum(F.when(whole, F.col("sls_quantity"))).alias("_quantity"))
+    costed = attach_product_version(per_day, s.products)
+    totals = costed.groupBy("sls_prd_key").agg(
+        F.sum("lines").alias("lines"), F.min("sls_order_dt").alias("first_sale"), F.max("sls_order_dt").alias("last_sale"),
+        F.sum("quantity").alias("quantity"), F.sum("sales_amount").alias("sales_amount"),
+        F.sum(F.col("_sales") - F.col("_quantity") * F.col("unit_cost")).alias("margin"))
+
+    def distinct(value: Column, name: str) -> DataFrame:
+        pairs = sold.select("sls_prd_key", value.alias("_value")).distinct()
+        return pairs.groupBy(F.col("sls_prd_key").alias("_of")).agg(F.count("_value").alias(name))
+
+    for counted in (distinct(F.trim("sls_ord_num"), "orders"), distinct(F.col("sls_cust_id"), "customers")):
+        totals = totals.join(counted, F.col("sls_prd_key") == F.col("_of")).drop("_of")
+    return with_category(totals, s.catalogue, s.categories).select(
+        F.col("sls_prd_key").alias("product_number"), "category", "lines", "orders", "customers", "first_sale", "last_sale",
+        "quantity", "sales_amount", F.when(F.col("quantity") != 0, F.col("sales_amount") / F.col("quantity")).alias("avg_price"), "margin")
+
+
 def product_cost_history(products: DataFrame) -> DataFrame:
     """Per product number: versions, first and latest start and cost, cost change, same-day versions.
 
@@ -207,6 +237,10 @@ def monthly_margin_by_category_job(spark: SparkSession, source_dir: str) -> Data
     return monthly_margin_by_category(_silver(spark, source_dir))
 
 
+def product_sales_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return product_sales_summary(_silver(spark, source_dir))
+
+
 def product_cost_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return product_cost_history(_silver(spark, source_dir).catalogue)
 
@@ -266,7 +300,6 @@ LEFT JOIN best b ON upper(rtrim(s.sls_prd_key, ' ')) = b.pn AND s.sls_order_dt =
 
 
 def _margin_sql() -> str:
-    from strata.plans.lines import LINE_LOOKUPS_CTE_SQL
     return f"""{_WITH}{LINE_LOOKUPS_CTE_SQL},{_BEST_VERSION_CTE_SQL},
 costed AS (
     SELECT r.*, b.prd_cost AS unit_cost,
@@ -287,6 +320,17 @@ FROM costed GROUP BY 1, 2
 
 MONTHLY_MARGIN_BY_CATEGORY_SQL = _margin_sql()
 
+PRODUCT_SALES_SUMMARY_SQL = f"""{_WITH}{LINE_LOOKUPS_CTE_SQL},{_BEST_VERSION_CTE_SQL}
+SELECT upper(rtrim(r.sls_prd_key, ' ')) AS product_number, min(category) AS category, count(*) AS lines,
+       count(DISTINCT trim(sls_ord_num, ' ')) AS orders, count(DISTINCT sls_cust_id) AS customers,
+       min(r.sls_order_dt) AS first_sale, max(r.sls_order_dt) AS last_sale,
+       CAST(sum(sls_quantity) AS BIGINT) AS quantity, CAST(sum(sls_sales) AS BIGINT) AS sales_amount,
+       sum(sls_sales) / nullif(sum(sls_quantity), 0) AS avg_price,
+       CAST(sum(CAST(sls_sales AS BIGINT) - CAST(sls_quantity AS BIGINT) * b.prd_cost) AS BIGINT) AS margin
+FROM report_lines r LEFT JOIN best b ON upper(rtrim(r.sls_prd_key, ' ')) = b.pn AND r.sls_order_dt = b.sls_order_dt
+WHERE r.sls_prd_key IS NOT NULL GROUP BY 1
+"""
+
 PRODUCT_COST_HISTORY_SQL = f"""{_WITH}
 o AS (SELECT *, upper(rtrim(prd_key, ' ')) AS pn,
              row_number() OVER (PARTITION BY upper(rtrim(prd_key, ' ')) ORDER BY prd_start_dt NULLS FIRST, prd_id NULLS FIRST,

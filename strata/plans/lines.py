@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.cleanse import norm_key
 from strata.operators.dedup import keep_first
+from strata.operators.joins import join_lookup
 
 UNKNOWN = "Unknown"
 
@@ -44,14 +45,14 @@ def customer_countries(customers: DataFrame, locations: DataFrame) -> DataFrame:
 def with_category(sales: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Add ``category`` to each line ('Unknown' when its product or category is unknown)."""
     lookup = product_categories(products, categories)
-    return (sales.join(lookup, norm_key("sls_prd_key") == F.col("_prd_norm"), "left")
+    return (join_lookup(sales, lookup, norm_key("sls_prd_key"), "_prd_norm")
             .withColumn("category", F.coalesce("category", F.lit(UNKNOWN))).drop("_prd_norm"))
 
 
 def with_country(sales: DataFrame, customers: DataFrame, locations: DataFrame) -> DataFrame:
     """Add ``country`` to each line ('Unknown' when the customer or its location is unknown)."""
     lookup = customer_countries(customers, locations)
-    return (sales.join(lookup, F.col("sls_cust_id") == F.col("_cust_id"), "left")
+    return (join_lookup(sales, lookup, F.col("sls_cust_id"), "_cust_id")
             .withColumn("country", F.coalesce("country", F.lit(UNKNOWN))).drop("_cust_id"))
 
 

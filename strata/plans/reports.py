@@ -9,7 +9,7 @@ order in one task (see ``product_pairs``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.config import DEFAULT_AS_OF, GOLD
@@ -120,6 +120,37 @@ def basket_size_distribution(sales: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("orders"), F.avg("sales_amount").alias("avg_amount"))
 
 
+def order_backlog_daily(sales: DataFrame) -> DataFrame:
+    """Per calendar day: lines ordered but not yet shipped, their amount, and how many of them are past their due date.
+
+    A sweep over days: lines are added at their order date and taken away at their ship date, and count as overdue from
+    the day after their due date. No line is expanded to the days it is open: lines with the same dates go together,
+    and what is left after that is one row of changes a day, to add up in order. Lines without an order or ship
+    date don't count.
+    """
+    dates = sales.filter(F.col("sls_order_dt").isNotNull() & F.col("sls_ship_dt").isNotNull()).groupBy(
+        F.col("sls_order_dt").alias("ordered"), F.col("sls_ship_dt").alias("shipped"), F.col("sls_due_dt").alias("due")).agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("sls_sales"), F.lit(0)).alias("amount"))
+    none = F.lit(0).cast("long")
+    late_from = F.greatest("ordered", F.date_add("due", 1))
+    late = F.col("due").isNotNull() & (late_from < F.col("shipped"))
+
+    def change(day: str | Column, lines: Column, amount: Column, overdue: Column) -> Column:
+        return F.struct((F.col(day) if isinstance(day, str) else day).alias("day"), lines.alias("lines"), amount.alias("amount"), overdue.alias("overdue"))
+
+    changes = dates.filter("ordered < shipped").select(F.inline(F.array(
+        change("ordered", F.col("n"), F.col("amount"), none),
+        change("shipped", -F.col("n"), -F.col("amount"), F.when(late, -F.col("n")).otherwise(none)),
+        change(late_from, none, none, F.when(late, F.col("n")).otherwise(none)))))
+    daily = changes.groupBy("day").agg(*[F.sum(c).alias(c) for c in ("lines", "amount", "overdue")])
+    calendar = dates.agg(F.min("ordered").alias("lo"), F.max("shipped").alias("hi")).filter("lo <= hi").select(
+        F.explode(F.sequence("lo", "hi")).alias("day"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return calendar.join(daily, "day", "left").select("day", *[
+        F.coalesce(F.sum(c).over(so_far), none).cast("long").alias(name)
+        for c, name in (("lines", "open_lines"), ("amount", "open_amount"), ("overdue", "overdue_lines"))])
+
+
 def shipping_lead_times(sales: DataFrame) -> DataFrame:
     """Monthly days from order to shipment and the share of lines shipped by the due date."""
     shipped = sales.filter(F.col("sls_order_dt").isNotNull() & F.col("sls_ship_dt").isNotNull()).withColumn(
@@ -248,17 +279,20 @@ def approx_order_value_percentiles(sales: DataFrame, accuracy: int = 10000) -> D
         F.col("_p")[2].cast("long").alias("p99"))
 
 
-def approx_top_products(raw_sales: DataFrame, k: int = 20) -> DataFrame:
-    """The k most frequently sold product numbers by line count, in one aggregation pass.
+def approx_top_products(raw_sales: DataFrame, share: float = 0.02, k: int = 20) -> DataFrame:
+    """Products with at least ``share`` of the lines, filled up with the next most frequent ones to ``k``, in one aggregation pass.
 
     Line counts per product are combined inside each task before the shuffle,
     so the pass moves one row per product per task; the top k are then taken
-    with a bounded top-k, never a full sort.
+    with a bounded top-k, never a full sort: no more than 1 / ``share`` products can reach the share.
     """
     counts = (raw_sales.filter(F.col("sls_prd_key").isNotNull())
               .groupBy(norm_key("sls_prd_key").alias("product_number"))
               .agg(F.count(F.lit(1)).cast("long").alias("approx_lines")))
-    return counts.orderBy(F.col("approx_lines").desc(), F.col("product_number")).limit(k)
+    most = [F.col("approx_lines").desc(), F.col("product_number")]
+    top = counts.orderBy(*most).limit(max(k, int(1 / share) + 1)).withColumn("_rank", F.row_number().over(Window.orderBy(*most)))
+    total = raw_sales.filter(F.col("sls_prd_key").isNotNull()).count()
+    return top.filter((F.col("approx_lines") / F.lit(total) >= share) | (F.col("_rank") <= k)).drop("_rank")
 
 
 def stratified_sample(s: SilverFrames, fraction: float = 0.01, seed: int = 42) -> DataFrame:
@@ -325,6 +359,10 @@ def daily_sales_rolling_7d_job(spark: SparkSession, source_dir: str) -> DataFram
     return daily_sales_rolling_7d(_silver(spark, source_dir).sales)
 
 
+def order_backlog_daily_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_backlog_daily(_silver(spark, source_dir).sales)
+
+
 def product_pair_affinity_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return product_pair_affinity(_silver(spark, source_dir).sales)
 
@@ -470,6 +508,14 @@ FROM report_lines WHERE sls_order_dt IS NOT NULL GROUP BY 1, 2
 
 APPROX_TOP_PRODUCTS_SQL = """
 SELECT upper(rtrim(sls_prd_key, ' ')) AS product_number, count(*) AS approx_lines
-FROM crm_sales_details WHERE sls_prd_key IS NOT NULL GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 20
+FROM crm_sales_details WHERE sls_prd_key IS NOT NULL GROUP BY 1
+QUALIFY row_number() OVER (ORDER BY count(*) DESC, product_number) <= 20 OR 50 * count(*) >= sum(count(*)) OVER ()
 """
 
+ORDER_BACKLOG_DAILY_SQL = f"""WITH {silver.silver_cte_sql()},
+dated AS (SELECT * FROM silver_sales WHERE sls_order_dt IS NOT NULL AND sls_ship_dt IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series(min(sls_order_dt), max(sls_ship_dt), INTERVAL 1 DAY)) AS DATE) AS day FROM dated)
+SELECT day, count(sls_order_dt) AS open_lines, CAST(coalesce(sum(sls_sales), 0) AS BIGINT) AS open_amount,
+       count(*) FILTER (WHERE sls_due_dt < day) AS overdue_lines
+FROM days LEFT JOIN dated ON sls_order_dt <= day AND day < sls_ship_dt GROUP BY day
+"""

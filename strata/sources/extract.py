@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.config import BRONZE_SCHEMAS, MAX_TEXT_LENGTH, SOURCE_OF_STEM
-from strata.session import checkpoint_dir
+from strata.session import checkpoint_dir, scratch_root
 
 DATE_FORMAT = "yyyy-MM-dd"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
@@ -127,6 +127,10 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
     Header lines and lines of files that feed no known source are dropped.
     """
+    return _judged(lines.filter(F.col("line_no") != 1))
+
+
+def _judged(lines: DataFrame) -> DataFrame:
     count_ok, type_bad, too_long = {}, {}, {}
     for table, schema in BRONZE_SCHEMAS.items():
         count_ok[table] = F.size("_fields") == len(schema.fields)
@@ -146,7 +150,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .when(_by_table(too_long, False), "too_long")
     )
     return (
-        _known_sources(lines.filter(F.col("line_no") != 1))
+        _known_sources(lines)
         .withColumn("_fields", F.split(_without_trailing_cr(F.col("line")), ",", -1))
         .withColumn("reason", reason)
     )
@@ -167,6 +171,30 @@ def accepted_rows(judged: DataFrame, table: str, keep: tuple[str, ...] = ()) ->
     )
 
 
+class StagedDelivery:
+    """A delivery judged once and stored by table and outcome, so that each reader opens its own lines only."""
+
+    def __init__(self, lines: DataFrame):
+        outcome = F.when(F.col("line_no") == 1, "header").when(F.col("reason").isNull(), "accepted").otherwise("rejected")
+        judged = _judged(lines).withColumn("outcome", outcome).withColumn("line", F.when(F.col("outcome") == "rejected", F.col("line")))
+        path = scratch_root(lines.sparkSession, "delivery")
+        judged.write.partitionBy("table_name", "outcome").parquet(path)
+        self._rows = lines.sparkSession.read.schema(judged.schema).parquet(path)
+
+    def accepted(self, table: str, keep: tuple[str, ...] = ()) -> DataFrame:
+        """Typed bronze rows of one table, plus any ``keep`` columns."""
+        return accepted_rows(self._rows.filter(F.col("outcome") == "accepted"), table, keep)
+
+    def rejected(self) -> DataFrame:
+        """The quarantine: one row per rejected data line."""
+        return rejected_lines(self._rows.filter(F.col("outcome") == "rejected"))
+
+    def counts(self) -> DataFrame:
+        """Per source stem: its bronze table, data lines read and lines rejected; zeros if its files hold only headers."""
+        return self._rows.groupBy("source", "table_name").agg(
+            F.count_if(F.col("outcome") != "header").alias("rows_read"), F.count_if(F.col("outcome") == "rejected").alias("rows_rejected"))
+
+
 def source_counts(lines: DataFrame, judged: DataFrame) -> DataFrame:
     """Per source stem: its bronze table, data lines read and lines rejected; zeros if its files hold only headers."""
     headers = _known_sources(lines.filter(F.col("line_no") == 1)).select("source", "table_name", F.lit(0).alias("data"), F.lit(0).alias("rejected"))

@@ -81,21 +81,40 @@ class Warehouse:
 
         A table with no committed version is declared with its schema over a
         folder that its first version will replace; it reads as empty until
-        then, and nothing is written to declare it. Parts appended since the
-        last full version are read through ``read``, not through the catalog.
+        then, and nothing is written to declare it.
         """
         if not self._catalog:
             return
         parts = self._current_parts(layer, table)
         name = f"{layer}.{table}"
         if parts:
-            self._register(layer, table, parts[0])
+            self._publish(layer, table, parts)
         elif not self.spark.catalog.tableExists(name):
             self.spark.catalog.createTable(name, path=f"{self.table_dir(layer, table)}/v_declared", source="parquet",
                                            schema=schema)
 
+    def _publish(self, layer: str, table: str, parts: list[str]) -> None:
+        """Let the catalog's ``<layer>.<table>`` show all current parts: a table over one folder, or a view over several."""
+        if len(parts) == 1:
+            return self._register(layer, table, parts[0])
+        columns = self.spark.read.parquet(parts[-1]).schema.fields
+        selects = []
+        for part in parts:
+            own = set(self.spark.read.parquet(part).columns)
+            chosen = [f"`{c.name}`" if c.name in own else f"CAST(NULL AS {c.dataType.simpleString()}) AS `{c.name}`" for c in columns]
+            selects.append(f"SELECT {', '.join(chosen)} FROM parquet.`{part}`")
+        if not self._is_view(layer, table):
+            self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{table}")  # its files stay
+        self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{table} AS {' UNION ALL '.join(selects)}")
+
+    def _is_view(self, layer: str, table: str) -> bool:
+        name = f"{layer}.{table}"
+        return self.spark.catalog.tableExists(name) and self.spark.catalog.getTable(name).tableType == "VIEW"
+
     def _register(self, layer: str, table: str, path: str) -> None:
         name = f"{layer}.{table}"
+        if self._is_view(layer, table):
+            self.spark.sql(f"DROP VIEW {name}")
         if self.spark.catalog.tableExists(name):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
             self.spark.sql(f"REFRESH TABLE {name}")
@@ -136,16 +155,22 @@ class Warehouse:
         writer.parquet(path)
         return path
 
-    def commit_together(self, layer: str, paths: dict[str, str]) -> None:
-        """Make written versions of several tables of one layer current at once, with a single record."""
+    def commit_together(self, layer: str, paths: dict[str, str], kind: str = "replace") -> None:
+        """Make written versions of several tables of one layer current at once, with a single record.
+
+        With kind ``append`` they are added to the tables' current parts.
+        """
         version, now = f"{time.time_ns():020d}", time.time_ns()
-        rows = [(table, version, path, now, "replace") for table, path in paths.items()]
+        rows = [(table, version, path, now, kind) for table, path in paths.items()]
         self.spark.createDataFrame(rows, f"table string, {_COMMIT_SCHEMA}").coalesce(1).write.mode("errorifexists").json(
             f"{self.root.rstrip('/')}/{layer}/_commits/{version}")
         for table, path in paths.items():
-            self._written[(layer, table)] = path
+            if kind == "append":
+                self._written.pop((layer, table), None)
+            else:
+                self._written[(layer, table)] = path
             if self._catalog:
-                self._register(layer, table, path)
+                self._publish(layer, table, self._current_parts(layer, table))
 
     def replace_counted(self, layer: str, table: str, df: DataFrame, partition_by: list[str] | None = None) -> tuple[str, int]:
         """``replace`` that also returns the number of rows written, counted during the write itself."""
@@ -161,6 +186,8 @@ class Warehouse:
         path = self.write_version(layer, table, df, version=version)
         self._commit(layer, table, version, path, "append")
         self._written.pop((layer, table), None)
+        if self._catalog:
+            self._publish(layer, table, self._current_parts(layer, table))
         return path
 
     def _commit(self, layer: str, table: str, version: str, path: str, kind: str) -> None:

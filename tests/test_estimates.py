@@ -52,7 +52,7 @@ def test_top_products_guarantee(spark, odd_dir):
         norm_key("sls_prd_key").alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()}
     total = sum(exact.values())
     got = {r.product_number: r.approx_lines for r in reports.approx_top_products(raw).collect()}
-    assert len(got) <= 20
+    assert len(got) <= max(20, sum(n >= 0.02 * total for n in exact.values()))
     for product, n in exact.items():
         if n >= 0.02 * total:
             assert product in got
@@ -60,6 +60,12 @@ def test_top_products_guarantee(spark, odd_dir):
         assert abs(estimate - exact[product]) <= 0.001 * total
 
 
+def test_all_equally_frequent_products_are_reported(spark):
+    rows = [(f"P{i}",) for i in range(30) for _ in range(5)] + [(None,)]
+    found = reports.approx_top_products(spark.createDataFrame(rows, "sls_prd_key string"))
+    assert {(r.product_number, r.approx_lines) for r in found.collect()} == {(f"P{i}", 5) for i in range(30)}
+
+
 def test_stratified_sample_bounds_and_reproducibility(spark, small_dir):
     s = _small(spark, small_dir)
     sample = reports.stratified_sample(s, 0.01, seed=42)

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same
-from strata.plans import bronze, customers, delivery, gold, history, load_history, quality, refresh, reports, silver
+from strata.plans import bronze, customers, delivery, full_load, gold, history, load_history, quality, refresh, reports, silver, star_delivery
 from strata.streaming import jobs as streams
 
 CASES = [
@@ -27,6 +27,8 @@ CASES = [
     (refresh.warehouse_refresh_job, refresh.WAREHOUSE_REFRESH_SQL),
     (refresh.gold_validation_job, refresh.GOLD_VALIDATION_SQL),
     (refresh.export_fact_by_year_job, refresh.EXPORT_FACT_BY_YEAR_SQL),
+    (star_delivery.add_delivery_to_star_job, star_delivery.STAR_DELIVERY_SQL),
+    (full_load.delivery_to_gold_job, full_load.DELIVERY_TO_GOLD_SQL),
     (customers.customer_order_summary_job, customers.CUSTOMER_ORDER_SUMMARY_SQL),
     (customers.top_customers_job, customers.TOP_CUSTOMERS_SQL),
     (customers.customer_rfm_scores_job, customers.CUSTOMER_RFM_SCORES_SQL),
@@ -46,6 +48,7 @@ CASES = [
     (reports.basket_size_distribution_job, reports.BASKET_SIZE_DISTRIBUTION_SQL),
     (reports.shipping_lead_times_job, reports.SHIPPING_LEAD_TIMES_SQL),
     (reports.daily_sales_rolling_7d_job, reports.DAILY_SALES_ROLLING_7D_SQL),
+    (reports.order_backlog_daily_job, reports.ORDER_BACKLOG_DAILY_SQL),
     (reports.product_pair_affinity_job, reports.PRODUCT_PAIR_AFFINITY_SQL),
     (reports.price_outliers_job, reports.PRICE_OUTLIERS_SQL),
     (reports.sales_by_country_year_job, reports.SALES_BY_COUNTRY_YEAR_SQL),
@@ -62,6 +65,7 @@ CASES = [
     (quality.unknown_codes_job, quality.UNKNOWN_CODES_SQL),
     (history.products_as_of_job, history.PRODUCTS_AS_OF_SQL),
     (history.sales_with_product_version_job, history.SALES_WITH_PRODUCT_VERSION_SQL),
+    (history.product_sales_summary_job, history.PRODUCT_SALES_SUMMARY_SQL),
     (history.product_cost_history_job, history.PRODUCT_COST_HISTORY_SQL),
     (history.unsold_products_job, history.UNSOLD_PRODUCTS_SQL),
     (history.customer_history_scd2_job, history.CUSTOMER_HISTORY_SCD2_SQL),
