@@ -19,6 +19,7 @@ from strata.llm.storage import stored
 from strata.llm.text import hash_words, map_texts, split_words, sum_by_text, window_hashes
 
 WINDOW = 13
+SLICE_TEXT = 1_500_000  # bytes handled at a time, as every word starts a window with several numbers
 NO_ID = -(1 << 63)  # stands for a missing doc_id, smaller than any other
 
 
@@ -31,7 +32,7 @@ def _windows(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.nda
 
 def repeated_places(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     """``places``: where windows start in a row (id, copy) that an earlier document holds too."""
-    sketch = repeated_windows(docs, lambda texts: _windows(texts, size)[0])
+    sketch = repeated_windows(docs, lambda texts: _windows(texts, size)[0], SLICE_TEXT)
 
     def holders(batch: pa.RecordBatch) -> pa.RecordBatch:
         """The first and last document of each window within a slice, so common windows shrink before the shuffle."""
@@ -52,10 +53,10 @@ def repeated_places(docs: DataFrame, size: int = WINDOW) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(windows[found].view(np.int64)), batch.column("id").take(rows), batch.column("copy").take(rows),
                                            pa.array(places[found].astype(np.int32))], ["window", "id", "copy", "place"])
 
-    held = map_texts(docs, "window long, first long, last long", holders, ("id", "text"))
+    held = map_texts(docs, "window long, first long, last long", holders, ("id", "text"), SLICE_TEXT)
     shared = stored(held.groupBy("window").agg(F.min("first").alias("first"), F.max("last").alias("last"))
                     .where("first < last").drop("last"), "repeated-windows")
-    placed = map_texts(docs, "window long, id long, copy int, place int", starts, ("id", "text", "copy"))
+    placed = map_texts(docs, "window long, id long, copy int, place int", starts, ("id", "text", "copy"), SLICE_TEXT)
     return placed.join(shared, "window").where("first < id").groupBy("id", "copy").agg(F.collect_set("place").alias("places"))
 
 
@@ -83,7 +84,7 @@ def without_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
         return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts), pa.array(counts - left), pc.binary_join(lists, " ")],
                                           ["doc_id", "n_words", "n_removed", "text"])
 
-    return map_texts(marked, f"doc_id {id_type}, n_words long, n_removed long, text string", cut, ("doc_id", "text", "places"))
+    return map_texts(marked, f"doc_id {id_type}, n_words long, n_removed long, text string", cut, ("doc_id", "text", "places"), SLICE_TEXT)
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

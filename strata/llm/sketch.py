@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.text import map_texts
+from strata.llm.text import SLICE_BYTES, map_texts
 
 MAX_CELLS = 1 << 31
 SEGMENT = 1 << 23
@@ -44,7 +44,7 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T).view("<u4").ravel())
 
 
-def repeated_windows(docs: DataFrame, windows_of: Callable[[pa.Array], np.ndarray]) -> Broadcast:
+def repeated_windows(docs: DataFrame, windows_of: Callable[[pa.Array], np.ndarray], limit: int = SLICE_BYTES) -> Broadcast:
     """Sketch the 64-bit hashes that ``windows_of`` makes of texts; ``is_repeated`` reads the result."""
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     segments = max(1, -(-min(MAX_CELLS, int(CELLS_PER_BYTE * text_bytes)) // SEGMENT))
@@ -76,7 +76,7 @@ def repeated_windows(docs: DataFrame, windows_of: Callable[[pa.Array], np.ndarra
             yield done()
 
     schema = "segment int, cells binary"
-    hits = map_texts(docs, schema, hit, ("text",))
+    hits = map_texts(docs, schema, hit, ("text",), limit)
     merged = hits.repartition("segment").sortWithinPartitions("segment").mapInArrow(merge, schema)
     sketch = np.zeros(total // 8, np.uint8)
     for row in merged.toLocalIterator():  # MAX_CELLS bits at most

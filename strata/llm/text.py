@@ -31,12 +31,12 @@ def text_slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_
 
 
 def map_texts(docs: DataFrame, schema: str, work: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch] | pa.RecordBatch],
-              columns: tuple[str, ...] = ("doc_id", "text")) -> DataFrame:
+              columns: tuple[str, ...] = ("doc_id", "text"), limit: int = SLICE_BYTES) -> DataFrame:
     """Apply ``work`` to slices of the named columns; NULL texts arrive as empty ones."""
 
     def run(batches):
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, limit=limit):
                 made = work(part)
                 yield from [made] if isinstance(made, pa.RecordBatch) else made
 
