@@ -2,9 +2,10 @@
 
 Each job reads a table as a stream, keeps its progress in a checkpoint folder
 and writes through ``foreachBatch`` into the versioned table store, committing
-each micro-batch under its batch id. A batch that is executed again after a
-failure finds its commit and writes nothing, so output is exactly once across
-restarts. ``run`` drives a query with the available-now trigger: it processes
+each micro-batch under the stream's own id, which its checkpoint keeps, and its
+batch id. A batch that is executed again after a failure finds its commit and writes
+nothing, so output is exactly once across restarts. Streams with checkpoints of their
+own may feed the same tables: each adds its lines to those of the others. ``run`` drives a query with the available-now trigger: it processes
 everything that has arrived, in as many micro-batches as the source limits
 allow, and stops.
 
@@ -47,8 +48,17 @@ def run(writer: DataStreamWriter, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _version(batch_id: int) -> str:
-    return f"{batch_id:012d}"
+def _stream_id(batch: DataFrame) -> str:
+    """The id of the stream that a micro-batch belongs to, the same after a restart from its checkpoint."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def _version(batch: DataFrame, batch_id: int) -> str:
+    return f"{batch_id:012d}-{_stream_id(batch)}"
+
+
+def _summed_over_streams(totals: DataFrame, key: str) -> DataFrame:
+    return totals.groupBy(key).agg(*[F.sum(c).cast("long").alias(c) for c in ("lines", "quantity", "sales_amount")])
 
 
 # -- daily sales totals ---------------------------------------------------------------
@@ -65,15 +75,20 @@ def maintain_daily_sales_totals(stream: DataFrame, warehouse: Warehouse, checkpo
     """Keep the daily totals table current; every line counts, however late it arrives.
 
     The aggregate runs in complete mode: its state has one row per calendar day,
-    and each micro-batch publishes the whole (small) table as a new version.
+    and each micro-batch publishes the whole (small) table as a new version, with
+    one row per day and stream.
     """
     table = STREAM_TABLES["daily_totals"]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        warehouse.replace(SILVER, table, batch, version=_version(batch_id))
+        own = _stream_id(batch)
+        totals = batch.withColumn("_stream", F.lit(own))
+        if warehouse.exists(SILVER, table):
+            totals = totals.unionByName(warehouse.read(SILVER, table).filter(F.col("_stream") != own))
+        warehouse.replace(SILVER, table, totals, version=_version(batch, batch_id))
 
     run(daily_sales_totals(stream, as_of).writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
-    return warehouse.read(SILVER, table)
+    return _summed_over_streams(warehouse.read(SILVER, table), "order_date")
 
 
 # -- per-order totals -----------------------------------------------------------------
@@ -100,19 +115,20 @@ def maintain_order_totals(stream: DataFrame, warehouse: Warehouse, checkpoint: s
     table = STREAM_TABLES["order_totals"]
 
     def append_changes(batch: DataFrame, batch_id: int) -> None:
-        warehouse.append(SILVER, table, batch.withColumn("_batch", F.lit(batch_id).cast("long")), _version(batch_id))
+        changed = batch.withColumn("_batch", F.lit(batch_id).cast("long")).withColumn("_stream", F.lit(_stream_id(batch)))
+        warehouse.append(SILVER, table, changed, _version(batch, batch_id))
 
     run(order_totals(stream, as_of).writeStream.outputMode("update").foreachBatch(append_changes), checkpoint)
     return current_order_totals(warehouse)
 
 
-_ORDER_TOTALS_SCHEMA = "order_number string, lines long, quantity long, sales_amount long, _batch long"
+_ORDER_TOTALS_SCHEMA = "order_number string, lines long, quantity long, sales_amount long, _batch long, _stream string"
 
 
 def current_order_totals(warehouse: Warehouse) -> DataFrame:
-    """The newest totals of every order from the change table (one row per order)."""
+    """The newest totals of every order from the change table (one row per order), added up over the streams that feed it."""
     changes = warehouse.read_appended(SILVER, STREAM_TABLES["order_totals"], _ORDER_TOTALS_SCHEMA)
-    return keep_first(changes, ["order_number"], [F.col("_batch").desc()]).drop("_batch")
+    return _summed_over_streams(keep_first(changes, ["_stream", "order_number"], [F.col("_batch").desc()]), "order_number")
 
 
 def compact_order_totals(warehouse: Warehouse) -> str:
@@ -134,7 +150,7 @@ def maintain_customer_latest(stream: DataFrame, warehouse: Warehouse, checkpoint
     table = STREAM_TABLES["customer_state"]
 
     def append_best(batch: DataFrame, batch_id: int) -> None:
-        warehouse.append(SILVER, table, keep_first(batch, ["cst_id"], silver.customer_order()), _version(batch_id))
+        warehouse.append(SILVER, table, keep_first(batch, ["cst_id"], silver.customer_order()), _version(batch, batch_id))
 
     run(stream.writeStream.foreachBatch(append_best), checkpoint)
     return current_customers(warehouse, as_of)
@@ -170,8 +186,8 @@ def ingest_delivery(stream: DataFrame, warehouse: Warehouse, checkpoint: str) ->
         try:
             for table in BRONZE_SCHEMAS:
                 warehouse.append(BRONZE, table, extract.accepted_rows(judged, table, keep=("source",)),
-                                 _version(batch_id))
-            warehouse.append(BRONZE, STREAM_TABLES["quarantine"], extract.rejected_lines(judged), _version(batch_id))
+                                 _version(batch, batch_id))
+            warehouse.append(BRONZE, STREAM_TABLES["quarantine"], extract.rejected_lines(judged), _version(batch, batch_id))
         finally:
             judged.unpersist()
 

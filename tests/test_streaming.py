@@ -131,3 +131,26 @@ def test_reapplying_deliveries_changes_nothing(spark, tiny_dir, scratch):
     once_s = normalise(delivery.apply_sales_delivery(warehouse, lines).collect())
     assert normalise(delivery.apply_customer_delivery(warehouse, lines).collect()) == once_c
     assert normalise(delivery.apply_sales_delivery(warehouse, lines).collect()) == once_s
+
+
+def test_streams_with_their_own_checkpoints_share_a_warehouse(spark, tiny_dir, scratch):
+    """Two streams each bring half of the lines, and each starts with batch 0."""
+    warehouse = Warehouse(spark, os.path.join(scratch, "wh"))
+    consumers = {
+        "extract_lines": [lambda s, ck: streams.ingest_delivery(s, warehouse, ck + "i")],
+        "crm_sales_details": [lambda s, ck: streams.maintain_order_totals(s, warehouse, ck + "o"),
+                              lambda s, ck: streams.maintain_daily_sales_totals(s, warehouse, ck + "d")],
+    }
+    found = {}
+    for table, jobs in consumers.items():
+        staging, files = _split_into_files(spark, tiny_dir, table, os.path.join(scratch, table), parts=4)
+        for half, own in enumerate((files[:2], files[2:])):
+            landing = os.path.join(scratch, table, f"landing{half}")
+            _deliver(staging, own, landing)
+            for i, job in enumerate(jobs):
+                found[table, i] = job(table_stream(spark, landing, table, "*.parquet"), os.path.join(scratch, f"ck-{table}-{half}"))
+    sales, lines = (read_source(spark, tiny_dir, table) for table in ("crm_sales_details", "extract_lines"))
+    counted = found["extract_lines", 0].agg(F.sum("accepted") + F.sum("rejected")).first()[0]
+    assert counted == streams.extract.judge_lines(lines).count()
+    assert normalise(found["crm_sales_details", 0].collect()) == normalise(streams.order_totals(sales).collect())
+    assert normalise(found["crm_sales_details", 1].collect()) == normalise(streams.daily_sales_totals(sales).collect())
