@@ -279,11 +279,11 @@ FROM live l LEFT JOIN {_CAT_NAMES_SQL} c ON upper(rtrim(l.cat_id, ' ')) = c.ck
 WHERE l.rn = 1
 """
 
-_BEST_VERSION_CTE_SQL = f"""
+BEST_VERSION_CTE_SQL = f"""
 pairs AS (SELECT DISTINCT upper(rtrim(sls_prd_key, ' ')) AS pn, sls_order_dt FROM silver_sales
           WHERE sls_prd_key IS NOT NULL AND sls_order_dt IS NOT NULL),
 best AS (
-    SELECT pn, sls_order_dt, prd_id, prd_cost FROM (
+    SELECT pn, sls_order_dt, prd_id, prd_cost, prd_start_dt FROM (
         SELECT p.pn, p.sls_order_dt, v.*, row_number() OVER (PARTITION BY p.pn, p.sls_order_dt ORDER BY {_LATEST_SQL}) AS rn
         FROM pairs p JOIN silver_products v
           ON upper(rtrim(v.prd_key, ' ')) = p.pn AND v.prd_start_dt <= p.sls_order_dt
@@ -291,7 +291,7 @@ best AS (
     ) t WHERE rn = 1
 )"""
 
-SALES_WITH_PRODUCT_VERSION_SQL = f"""{_WITH}{_BEST_VERSION_CTE_SQL}
+SALES_WITH_PRODUCT_VERSION_SQL = f"""{_WITH}{BEST_VERSION_CTE_SQL}
 SELECT s.sls_ord_num, s.sls_prd_key, s.sls_order_dt, s.sls_quantity, s.sls_sales, b.prd_id, b.prd_cost AS unit_cost,
        CAST(s.sls_sales AS BIGINT) - CAST(s.sls_quantity AS BIGINT) * CAST(b.prd_cost AS BIGINT) AS margin
 FROM silver_sales s
@@ -300,7 +300,7 @@ LEFT JOIN best b ON upper(rtrim(s.sls_prd_key, ' ')) = b.pn AND s.sls_order_dt =
 
 
 def _margin_sql() -> str:
-    return f"""{_WITH}{LINE_LOOKUPS_CTE_SQL},{_BEST_VERSION_CTE_SQL},
+    return f"""{_WITH}{LINE_LOOKUPS_CTE_SQL},{BEST_VERSION_CTE_SQL},
 costed AS (
     SELECT r.*, b.prd_cost AS unit_cost,
            CAST(r.sls_sales AS BIGINT) - CAST(r.sls_quantity AS BIGINT) * CAST(b.prd_cost AS BIGINT) AS m
@@ -320,7 +320,7 @@ FROM costed GROUP BY 1, 2
 
 MONTHLY_MARGIN_BY_CATEGORY_SQL = _margin_sql()
 
-PRODUCT_SALES_SUMMARY_SQL = f"""{_WITH}{LINE_LOOKUPS_CTE_SQL},{_BEST_VERSION_CTE_SQL}
+PRODUCT_SALES_SUMMARY_SQL = f"""{_WITH}{LINE_LOOKUPS_CTE_SQL},{BEST_VERSION_CTE_SQL}
 SELECT upper(rtrim(r.sls_prd_key, ' ')) AS product_number, min(category) AS category, count(*) AS lines,
        count(DISTINCT trim(sls_ord_num, ' ')) AS orders, count(DISTINCT sls_cust_id) AS customers,
        min(r.sls_order_dt) AS first_sale, max(r.sls_order_dt) AS last_sale,

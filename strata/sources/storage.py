@@ -250,6 +250,11 @@ class Warehouse:
             return []
         return [r["version"] for r in commits.orderBy("committed_ns", "version").select("version").collect()]
 
+    def commits(self, layer: str, table: str) -> list:
+        """Version, path, time and kind of all commits of a table, oldest first."""
+        found = self._commits(layer, table)
+        return [] if found is None else found.orderBy("committed_ns", "version").collect()
+
     def read_appended(self, layer: str, table: str, schema) -> DataFrame:
         """All committed parts of an append-only table (empty when there are none)."""
         commits = self._commits(layer, table)

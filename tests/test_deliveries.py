@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from oracle import normalise
 from strata.config import BRONZE, GOLD, SILVER
-from strata.plans import delivery, full_load, gold, refresh, star_delivery
+from strata.plans import delivery, full_load, gold, refresh, retention, star_delivery
 from strata.plans.bronze import BronzeLoadError
 from strata.sources.storage import Warehouse
 from strata.sources.tables import read_source
@@ -83,3 +83,12 @@ def test_catalog_shows_a_delivery_at_once(spark, tiny_dir, scratch):
         assert normalise(spark.table(f"gold.{table}").collect()) == normalise(warehouse.read(GOLD, table).collect())
     refresh.warehouse_refresh(spark, tiny_dir, scratch)  # the view over parts becomes a table again
     assert spark.table("silver.crm_sales_details").count() == before
+
+
+def test_removable_folders_spare_the_current_version(spark, scratch):
+    warehouse = Warehouse(spark, scratch)
+    paths = [warehouse.replace(SILVER, "t", spark.range(n)) for n in (1, 2)]
+    paths.append(warehouse.append(SILVER, "t", spark.range(3), "part"))
+    assert retention.removable_folders(warehouse, SILVER, "t", "2000-01-01") == []
+    assert retention.removable_folders(warehouse, SILVER, "t", "2999-01-01") == paths[:1]
+    assert retention.removable_folders(warehouse, SILVER, "unknown", "2999-01-01") == []

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same
-from strata.plans import bronze, customers, delivery, full_load, gold, history, load_history, quality, refresh, reports, silver, star_delivery
+from strata.plans import bronze, customers, delivery, full_load, gold, historical_star, history, load_history, quality, refresh, reports, retention, silver, star_delivery
 from strata.streaming import jobs as streams
 
 CASES = [
@@ -29,6 +29,8 @@ CASES = [
     (refresh.export_fact_by_year_job, refresh.EXPORT_FACT_BY_YEAR_SQL),
     (star_delivery.add_delivery_to_star_job, star_delivery.STAR_DELIVERY_SQL),
     (full_load.delivery_to_gold_job, full_load.DELIVERY_TO_GOLD_SQL),
+    (historical_star.historical_star_job, historical_star.HISTORICAL_STAR_SQL),
+    (retention.table_version_job, retention.TABLE_VERSIONS_SQL),
     (customers.customer_order_summary_job, customers.CUSTOMER_ORDER_SUMMARY_SQL),
     (customers.top_customers_job, customers.TOP_CUSTOMERS_SQL),
     (customers.customer_rfm_scores_job, customers.CUSTOMER_RFM_SCORES_SQL),
