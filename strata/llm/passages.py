@@ -19,7 +19,7 @@ from strata.llm.storage import stored
 from strata.llm.text import hash_words, map_texts, split_words, sum_by_text, window_hashes
 
 WINDOW = 13
-SLICE_TEXT = 1_500_000  # bytes handled at a time, as every word starts a window with several numbers
+SLICE_TEXT = 2_500_000  # bytes handled at a time, as every word starts a window with several numbers
 NO_ID = -(1 << 63)  # stands for a missing doc_id, smaller than any other
 
 
