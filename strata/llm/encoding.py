@@ -21,7 +21,7 @@ from strata.llm.text import split_words, sum_by_text
 WORD_FILE = "word_bpe_49k.json"
 BATCH_WORDS = 10_000  # given to the library at a time, whose results take about a kilobyte a word
 JOINED_WORDS = 200  # simple words given to the library as one text
-MAX_WORDS = 1_500_000  # distinct words remembered by a worker; beyond it, the memory starts anew
+MAX_WORDS = 1_000_000  # distinct words remembered by a worker; beyond it, the memory starts anew
 
 
 def default_tokenizer() -> str:

@@ -39,6 +39,7 @@ def map_texts(docs: DataFrame, schema: str, work: Callable[[pa.RecordBatch], Ite
             for part in text_slices(batch, limit=limit):
                 made = work(part)
                 yield from [made] if isinstance(made, pa.RecordBatch) else made
+        pa.default_memory_pool().release_unused()  # the worker may idle while later stages need the memory
 
     chosen = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) if c == "text" else F.col(c) for c in columns]
     return docs.select(*chosen).mapInArrow(run, schema)
