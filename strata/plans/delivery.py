@@ -78,20 +78,27 @@ def apply_customer_delivery(warehouse: Warehouse, lines: DataFrame, as_of: str =
     return warehouse.spark.read.parquet(path)
 
 
+def unseen_lines(rows: DataFrame, current: DataFrame) -> DataFrame:
+    """Delivered ``rows`` whose file and line ``current`` does not hold yet.
+
+    ``current`` has the source columns once a delivery was added. Only rows that came from a delivery take part in the
+    anti-join, so the check costs one pass over those.
+    """
+    if SALES_SOURCE_COLUMNS[0] not in current.columns:
+        return rows
+    seen = current.filter(F.col("source_file").isNotNull()).select(*SALES_SOURCE_COLUMNS).distinct()
+    return rows.join(seen, list(SALES_SOURCE_COLUMNS), "left_anti")
+
+
 def new_sales(current: DataFrame, lines: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The delivery's accepted sales lines, cleaned, that ``current`` does not hold yet by (file, line).
 
-    ``current`` has the silver sales columns and, once a delivery was added, the
-    source columns. Only rows that came from a delivery take part in the
-    anti-join, so the check costs one pass over those.
+    ``current`` has the silver sales columns and, once a delivery was added, the source columns.
     """
     delivered, _ = delivery_rows(lines, "crm_sales_details", keep=("file", "line_no"))
     rows = silver.silver_sales(delivered, as_of, keep=("file", "line_no")).withColumnRenamed(
         "file", "source_file").withColumnRenamed("line_no", "source_line")
-    if "source_file" in current.columns:
-        seen = current.filter(F.col("source_file").isNotNull()).select(*SALES_SOURCE_COLUMNS).distinct()
-        rows = rows.join(seen, list(SALES_SOURCE_COLUMNS), "left_anti")
-    return rows.select(*[c for c in current.columns if c not in SALES_SOURCE_COLUMNS], *SALES_SOURCE_COLUMNS)
+    return unseen_lines(rows, current).select(*[c for c in current.columns if c not in SALES_SOURCE_COLUMNS], *SALES_SOURCE_COLUMNS)
 
 
 def merge_sales_delivery(base_raw: DataFrame, lines: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -135,28 +135,30 @@ def silver_sales(raw: DataFrame, as_of: str = DEFAULT_AS_OF, keep: tuple[str, ..
     )
 
 
-def silver_demographics(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def silver_demographics(raw: DataFrame, as_of: str = DEFAULT_AS_OF, keep: tuple[str, ...] = ()) -> DataFrame:
     """Conform keys to CRM keys, clear future birth dates, normalise gender spellings."""
     return raw.select(
         strip_prefix("cid", "NAS").alias("cid"),
         null_after("bdate", as_of_date(as_of)).alias("bdate"),
         map_synonyms("gen", ERP_GENDER_SPELLINGS).alias("gen"),
         as_of_timestamp(as_of).alias("dwh_create_date"),
+        *keep,
     )
 
 
-def silver_locations(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def silver_locations(raw: DataFrame, as_of: str = DEFAULT_AS_OF, keep: tuple[str, ...] = ()) -> DataFrame:
     """Conform keys by removing dashes; expand country codes and label blanks."""
     return raw.select(
         strip_chars("cid", "-").alias("cid"),
         standardize("cntry", COUNTRY_CODE_NAMES, COUNTRY_MISSING).alias("cntry"),
         as_of_timestamp(as_of).alias("dwh_create_date"),
+        *keep,
     )
 
 
-def silver_categories(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def silver_categories(raw: DataFrame, as_of: str = DEFAULT_AS_OF, keep: tuple[str, ...] = ()) -> DataFrame:
     """Copy the category table unchanged, with its load time."""
-    return raw.select("id", "cat", "subcat", "maintenance", as_of_timestamp(as_of).alias("dwh_create_date"))
+    return raw.select("id", "cat", "subcat", "maintenance", as_of_timestamp(as_of).alias("dwh_create_date"), *keep)
 
 
 def silver_steps(preset: str = STANDARD) -> dict:

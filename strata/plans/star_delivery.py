@@ -93,7 +93,7 @@ def add_delivery_to_star(warehouse: Warehouse, lines: DataFrame, as_of: str = DE
     paths["fact_sales"] = warehouse.write_version(GOLD, "fact_sales", rows)
     added = {table: path for table, path in paths.items() if not spark.read.parquet(path).isEmpty()}
     if added:
-        warehouse.commit_together(GOLD, added, kind="append")
+        warehouse.commit_together(GOLD, added, appended=added)
     return warehouse.read(GOLD, "fact_sales")
 
 

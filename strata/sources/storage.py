@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -155,17 +156,17 @@ class Warehouse:
         writer.parquet(path)
         return path
 
-    def commit_together(self, layer: str, paths: dict[str, str], kind: str = "replace") -> None:
+    def commit_together(self, layer: str, paths: dict[str, str], appended: Collection[str] = ()) -> None:
         """Make written versions of several tables of one layer current at once, with a single record.
 
-        With kind ``append`` they are added to the tables' current parts.
+        Those of ``appended`` tables are added to the current parts, the others replace them.
         """
         version, now = f"{time.time_ns():020d}", time.time_ns()
-        rows = [(table, version, path, now, kind) for table, path in paths.items()]
+        rows = [(table, version, path, now, "append" if table in appended else "replace") for table, path in paths.items()]
         self.spark.createDataFrame(rows, f"table string, {_COMMIT_SCHEMA}").coalesce(1).write.mode("errorifexists").json(
             f"{self.root.rstrip('/')}/{layer}/_commits/{version}")
         for table, path in paths.items():
-            if kind == "append":
+            if table in appended:
                 self._written.pop((layer, table), None)
             else:
                 self._written[(layer, table)] = path

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from oracle import normalise
 from strata.config import BRONZE, GOLD, SILVER
-from strata.plans import delivery, full_load, gold, refresh, retention, star_delivery
+from strata.plans import delivery, full_load, gold, refresh, retention, silver, silver_delivery, star_delivery
 from strata.plans.bronze import BronzeLoadError
 from strata.sources.storage import Warehouse
 from strata.sources.tables import read_source
@@ -92,3 +92,35 @@ def test_removable_folders_spare_the_current_version(spark, scratch):
     assert retention.removable_folders(warehouse, SILVER, "t", "2000-01-01") == []
     assert retention.removable_folders(warehouse, SILVER, "t", "2999-01-01") == paths[:1]
     assert retention.removable_folders(warehouse, SILVER, "unknown", "2999-01-01") == []
+
+
+def test_silver_takes_a_whole_delivery_at_once(spark, scratch):
+    # Two deliveries, made up for this test; the second names one product and one ERP key of the first again.
+    first = csv_lines(spark, {
+        "source_crm/cust_info.csv": ["1,K1,Ann,Lee,M,F,2025-01-01"],
+        "source_crm/prd_info.csv": ["1,AC-HE-P1,Helmet,5,S,2025-01-01 00:00:00.000,", "2,AC-HE-P2,Bell,5,S,2025-01-01 00:00:00.000,"],
+        "source_crm/sales_details.csv": ["SO1,P1,1,20250102,20250103,20250104,10,2,5"],
+        "source_erp/CUST_AZ12.csv": ["NASK1,1990-01-01,F", "K1,1991-01-01,F", ",1992-01-01,M"],
+    })
+    full_load.load_delivery_to_gold(spark, first, scratch, catalog=False)
+    warehouse = Warehouse(spark, scratch)
+    second = csv_lines(spark, {
+        "source_crm/cust_info_2.csv": ["1,K1,Ann,Ray,M,F,2025-02-01", "2,K2,Bo,Lee,S,M,2025-02-01"],
+        "source_crm/prd_info_2.csv": ["3,AC-HE-P1,Helmet II,6,S,2025-03-01 00:00:00.000,"],
+        "source_crm/sales_details_2.csv": ["SO1,P1,1,20250102,20250103,20250104,10,2,5", "SO3,broken"],
+        "source_erp/CUST_AZ12_2.csv": ["k1 ,1980-01-01,M", ",1981-01-01,M"],
+    })
+
+    def changes():
+        report = silver_delivery.apply_delivery_to_silver(warehouse, second).collect()
+        return {r.table_name: (r.rows_before, r.removed, r.added, r.rows_after) for r in report}
+
+    assert changes() == {"crm_cust_info": (1, 1, 2, 2), "crm_prd_info": (2, 1, 2, 3), "crm_sales_details": (1, 0, 1, 2),
+                         "erp_cust_az12": (3, 2, 2, 3), "erp_loc_a101": (0, 0, 0, 0), "erp_px_cat_g1v2": (0, 0, 0, 0)}
+    tables = {table: normalise(warehouse.read(SILVER, table).collect()) for table in silver.SILVER_STEPS}
+    assert {before: (removed, added) for before, removed, added, _ in changes().values()} == {2: (0, 0), 3: (0, 0), 0: (0, 0)}
+    assert {table: normalise(warehouse.read(SILVER, table).collect()) for table in silver.SILVER_STEPS} == tables
+    assert [str(r.prd_end_dt) for r in warehouse.read(SILVER, "crm_prd_info").orderBy("prd_id").collect()] == ["2025-02-28", "None", "None"]
+    assert warehouse.read(BRONZE, "rejected_lines").filter("line = 'SO3,broken'").count() == 1
+    refresh.publish_gold(spark, refresh.silver_from_warehouse(warehouse), warehouse)
+    assert warehouse.read(GOLD, "fact_sales").count() == 2

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same
-from strata.plans import bronze, customers, delivery, full_load, gold, historical_star, history, load_history, quality, refresh, reports, retention, silver, star_delivery
+from strata.plans import bronze, customers, delivery, full_load, gold, historical_star, history, load_history, quality, refresh, reports, retention, silver, silver_delivery, star_delivery
 from strata.streaming import jobs as streams
 
 CASES = [
@@ -28,6 +28,7 @@ CASES = [
     (refresh.gold_validation_job, refresh.GOLD_VALIDATION_SQL),
     (refresh.export_fact_by_year_job, refresh.EXPORT_FACT_BY_YEAR_SQL),
     (star_delivery.add_delivery_to_star_job, star_delivery.STAR_DELIVERY_SQL),
+    (silver_delivery.apply_delivery_to_silver_job, silver_delivery.SILVER_DELIVERY_SQL),
     (full_load.delivery_to_gold_job, full_load.DELIVERY_TO_GOLD_SQL),
     (historical_star.historical_star_job, historical_star.HISTORICAL_STAR_SQL),
     (retention.table_version_job, retention.TABLE_VERSIONS_SQL),
