@@ -78,8 +78,13 @@ def write_shards(docs: DataFrame, path: str, limit: int = LIMIT_BYTES) -> list[t
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the documents table in shards and return each document's shard, its hash prefix and its bytes."""
+    """Write the documents table in shards and return each row's shard, that shard's hash prefix and its bytes.
+
+    NULL and empty texts count no bytes, repeated rows share a shard, and an empty table gives no rows.
+    """
     path = scratch_root(spark, "shards")
-    directory = write_shards(spark.read.parquet(f"{folder}/documents.parquet"), path)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    directory = write_shards(docs, path)
     shards = spark.createDataFrame([(i, prefix, size) for i, (prefix, size) in enumerate(directory)], "shard int, prefix string, shard_bytes long")
-    return spark.read.parquet(path).select("doc_id", "shard").join(F.broadcast(shards), "shard")
+    written = spark.read.schema(docs.select("doc_id", F.lit(0).alias("shard")).schema).parquet(path)  # an empty table leaves no file to tell it
+    return written.join(F.broadcast(shards), "shard")

@@ -1,6 +1,6 @@
 from corpus import SCHEMA, documents, made_texts
 
-from strata.llm.sharding import shard_directory, write_shards
+from strata.llm.sharding import shard_directory, sharded_documents, write_shards
 
 
 def test_shards_fit_and_hold_every_row(spark, scratch):
@@ -32,3 +32,9 @@ def test_rows_that_cannot_be_parted_share_a_shard(spark):
 
 def test_empty_table(spark, scratch):
     assert write_shards(spark.createDataFrame([], SCHEMA), f"{scratch}/none") == []
+
+
+def test_report_on_an_empty_table(spark, scratch):
+    spark.createDataFrame([], SCHEMA).write.parquet(f"{scratch}/documents.parquet")
+    report = sharded_documents(spark, scratch)
+    assert report.columns == ["shard", "doc_id", "prefix", "shard_bytes"] and report.isEmpty()
