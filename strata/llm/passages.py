@@ -43,20 +43,23 @@ def repeated_places(docs: DataFrame, size: int = WINDOW) -> DataFrame:
         windows, ids = windows[order], ids[order]
         new = np.append(True, windows[1:] != windows[:-1])[:len(windows)]
         firsts = np.flatnonzero(new)
-        return pa.RecordBatch.from_arrays([pa.array(windows[firsts].view(np.int64)), pa.array(ids[firsts]),
-                                           pa.array(ids[np.append(firsts[1:], len(ids)) - 1] if len(ids) else ids)], ["window", "first", "last"])
+        windows, first, last = windows[firsts], ids[firsts], ids[np.append(firsts[1:], len(ids)) - 1] if len(ids) else ids
+        order = np.lexsort((last, first))  # rows of one document follow each other, which shrinks the shuffled files
+        return pa.RecordBatch.from_arrays([pa.array(windows[order].view(np.int64)), pa.array(first[order]), pa.array(last[order])],
+                                          ["window", "first", "last"])
 
     def starts(batch: pa.RecordBatch) -> pa.RecordBatch:
         windows, owner, places = _windows(batch.column("text"), size)
         found = is_repeated(windows, sketch.value)
         rows = pa.array(owner[found])
-        return pa.RecordBatch.from_arrays([pa.array(windows[found].view(np.int64)), batch.column("id").take(rows), batch.column("copy").take(rows),
-                                           pa.array(places[found].astype(np.int32))], ["window", "id", "copy", "place"])
+        # What changes from row to row comes first, so that the rest compresses as one repeat.
+        return pa.RecordBatch.from_arrays([pa.array(windows[found].view(np.int64)), pa.array(places[found].astype(np.int32)),
+                                           batch.column("id").take(rows), batch.column("copy").take(rows)], ["window", "place", "id", "copy"])
 
     held = map_texts(docs, "window long, first long, last long", holders, ("id", "text"), SLICE_TEXT)
     shared = stored(held.groupBy("window").agg(F.min("first").alias("first"), F.max("last").alias("last"))
                     .where("first < last").drop("last"), "repeated-windows")
-    placed = map_texts(docs, "window long, id long, copy int, place int", starts, ("id", "text", "copy"), SLICE_TEXT)
+    placed = map_texts(docs, "window long, place int, id long, copy int", starts, ("id", "text", "copy"), SLICE_TEXT)
     return placed.join(shared, "window").where("first < id").groupBy("id", "copy").agg(F.collect_set("place").alias("places"))
 
 
