@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.sketch import is_repeated, repeated_windows
-from strata.llm.storage import stored
+from strata.llm.storage import release_shuffles, stored
 from strata.llm.text import hash_words, map_texts, split_words, sum_by_text, window_hashes
 
 WINDOW = 13
@@ -33,6 +33,7 @@ def _windows(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.nda
 def repeated_places(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     """``places``: where windows start in a row (id, copy) that an earlier document holds too."""
     sketch = repeated_windows(docs, lambda texts: _windows(texts, size)[0], SLICE_TEXT)
+    release_shuffles(docs.sparkSession)
 
     def holders(batch: pa.RecordBatch) -> pa.RecordBatch:
         """The first and last document of each window within a slice, so common windows shrink before the shuffle."""
@@ -59,6 +60,7 @@ def repeated_places(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     held = map_texts(docs, "window long, first long, last long", holders, ("id", "text"), SLICE_TEXT)
     shared = stored(held.groupBy("window").agg(F.min("first").alias("first"), F.max("last").alias("last"))
                     .where("first < last").drop("last"), "repeated-windows")
+    release_shuffles(docs.sparkSession)
     placed = map_texts(docs, "window long, place int, id long, copy int", starts, ("id", "text", "copy"), SLICE_TEXT)
     return placed.join(shared, "window").where("first < id").groupBy("id", "copy").agg(F.collect_set("place").alias("places"))
 

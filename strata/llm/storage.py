@@ -6,7 +6,9 @@ every reader sees the same rows. Tables are compressed Parquet, smaller than che
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import gc
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.session import scratch_root
@@ -21,6 +23,16 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of jobs that have ended.
+
+    It does so once the driver's JVM collects their plans. With memory to spare that may take hours, while the files of every
+    finished step fill the executors' disks. Files that a frame still needs stay.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def with_copy(docs: DataFrame) -> DataFrame:
     """doc_id and text of every row, and ``copy``, which tells texts under a repeated or missing doc_id apart."""
     return docs.select("doc_id", "text", F.xxhash64("text").alias("copy"))
