@@ -10,9 +10,9 @@ everything that has arrived, in as many micro-batches as the source limits
 allow, and stops.
 
 State stays bounded where the data allows it: daily totals hold one row per
-calendar day, the weekly windows are closed by a watermark. Per-order totals and
-exact de-duplication must remember every key ever seen, which is what the
-state store (RocksDB on a cluster) is for. Tables keyed by order or customer are
+calendar day, the weekly windows are closed by a watermark. Per-order totals
+must remember every order ever seen, which is what the state store (RocksDB on a
+cluster) is for; exact de-duplication looks into the lines it has written. Tables keyed by order or customer are
 kept as append-only change tables read newest-row-per-key, so a micro-batch
 writes only what it changed.
 """
@@ -39,6 +39,7 @@ STREAM_TABLES = {
     "order_totals": "sales_order_totals",
     "customer_state": "crm_cust_info_stream_state",
     "quarantine": "stream_rejected_lines",
+    "distinct_sales": "crm_sales_details_distinct",
 }
 
 
@@ -166,12 +167,21 @@ def current_customers(warehouse: Warehouse, as_of: str = DEFAULT_AS_OF) -> DataF
 def deduplicate_sales(stream: DataFrame, sink: str, checkpoint: str) -> DataFrame:
     """Write each distinct raw order line once, however long ago its copy arrived.
 
-    Streaming ``dropDuplicates`` over all columns (NULLs equal) keeps the seen
-    rows in the state store; the file sink's own log makes the output exactly
-    once across restarts.
+    The lines written so far are the memory of what was seen: a micro-batch is grouped together with them over all columns
+    (NULLs equal), and groups without a written line are new. Nothing is kept in a state store, which would handle line by
+    line and hold every line in memory. Each micro-batch reads the written lines once, so large ones are cheaper than many small ones.
     """
-    run(stream.dropDuplicates().writeStream.format("parquet").option("path", sink), checkpoint)
-    return stream.sparkSession.read.schema(BRONZE_SCHEMAS["crm_sales_details"]).parquet(sink)
+    warehouse, schema = Warehouse(stream.sparkSession, sink), BRONZE_SCHEMAS["crm_sales_details"]
+    table = STREAM_TABLES["distinct_sales"]
+
+    def write_new(batch: DataFrame, batch_id: int) -> None:
+        written = warehouse.read_appended(BRONZE, table, schema).withColumn("_written", F.lit(True))
+        lines = batch.withColumn("_written", F.lit(False)).unionByName(written)
+        new = lines.groupBy(*schema.names).agg(F.max("_written").alias("_written")).where(~F.col("_written")).drop("_written")
+        warehouse.append(BRONZE, table, new, _version(batch, batch_id))
+
+    run(stream.writeStream.foreachBatch(write_new), checkpoint)
+    return warehouse.read_appended(BRONZE, table, schema)
 
 
 # -- delivery ingest ---------------------------------------------------------------------

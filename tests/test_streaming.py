@@ -9,6 +9,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from oracle import normalise
+from strata.config import BRONZE_SCHEMAS
 from strata.plans import delivery, silver
 from strata.sources.storage import Warehouse
 from strata.sources.tables import read_source
@@ -70,6 +71,17 @@ def test_dedup_restart_emits_each_line_once(spark, tiny_dir, scratch):
     assert normalise(got.collect()) == normalise(want.collect())
 
 
+def test_dedup_keeps_no_line_in_streaming_state(spark, scratch):
+    schema = BRONZE_SCHEMAS["crm_sales_details"]
+    source, sink, ck = (os.path.join(scratch, name) for name in ("in", "sink", "ck"))
+    line, blank = ("SO1", "P", 1, 20240101, None, None, 5, 1, 5), (None,) * 9
+    for arrived in ([line, line, blank], [blank, line, ("SO2", *line[1:])], [blank]):
+        spark.createDataFrame(arrived, schema).write.mode("append").parquet(source)
+        got = streams.deduplicate_sales(spark.readStream.schema(schema).parquet(source), sink, ck)
+    assert sorted(str(r[0]) for r in got.collect()) == ["None", "SO1", "SO2"]
+    assert not os.path.exists(os.path.join(ck, "state"))
+
+
 def test_customer_latest_any_arrival_order(spark, odd_dir, scratch):
     warehouse = Warehouse(spark, os.path.join(scratch, "wh"))
     ck = os.path.join(scratch, "ck")
