@@ -16,6 +16,7 @@ from strata.config import DEFAULT_AS_OF, GOLD
 from strata.functions.cleanse import month_start, norm_key
 from strata.operators.dedup import top_values_with_ties
 from strata.operators.joins import join_lookup
+from strata.operators.totals import deal, group_totals
 from strata.plans import lines, silver
 from strata.plans.gold import SilverFrames
 from strata.session import checkpoint_dir, scratch_root
@@ -103,15 +104,12 @@ def category_revenue_share(s: SilverFrames) -> DataFrame:
 
 def order_summary(sales: DataFrame) -> DataFrame:
     """One row per order number (trimmed): lines, distinct products, quantity, revenue, date range, customers."""
-    return (sales.filter(F.col("sls_ord_num").isNotNull())
-            .groupBy(F.trim("sls_ord_num").alias("order_number"))
-            .agg(F.count(F.lit(1)).cast("long").alias("lines"),
-                 F.count_distinct(norm_key("sls_prd_key")).cast("long").alias("products"),
-                 F.sum("sls_quantity").cast("long").alias("quantity"),
-                 F.sum("sls_sales").cast("long").alias("sales_amount"),
-                 F.min("sls_order_dt").alias("first_order_date"),
-                 F.max("sls_order_dt").alias("last_order_date"),
-                 F.count_distinct("sls_cust_id").cast("long").alias("customers")))
+    totals = group_totals(
+        sales.filter(F.col("sls_ord_num").isNotNull()), sales.count(), by={"order_number": F.trim("sls_ord_num")},
+        distinct={"products": norm_key("sls_prd_key"), "customers": F.col("sls_cust_id")},
+        sums={"lines": F.lit(1), "quantity": F.col("sls_quantity"), "sales_amount": F.col("sls_sales")},
+        least={"first_order_date": F.col("sls_order_dt")}, greatest={"last_order_date": F.col("sls_order_dt")})
+    return totals.select("order_number", "lines", "products", "quantity", "sales_amount", "first_order_date", "last_order_date", "customers")
 
 
 def basket_size_distribution(sales: DataFrame) -> DataFrame:
