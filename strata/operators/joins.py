@@ -5,14 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# With more keys than this, a lookup is not worth sending to every task.
+MANY_KEYS = 200_000
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: Column, lookup_key: str, how: str = "left") -> DataFrame:
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: Column, lookup_key: str, how: str = "left", large: bool = False) -> DataFrame:
     """Join ``rows`` to a table with one row per ``lookup_key`` where ``key`` equals it; NULL keys never match.
 
     Such a table was grouped on its key. Spark would reuse that partitioning, and adaptive
     execution can split a hot key only where both sides were shuffled for the join itself. The
     hash of the key as a second join column asks for that shuffle. Small lookups are still broadcast.
+
+    For a ``large`` lookup, each task hashes its share of the keys and streams the rows past them. The
+    rows are then not sorted, so a task's memory does not grow with the rows of a hot key.
     """
     hashed = lookup.withColumn("_lookup_hash", F.xxhash64(F.col(lookup_key).cast("string")))
     same = (key == F.col(lookup_key)) & (F.xxhash64(key.cast("string")) == F.col("_lookup_hash"))
-    return rows.join(hashed, same, how).drop("_lookup_hash")
+    return rows.join(hashed.hint("shuffle_hash") if large else hashed, same, how).drop("_lookup_hash")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.cleanse import norm_key
 from strata.operators.dedup import keep_first
-from strata.operators.joins import join_lookup
+from strata.operators.joins import MANY_KEYS, join_lookup
 
 UNKNOWN = "Unknown"
 
@@ -45,14 +45,15 @@ def customer_countries(customers: DataFrame, locations: DataFrame) -> DataFrame:
 def with_category(sales: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Add ``category`` to each line ('Unknown' when its product or category is unknown)."""
     lookup = product_categories(products, categories)
-    return (join_lookup(sales, lookup, norm_key("sls_prd_key"), "_prd_norm")
+    return (join_lookup(sales, lookup, norm_key("sls_prd_key"), "_prd_norm", large=products.count() > MANY_KEYS)
             .withColumn("category", F.coalesce("category", F.lit(UNKNOWN))).drop("_prd_norm"))
 
 
 def with_country(sales: DataFrame, customers: DataFrame, locations: DataFrame) -> DataFrame:
     """Add ``country`` to each line ('Unknown' when the customer or its location is unknown)."""
     lookup = customer_countries(customers, locations)
-    return (join_lookup(sales, lookup, F.col("sls_cust_id"), "_cust_id")
+    many = locations.count() > MANY_KEYS  # about one per customer, and quicker to count than cleaned customers
+    return (join_lookup(sales, lookup, F.col("sls_cust_id"), "_cust_id", large=many)
             .withColumn("country", F.coalesce("country", F.lit(UNKNOWN))).drop("_cust_id"))
 
 

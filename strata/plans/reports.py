@@ -27,16 +27,6 @@ def _dated(sales: DataFrame) -> DataFrame:
     return sales.filter(F.col("sls_order_dt").isNotNull())
 
 
-def _totals() -> list:
-    """Distinct orders, lines, quantity and revenue of a group of lines."""
-    return [
-        F.count_distinct("sls_ord_num").cast("long").alias("orders"),
-        F.count(F.lit(1)).cast("long").alias("lines"),
-        F.sum("sls_quantity").cast("long").alias("quantity"),
-        F.sum("sls_sales").cast("long").alias("sales_amount"),
-    ]
-
-
 def report_lines(s: SilverFrames) -> DataFrame:
     """Silver lines with their category and customer country."""
     with_cat = lines.with_category(s.sales, s.catalogue, s.categories)
@@ -45,9 +35,12 @@ def report_lines(s: SilverFrames) -> DataFrame:
 
 def sales_by_month_category_country(s: SilverFrames) -> DataFrame:
     """Orders, lines, quantity and revenue by order month, product category and customer country."""
-    return (_dated(report_lines(s))
-            .groupBy(month_start("sls_order_dt").alias("month"), "category", "country")
-            .agg(*_totals()))
+    totals = group_totals(
+        _dated(report_lines(s)), s.sales.count(),
+        by={"month": month_start("sls_order_dt"), "category": F.col("category"), "country": F.col("country")},
+        distinct={"orders": F.col("sls_ord_num")},
+        sums={"lines": F.lit(1), "quantity": F.col("sls_quantity"), "sales_amount": F.col("sls_sales")})
+    return totals.select("month", "category", "country", "orders", "lines", "quantity", "sales_amount")
 
 
 def monthly_sales_trend(sales: DataFrame) -> DataFrame:
