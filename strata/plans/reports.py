@@ -244,13 +244,13 @@ def price_outliers(sales: DataFrame, factor: float = 3.0) -> DataFrame:
 
 def sales_by_country_year(s: SilverFrames) -> DataFrame:
     """Yearly lines, orders, customers and revenue by customer country."""
-    return (_dated(lines.with_country(s.sales, s.customers, s.locations))
-            .groupBy(F.year("sls_order_dt").cast("int").alias("order_year"), "country")
-            .agg(F.count(F.lit(1)).cast("long").alias("lines"),
-                 F.count_distinct("sls_ord_num").cast("long").alias("orders"),
-                 F.count_distinct("sls_cust_id").cast("long").alias("customers"),
-                 F.sum("sls_sales").cast("long").alias("sales_amount"),
-                 (F.sum("sls_sales") / F.count("sls_sales")).alias("avg_line_amount")))
+    totals = group_totals(
+        _dated(lines.with_country(s.sales, s.customers, s.locations)), s.sales.count(),
+        by={"order_year": F.year("sls_order_dt").cast("int"), "country": F.col("country")},
+        distinct={"orders": F.col("sls_ord_num"), "customers": F.col("sls_cust_id")},
+        sums={"lines": F.lit(1), "sales_amount": F.col("sls_sales"), "_priced": F.col("sls_sales").isNotNull().cast("int")})
+    return totals.select("order_year", "country", "lines", "orders", "customers", "sales_amount",
+                         F.when(F.col("_priced") > 0, F.col("sales_amount") / F.col("_priced")).alias("avg_line_amount"))
 
 
 def approx_distinct_customers_monthly(sales: DataFrame, rsd: float = 0.005) -> DataFrame:
