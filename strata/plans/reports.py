@@ -236,7 +236,7 @@ def price_outliers(sales: DataFrame, factor: float = 3.0) -> DataFrame:
     histogram = priced.groupBy("product_number", "sls_price").agg(F.count(F.lit(1)).alias("_freq"))
     medians = histogram.groupBy(F.col("product_number").alias("_product")).agg(
         F.percentile(F.col("sls_price"), F.lit(0.5), F.col("_freq")).alias("median_price"))
-    flagged = join_lookup(priced, medians, F.col("product_number"), "_product", "inner").filter(
+    flagged = join_lookup(priced, medians, F.col("product_number"), "_product", "inner", large=True).filter(
         (F.col("sls_price") > F.col("median_price") * factor) | (F.col("sls_price") < F.col("median_price") / factor))
     return flagged.select("sls_ord_num", "product_number", "sls_order_dt", "sls_price", "median_price",
                           (F.col("sls_price") / F.col("median_price")).alias("ratio"))

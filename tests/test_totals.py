@@ -27,3 +27,8 @@ def test_lines_are_dealt_out_before_they_are_grouped(spark, tiny_dir, report):
     dealt = plan.index("REPARTITION_BY_NUM")
     assert "Expand" not in plan
     assert not any("HashAggregate" in line and "sls_ord_num" in line for line in plan[dealt:].splitlines())
+
+
+def test_lines_are_not_sorted_to_find_their_median_price(spark, tiny_dir):
+    plan = reports.price_outliers(gold.SilverFrames.from_folder(spark, tiny_dir).sales)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
