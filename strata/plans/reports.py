@@ -298,9 +298,9 @@ def stratified_sample(s: SilverFrames, fraction: float = 0.01, seed: int = 42) -
     """
     cols = ["order_year", "category", "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_sales",
             "sls_quantity", "sls_price"]
-    population = lines.with_category(s.sales, s.catalogue, s.categories).withColumn(
-        "order_year", F.year("sls_order_dt").cast("int")).select(*cols)
-    grouped = population.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
+    raw = [c for c in cols if c not in ("order_year", "category")]
+    copies = deal(s.sales.select(*raw), s.sales.count(), "sls_ord_num", "sls_prd_key", "sls_cust_id").groupBy(*raw).agg(F.count(F.lit(1)).alias("_m"))
+    grouped = lines.with_category(copies, s.catalogue, s.categories).withColumn("order_year", F.year("sls_order_dt").cast("int"))
     uniform = F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(1 << 30)) / F.lit(float(1 << 30))
     kept = grouped.withColumn("_k", F.floor(F.col("_m") * F.lit(fraction) + uniform).cast("int")).filter(F.col("_k") > 0)
     return kept.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_k")))).select(*cols)

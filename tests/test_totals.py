@@ -21,7 +21,8 @@ def test_totals_and_distinct_values_of_a_group_spread_over_tasks(spark, monkeypa
     lambda s: reports.order_summary(s.sales),
     reports.sales_by_month_category_country,
     reports.sales_by_country_year,
-], ids=["orders", "months", "countries"])
+    reports.stratified_sample,
+], ids=["orders", "months", "countries", "sample"])
 def test_lines_are_dealt_out_before_they_are_grouped(spark, tiny_dir, report):
     plan = report(gold.SilverFrames.from_folder(spark, tiny_dir))._jdf.queryExecution().executedPlan().toString()
     dealt = plan.index("REPARTITION_BY_NUM")
