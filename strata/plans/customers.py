@@ -18,6 +18,7 @@ from strata.functions.cleanse import month_start, norm_key, prefer_source, whole
 from strata.operators.dedup import keep_first
 from strata.operators.joins import join_lookup
 from strata.operators.sequence import running_total
+from strata.operators.totals import group_totals
 from strata.plans import silver
 from strata.plans.gold import SilverFrames
 from strata.session import checkpoint_dir
@@ -26,21 +27,12 @@ from strata.sources.tables import read_source
 
 def order_summary_by_customer(sales: DataFrame) -> DataFrame:
     """Per customer id: distinct orders, lines, quantity, revenue, first and last order date, active days."""
-    return (
-        sales.filter(F.col("sls_cust_id").isNotNull())
-        .groupBy("sls_cust_id")
-        .agg(
-            F.count_distinct(F.trim("sls_ord_num")).alias("orders"),
-            F.count(F.lit(1)).alias("lines"),
-            F.sum("sls_quantity").cast("long").alias("quantity"),
-            F.sum("sls_sales").cast("long").alias("sales_amount"),
-            F.min("sls_order_dt").alias("first_order_date"),
-            F.max("sls_order_dt").alias("last_order_date"),
-            F.count_distinct("sls_order_dt").alias("active_days"),
-        )
-        .select("sls_cust_id", F.col("orders").cast("long"), F.col("lines").cast("long"), "quantity", "sales_amount",
-                "first_order_date", "last_order_date", F.col("active_days").cast("long"))
-    )
+    return group_totals(
+        sales.filter(F.col("sls_cust_id").isNotNull()), sales.count(), by={"sls_cust_id": F.col("sls_cust_id")},
+        distinct={"orders": F.trim("sls_ord_num"), "active_days": F.col("sls_order_dt")},
+        sums={"lines": F.lit(1), "quantity": F.col("sls_quantity"), "sales_amount": F.col("sls_sales")},
+        least={"first_order_date": F.col("sls_order_dt")}, greatest={"last_order_date": F.col("sls_order_dt")},
+    ).select("sls_cust_id", "orders", "lines", "quantity", "sales_amount", "first_order_date", "last_order_date", "active_days")
 
 
 def top_customers(sales: DataFrame, customers: DataFrame, locations: DataFrame, k: int = 100) -> DataFrame:

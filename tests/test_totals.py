@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import totals
-from strata.plans import gold, reports
+from strata.plans import customers, gold, reports
 
 
 def test_totals_and_distinct_values_of_a_group_spread_over_tasks(spark, monkeypatch):
@@ -22,7 +22,8 @@ def test_totals_and_distinct_values_of_a_group_spread_over_tasks(spark, monkeypa
     reports.sales_by_month_category_country,
     reports.sales_by_country_year,
     reports.stratified_sample,
-], ids=["orders", "months", "countries", "sample"])
+    lambda s: customers.order_summary_by_customer(s.sales),
+], ids=["orders", "months", "countries", "sample", "customers"])
 def test_lines_are_dealt_out_before_they_are_grouped(spark, tiny_dir, report):
     plan = report(gold.SilverFrames.from_folder(spark, tiny_dir))._jdf.queryExecution().executedPlan().toString()
     dealt = plan.index("REPARTITION_BY_NUM")
