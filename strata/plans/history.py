@@ -17,6 +17,7 @@ from strata.config import DEFAULT_AS_OF, GOLD
 from strata.functions.cleanse import CRM_CODE_LABELS, decode, norm_key, trim_spaces
 from strata.operators.dedup import keep_first
 from strata.operators.graph import connected_components
+from strata.operators.totals import deal
 from strata.plans import silver
 from strata.plans.gold import SilverFrames
 from strata.plans.lines import LINE_LOOKUPS_CTE_SQL, with_category
@@ -57,24 +58,26 @@ def products_as_of(products: DataFrame, categories: DataFrame, day: str = DEFAUL
         F.col("prd_start_dt").alias("start_date"), F.col("prd_end_dt").alias("end_date"), "category")
 
 
-def attach_product_version(lines: DataFrame, products: DataFrame) -> DataFrame:
+def attach_product_version(lines: DataFrame, products: DataFrame, count: int) -> DataFrame:
     """Add ``prd_id`` and ``unit_cost`` of the version in force on each line's order date (NULL when none).
 
     The interval condition is evaluated on distinct (product number, order date)
     pairs; the chosen version is then looked up by that pair, a table with one
-    row per key, so lines are never multiplied.
+    row per key, so lines are never multiplied. ``count`` is about the number of
+    lines; it decides how many tasks share the pairs.
     """
     keyed = lines.withColumn("_pn", norm_key("sls_prd_key"))
-    pairs = keyed.filter(F.col("_pn").isNotNull() & F.col("sls_order_dt").isNotNull()).select(
-        "_pn", "sls_order_dt").distinct()
+    dated = keyed.filter(F.col("_pn").isNotNull() & F.col("sls_order_dt").isNotNull()).select("_pn", "sls_order_dt")
+    pairs = deal(dated, count, "_pn", "sls_order_dt").distinct()
     versions = products.filter(F.col("prd_key").isNotNull()).select(
         norm_key("prd_key").alias("_vpn"), "prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "cat_id",
         "prd_start_dt", "prd_end_dt")
-    candidates = pairs.join(versions, (F.col("_pn") == F.col("_vpn")) & in_force(
+    candidates = pairs.join(versions.hint("shuffle_hash"), (F.col("_pn") == F.col("_vpn")) & in_force(
         F.col("prd_start_dt"), F.col("prd_end_dt"), F.col("sls_order_dt")))
-    best = keep_first(candidates, ["_pn", "sls_order_dt"], latest_version_first()).select(
+    best = keep_first(deal(candidates, count, "_pn", "sls_order_dt"), ["_pn", "sls_order_dt"], latest_version_first()).select(
         F.col("_pn").alias("_mpn"), F.col("sls_order_dt").alias("_mdt"), "prd_id", F.col("prd_cost").alias("unit_cost"))
-    joined = keyed.join(best, (F.col("_pn") == F.col("_mpn")) & (F.col("sls_order_dt") == F.col("_mdt")), "left")
+    # Each pair is one row of the lookup: it is hashed, and lines need not be sorted.
+    joined = keyed.join(best.hint("shuffle_hash"), (F.col("_pn") == F.col("_mpn")) & (F.col("sls_order_dt") == F.col("_mdt")), "left")
     return joined.drop("_pn", "_mpn", "_mdt")
 
 
@@ -85,7 +88,7 @@ def line_margin() -> F.Column:
 
 def sales_with_product_version(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Each line with the product version in force on its order date, its unit cost and the line margin."""
-    return attach_product_version(sales, products).select(
+    return attach_product_version(sales, products, sales.count()).select(
         "sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_quantity", "sls_sales", "prd_id", "unit_cost",
         line_margin().alias("margin"))
 
@@ -97,19 +100,20 @@ def monthly_margin_by_category(s: SilverFrames) -> DataFrame:
     known on the order date; ``costed_lines`` counts them and ``margin_rate`` is
     margin over the revenue of those lines.
     """
-    from strata.plans import lines as line_lookups
-
-    dated = s.sales.filter(F.col("sls_order_dt").isNotNull())
-    with_cat = line_lookups.with_category(dated, s.catalogue, s.categories)
-    costed = attach_product_version(with_cat, s.products).withColumn("_margin", line_margin())
-    known = F.col("_margin").isNotNull()
+    whole = F.col("sls_sales").isNotNull() & F.col("sls_quantity").isNotNull()
+    dated = s.sales.filter(F.col("sls_order_dt").isNotNull()).withColumn("sls_prd_key", norm_key("sls_prd_key"))
+    # A product's lines of one day share their category and unit cost.
+    count = s.sales.count()
+    per_day = deal(dated, count, "sls_prd_key", "sls_order_dt").groupBy("sls_prd_key", "sls_order_dt").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("sls_sales").alias("sales_amount"), F.count(F.when(whole, 1)).alias("_whole"),
+        F.sum(F.when(whole, F.col("sls_sales"))).alias("_sales"), F.sum(F.when(whole, F.col("sls_quantity"))).alias("_quantity"))
+    costed = attach_product_version(with_category(per_day, s.catalogue, s.categories), s.products, count)
+    known = F.col("unit_cost").isNotNull()
+    cost = F.col("_quantity") * F.col("unit_cost")
     agg = costed.groupBy(F.trunc("sls_order_dt", "month").alias("month"), "category").agg(
-        F.count(F.lit(1)).cast("long").alias("lines"),
-        F.count(F.when(known, 1)).cast("long").alias("costed_lines"),
-        F.sum("sls_sales").cast("long").alias("sales_amount"),
-        F.sum(F.when(known, F.col("sls_quantity").cast("long") * F.col("unit_cost"))).cast("long").alias("cost"),
-        F.sum("_margin").cast("long").alias("margin"),
-        F.sum(F.when(known, F.col("sls_sales"))).cast("long").alias("_costed_sales"))
+        F.sum("lines").alias("lines"), F.sum(F.when(known, F.col("_whole")).otherwise(F.lit(0))).alias("costed_lines"),
+        F.sum("sales_amount").alias("sales_amount"), F.sum(cost).alias("cost"), F.sum(F.col("_sales") - cost).alias("margin"),
+        F.sum(F.when(known, F.col("_sales"))).alias("_costed_sales"))
     return agg.select("month", "category", "lines", "costed_lines", "sales_amount", "cost", "margin",
                       F.when(F.col("_costed_sales") != 0, F.col("margin") / F.col("_costed_sales")).alias("margin_rate"))
 
@@ -126,7 +130,7 @@ def product_sales_summary(s: SilverFrames) -> DataFrame:
     per_day = sold.groupBy("sls_prd_key", "sls_order_dt").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("sls_quantity").alias("quantity"), F.sum("sls_sales").alias("sales_amount"),
         F.sum(F.when(whole, F.col("sls_sales"))).alias("_sales"), F.sum(F.when(whole, F.col("sls_quantity"))).alias("_quantity"))
-    costed = attach_product_version(per_day, s.products)
+    costed = attach_product_version(per_day, s.products, s.sales.count())
     totals = costed.groupBy("sls_prd_key").agg(
         F.sum("lines").alias("lines"), F.min("sls_order_dt").alias("first_sale"), F.max("sls_order_dt").alias("last_sale"),
         F.sum("quantity").alias("quantity"), F.sum("sales_amount").alias("sales_amount"),

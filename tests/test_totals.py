@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import totals
-from strata.plans import customers, gold, reports
+from strata.plans import customers, gold, history, reports
 
 
 def test_totals_and_distinct_values_of_a_group_spread_over_tasks(spark, monkeypatch):
@@ -34,3 +34,10 @@ def test_lines_are_dealt_out_before_they_are_grouped(spark, tiny_dir, report):
 def test_lines_are_not_sorted_to_find_their_median_price(spark, tiny_dir):
     plan = reports.price_outliers(gold.SilverFrames.from_folder(spark, tiny_dir).sales)._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_product_versions_are_found_without_sorting_the_lines(spark, tiny_dir):
+    s = gold.SilverFrames.from_folder(spark, tiny_dir)
+    products = s.catalogue.withColumn("prd_end_dt", F.lit(None).cast("date"))
+    plan = history.attach_product_version(s.sales, products, 1)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan and "REPARTITION_BY_NUM" in plan
