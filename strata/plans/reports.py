@@ -167,9 +167,9 @@ def daily_sales_rolling_7d(sales: DataFrame) -> DataFrame:
 
 def order_products(sales: DataFrame) -> DataFrame:
     """Distinct (order number, normalised product number) pairs."""
-    return (sales.filter(F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull())
-            .select(F.trim("sls_ord_num").alias("order_number"), norm_key("sls_prd_key").alias("product"))
-            .distinct())
+    bought = (sales.filter(F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull())
+              .select(F.trim("sls_ord_num").alias("order_number"), norm_key("sls_prd_key").alias("product")))
+    return deal(bought, sales.count(), "order_number", "product").distinct()
 
 
 def product_pairs(memberships: DataFrame, chunk_size: int = 64) -> DataFrame:
@@ -184,7 +184,7 @@ def product_pairs(memberships: DataFrame, chunk_size: int = 64) -> DataFrame:
     feed both sides of the join, so they are checkpointed once.
     """
     sizes = memberships.groupBy("order_number").agg(F.count(F.lit(1)).alias("_n"))
-    chunked = (memberships.join(sizes, "order_number")
+    chunked = (memberships.join(sizes.hint("shuffle_hash"), "order_number")
                .withColumn("_chunks", F.ceil(F.col("_n") / F.lit(chunk_size)).cast("int"))
                .withColumn("_chunk", F.pmod(F.xxhash64("product"), F.col("_chunks")).cast("int"))
                .select("order_number", "product", "_chunk", "_chunks"))
@@ -194,7 +194,8 @@ def product_pairs(memberships: DataFrame, chunk_size: int = 64) -> DataFrame:
                           F.explode(F.sequence(F.col("_chunk"), F.col("_chunks") - 1)).alias("_hi"))
     right = chunked.select("order_number", F.col("product").alias("product_b"), F.col("_chunk").alias("_hi"),
                            F.explode(F.sequence(F.lit(0), F.col("_chunk"))).alias("_lo"))
-    pairs = left.join(right, ["order_number", "_lo", "_hi"]).filter(
+    count, group = chunked.count(), ["order_number", "_lo", "_hi"]
+    pairs = deal(left, count, *group).join(deal(right, count, *group), group).filter(
         (F.col("_lo") < F.col("_hi")) | (F.col("product_a") < F.col("product_b")))
     return pairs.select(F.least("product_a", "product_b").alias("product_a"),
                         F.greatest("product_a", "product_b").alias("product_b")).groupBy(
@@ -212,9 +213,10 @@ def product_pair_affinity(sales: DataFrame, min_orders: int = 20) -> DataFrame:
     checkpoint_dir(sales.sparkSession)
     memberships = order_products(sales).checkpoint(eager=True)
     counts = memberships.groupBy("product").agg(F.count(F.lit(1)).cast("long").alias("orders"))
-    total_orders = sales.filter(F.col("sls_ord_num").isNotNull()).select(F.trim("sls_ord_num")).distinct().count()
+    orders = sales.filter(F.col("sls_ord_num").isNotNull()).select(F.trim("sls_ord_num").alias("order_number"))
+    total_orders = deal(orders, sales.count(), "order_number").distinct().count()
     frequent = counts.filter(F.col("orders") >= min_orders)
-    candidates = join_lookup(memberships, frequent.select(F.col("product").alias("_frequent")), F.col("product"), "_frequent", "left_semi")
+    candidates = join_lookup(memberships, frequent.select(F.col("product").alias("_frequent")), F.col("product"), "_frequent", "left_semi", large=True)
     pairs = product_pairs(candidates).filter(F.col("together") >= min_orders)
     a = frequent.select(F.col("product").alias("product_a"), F.col("orders").alias("orders_a"))
     b = frequent.select(F.col("product").alias("product_b"), F.col("orders").alias("orders_b"))

@@ -41,3 +41,10 @@ def test_product_versions_are_found_without_sorting_the_lines(spark, tiny_dir):
     products = s.catalogue.withColumn("prd_end_dt", F.lit(None).cast("date"))
     plan = history.attach_product_version(s.sales, products, 1)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan and "REPARTITION_BY_NUM" in plan
+
+
+def test_product_pairs_are_counted_in_tasks_of_bounded_size(spark):
+    bought = spark.createDataFrame([("o1", "a"), ("o1", "b"), ("o2", "a"), ("o2", "b")], "order_number string, product string")
+    pairs = reports.product_pairs(bought)
+    assert pairs._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") == 2
+    assert [tuple(r) for r in pairs.collect()] == [("a", "b", 2)]
