@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.config import DEFAULT_AS_OF, GOLD, RunConfig
-from strata.operators.joins import join_lookup
+from strata.operators.joins import frequent_keys, join_lookup
 from strata.plans import bronze, gold, refresh
 from strata.session import build_session, scratch_root
 from strata.sources import extract
@@ -44,8 +44,10 @@ def sales_report(warehouse: Warehouse) -> DataFrame:
     countries = customers.groupBy(F.col("cst_id").alias("_id")).agg(F.min("cntry").alias("country"))
     product = products.drop("category").join(categories, F.col("product_id") == F.col("_id"), "left").select(F.col("product_key").alias("_product"), "product_id", "category")
     customer = customers.join(countries, F.col("cst_id") == F.col("_id"), "left").select(F.col("customer_key").alias("_customer"), "cst_id", "country")
-    lines = join_lookup(warehouse.read(GOLD, "fact_sales"), product, F.col("product_key"), "_product")
-    return join_lookup(lines, customer, F.col("customer_key"), "_customer").select(
+    fact = warehouse.read(GOLD, "fact_sales")
+    best_sellers, resellers = frequent_keys(fact, F.col("product_key"), F.col("customer_key"))
+    lines = join_lookup(fact, product, F.col("product_key"), "_product", frequent=best_sellers, share_by="order_number")
+    return join_lookup(lines, customer, F.col("customer_key"), "_customer", frequent=resellers, share_by="order_number").select(
         "order_number", "product_id", "cst_id", "order_date", "shipping_date", "due_date", "sales_amount", "quantity", "price", "category", "country")
 
 

@@ -6,7 +6,7 @@ the dimension rows built in the same run, through lookup tables that hold one
 row per key, so no order line is ever multiplied. Joins are equi-joins on
 normalised keys: Spark's adaptive execution broadcasts a side only when its
 measured size is under the broadcast threshold and otherwise sort-merges, with
-the lines of a hot customer or product split over several tasks.
+the lines of a hot customer or product dealt out to several tasks by order.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from strata.config import AS_WRITTEN, DEFAULT_AS_OF, STANDARD
 from strata.functions.cleanse import norm_key, prefer_source
 from strata.operators.dedup import keep_first
-from strata.operators.joins import join_lookup
+from strata.operators.joins import frequent_keys, join_lookup
 from strata.operators.sequence import surrogate_key
 from strata.plans import silver
 from strata.sources.tables import Sources
@@ -106,8 +106,10 @@ def fact_sales(sales: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame, prese
     """Every silver order line with its product and customer surrogate keys, and any ``keep`` columns."""
     if preset == AS_WRITTEN:
         return fact_sales_as_written(sales, dim_prod)
-    with_product = join_lookup(sales, product_key_lookup(dim_prod), norm_key("sls_prd_key"), "_prd_lookup")
-    with_customer = join_lookup(with_product, customer_key_lookup(dim_cust), F.col("sls_cust_id"), "_cust_lookup")
+    product, customer = norm_key("sls_prd_key"), F.col("sls_cust_id")
+    best_sellers, resellers = frequent_keys(sales, product, customer)
+    with_product = join_lookup(sales, product_key_lookup(dim_prod), product, "_prd_lookup", frequent=best_sellers, share_by="sls_ord_num")
+    with_customer = join_lookup(with_product, customer_key_lookup(dim_cust), customer, "_cust_lookup", frequent=resellers, share_by="sls_ord_num")
     return with_customer.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
