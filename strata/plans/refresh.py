@@ -154,8 +154,10 @@ def validate_gold(silver_sales: DataFrame, dim_cust: DataFrame, dim_prod: DataFr
         return one(name, dim, F.lit(n) - F.count_distinct(F.when(F.col(key).between(1, n), F.col(key))))
 
     def orphans(name: str, key: str, dim: DataFrame) -> DataFrame:
-        present = fact.filter(F.col(key).isNotNull()).join(dim.select(key).distinct(), key, "left_anti")
-        return one(name, present, F.count(F.lit(1)))
+        # Lines are counted per key first, so that those of a frequent key don't meet in one task.
+        lines = fact.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_lines"))
+        unknown = lines.join(dim.select(key).distinct(), key, "left_anti")
+        return one(name, unknown, F.coalesce(F.sum("_lines"), F.lit(0)))
 
     fact_totals = fact.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("sales_amount"), F.lit(0)).alias("amt"))
     silver_totals = silver_sales.agg(F.count(F.lit(1)).alias("s_rows"),
@@ -206,8 +208,8 @@ GOLD_VALIDATION_CHECKS = ("fact_rows", "fact_amount", "customer_keys_gapless", "
 def declare_tables(spark: SparkSession, warehouse: Warehouse, preset: str = STANDARD) -> None:
     """Declare any missing bronze, silver and gold catalog table with its schema.
 
-    The silver and gold schemas are read off the steps' plans over empty inputs; Spark only
-    analyses them, nothing runs.
+    The silver and gold schemas are read off the steps' plans over empty inputs. Spark analyses them and
+    looks for frequent keys among no order lines; nothing else runs.
     """
     empty = Sources.from_frames(**{name: spark.createDataFrame([], schema) for name, schema in BRONZE_SCHEMAS.items()})
     s = gold.SilverFrames(empty, preset=preset)
