@@ -6,19 +6,22 @@ with a surrogate key, and the fact names the versions that were in force when th
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.config import GOLD
 from strata.functions.cleanse import norm_key
 from strata.operators.dedup import keep_first
-from strata.operators.joins import join_lookup
+from strata.operators.joins import MANY_KEYS, frequent_keys, join_lookup
 from strata.operators.sequence import surrogate_key
 from strata.plans import history, silver
 from strata.plans.gold import SilverFrames
 from strata.session import scratch_root
 from strata.sources.storage import Warehouse
 
+# Up to so many product versions, of three numbers each, are sent to every task: about 200 MB.
+SENT_PRODUCTS = 4_000_000
+
 
 def customer_versions(raw_customers: DataFrame) -> DataFrame:
     """Every dated customer record with its validity and a surrogate key."""
@@ -30,18 +33,25 @@ def product_versions(products: DataFrame) -> DataFrame:
     return surrogate_key(products.drop("dwh_create_date"), history.latest_version_first(), "product_version")
 
 
-def with_version(lines: DataFrame, versions: DataFrame, line_key: Column, version_key: Column, start: str, end: str, surrogate: str,
-                 order: list[Column]) -> DataFrame:
-    """Add the ``surrogate`` of the version in force on each line's order date, NULL when there is none.
+def days_in_force(versions: DataFrame, key: Column, start: str, end: str, order: list[Column]) -> DataFrame:
+    """Spans of days, without overlaps, and the version that counts in each: the first in ``order`` of those in force.
 
-    Versions are looked up for each pair of key and date, so a reseller or best seller takes part with one row a day. The first
-    version in ``order`` is taken if there are several.
+    Which versions are in force only changes on days when one starts or has just ended, so a span runs from one such day to the
+    next. Adds ``_key``, ``_from`` and ``_to``.
     """
-    pairs = lines.select(line_key.alias("_key"), F.col("sls_order_dt").alias("_day")).dropna().distinct()
-    valid = versions.withColumn("_version_key", version_key)
-    candidates = pairs.join(valid, (F.col("_key") == F.col("_version_key")) & history.in_force(F.col(start), F.col(end), F.col("_day")))
-    best = keep_first(candidates, ["_key", "_day"], order).select("_key", "_day", surrogate)
-    return lines.join(best, (line_key == F.col("_key")) & (F.col("sls_order_dt") == F.col("_day")), "left").drop("_key", "_day")
+    keyed = versions.withColumn("_version_key", key)
+    changes = keyed.select(F.col("_version_key").alias("_key"), F.explode(F.array(F.col(start), F.date_add(end, 1))).alias("_from")).dropna().distinct()
+    following = F.lead("_from").over(Window.partitionBy("_key").orderBy("_from"))
+    spans = changes.withColumn("_to", F.date_sub(following, 1))
+    candidates = spans.join(keyed, (F.col("_key") == F.col("_version_key")) & history.in_force(F.col(start), F.col(end), F.col("_from")))
+    return keep_first(candidates, ["_key", "_from"], order)
+
+
+def with_version(lines: DataFrame, spans: DataFrame, key: Column, surrogate: str, frequent: list, large: bool) -> DataFrame:
+    """Add the ``surrogate`` of the version in force on each line's order date, NULL when there is none."""
+    day = F.col("sls_order_dt")
+    return join_lookup(lines, spans.select("_key", "_from", "_to", surrogate), key, "_key", large=large, frequent=frequent, share_by="sls_ord_num",
+                       where=history.in_force(F.col("_from"), F.col("_to"), day)).drop("_key", "_from", "_to")
 
 
 def publish_historical_star(warehouse: Warehouse, raw_customers: DataFrame, products: DataFrame, sales: DataFrame) -> None:
@@ -53,14 +63,18 @@ def publish_historical_star(warehouse: Warehouse, raw_customers: DataFrame, prod
     paths = {"dim_customer_versions": warehouse.write_version(GOLD, "dim_customer_versions", customer_versions(raw_customers)),
              "dim_product_versions": warehouse.write_version(GOLD, "dim_product_versions", product_versions(products))}
     customers, versions = (spark.read.parquet(path) for path in paths.values())
-    lines = with_version(sales, customers, F.col("sls_cust_id"), F.col("cst_id"), "valid_from", "valid_to", "customer_version",
-                         [F.col("valid_from").desc()])
-    lines = with_version(lines, versions, norm_key("sls_prd_key"), norm_key("prd_key"), "prd_start_dt", "prd_end_dt", "product_version",
-                         [F.col("product_version")])
+    product, customer = norm_key("sls_prd_key"), F.col("sls_cust_id")
+    best_sellers, resellers = frequent_keys(sales, product, customer)
+    # A customer's versions follow each other; those of a product number may overlap.
+    spans = customers.select(F.col("cst_id").alias("_key"), F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"), "customer_version")
+    sold = days_in_force(versions, norm_key("prd_key"), "prd_start_dt", "prd_end_dt", [F.col("product_version")])
+    lines = with_version(sales, sold, product, "product_version", best_sellers, versions.count() > MANY_KEYS)
+    lines = with_version(lines, spans, customer, "customer_version", resellers, customers.count() > MANY_KEYS)
     fact = lines.select(F.col("sls_ord_num").alias("order_number"), "customer_version", "product_version", F.col("sls_order_dt").alias("order_date"),
                         F.col("sls_ship_dt").alias("shipping_date"), F.col("sls_due_dt").alias("due_date"), F.col("sls_sales").alias("sales_amount"),
                         F.col("sls_quantity").alias("quantity"), F.col("sls_price").alias("price"))
-    paths["fact_sales_history"] = warehouse.write_version(GOLD, "fact_sales_history", fact)
+    # In order of date and order number, similar lines are neighbours: files and later shuffles take less space.
+    paths["fact_sales_history"] = warehouse.write_version(GOLD, "fact_sales_history", fact.sortWithinPartitions("order_date", "order_number"))
     warehouse.commit_together(GOLD, paths)
 
 
@@ -70,8 +84,15 @@ def sales_with_history(warehouse: Warehouse) -> DataFrame:
         F.col("customer_version").alias("_customer"), "cst_id", F.col("valid_from").alias("customer_from"), "cst_lastname", "cst_material_status")
     products = warehouse.read(GOLD, "dim_product_versions").select(
         F.col("product_version").alias("_product"), "prd_id", F.col("prd_start_dt").alias("product_from"))
-    lines = join_lookup(warehouse.read(GOLD, "fact_sales_history"), customers, F.col("customer_version"), "_customer")
-    return join_lookup(lines, products, F.col("product_version"), "_product").select(
+    fact = warehouse.read(GOLD, "fact_sales_history")
+    product, customer = F.col("product_version"), F.col("customer_version")
+    best_sellers, resellers = frequent_keys(fact, product, customer)
+    # Sending the products to every task saves a shuffle of all lines.
+    if products.count() <= SENT_PRODUCTS:
+        lines = fact.join(F.broadcast(products), product == F.col("_product"), "left")
+    else:
+        lines = join_lookup(fact, products, product, "_product", large=True, frequent=best_sellers, share_by="order_number")
+    return join_lookup(lines, customers, customer, "_customer", large=customers.count() > MANY_KEYS, frequent=resellers, share_by="order_number").select(
         "order_number", "order_date", "cst_id", "customer_from", "cst_lastname", "cst_material_status", "prd_id", "product_from", "quantity",
         "sales_amount")
 

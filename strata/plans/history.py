@@ -189,7 +189,7 @@ def customer_history_scd2(raw_customers: DataFrame) -> DataFrame:
     The window runs over one customer's distinct create dates, which the
     calendar bounds, so no customer can grow a task beyond that.
     """
-    dated = raw_customers.filter(F.col("cst_id").isNotNull() & F.col("cst_create_date").isNotNull()).distinct()
+    dated = raw_customers.filter(F.col("cst_id").isNotNull() & F.col("cst_create_date").isNotNull())
     per_day = keep_first(dated, ["cst_id", "cst_create_date"],
                          [F.col(c).asc_nulls_first() for c in silver.CUSTOMER_TIE_COLUMNS])
     following = F.lead("cst_create_date").over(Window.partitionBy("cst_id").orderBy("cst_create_date"))
