@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
-from strata.plans import historical_star
+from strata.config import BRONZE_SCHEMAS
+from strata.plans import historical_star, silver
+from strata.sources.storage import Warehouse
 
 
 def test_spans_name_the_preferred_version_of_each_day(spark):
@@ -20,14 +22,29 @@ def test_spans_name_the_preferred_version_of_each_day(spark):
         ("A", date(2020, 2, 5)): (date(2020, 2, 10), 2), ("A", date(2020, 2, 11)): (None, 1)}
 
 
-def test_large_lookups_find_the_same_versions(spark, odd_dir, monkeypatch):
-    expected = sorted(map(str, historical_star.historical_star_job(spark, odd_dir).collect()))
+def star_lines(spark, root: str):
+    """The lines of a star of made-up rows: repeated and undated lines, a frequent customer, unknown and missing keys."""
+    customers = spark.createDataFrame([(1, "K1", "Ada", name, "M", "F", day) for name, day in (("Old", date(2020, 1, 1)), ("New", date(2021, 1, 1)))],
+                                      BRONZE_SCHEMAS["crm_cust_info"])
+    products = spark.createDataFrame([(7, "AA-BB-P1", "Pump", 5, "R", datetime(2020, 1, 1), None), (8, "AA-BB-P1", "Pump", 6, "R", datetime(2021, 1, 1), None)],
+                                     BRONZE_SCHEMAS["crm_prd_info"])
+    sales = [(f"SO{i // 2}", "P1" if i % 5 else None, 1 if i % 3 else i or None, (20191231, 20200601, 20210601, None)[i % 4], 20210701, 20210801, 10, 2, 5)
+             for i in range(60)]
+    warehouse = Warehouse(spark, root)
+    historical_star.publish_historical_star(warehouse, customers, silver.silver_products(products),
+                                            silver.silver_sales(spark.createDataFrame(sales + sales[:9], BRONZE_SCHEMAS["crm_sales_details"])))
+    return historical_star.sales_with_history(warehouse)
+
+
+def test_large_lookups_find_the_same_versions(spark, scratch, monkeypatch):
+    expected = sorted(map(str, star_lines(spark, f"{scratch}/small").collect()))
+    assert len(expected) == 69 and any("Old" in r and "prd_id=7" in r for r in expected) and any("New" in r and "prd_id=8" in r for r in expected)
     monkeypatch.setattr(historical_star, "MANY_KEYS", 0)
     monkeypatch.setattr(historical_star, "SENT_PRODUCTS", 0)
-    assert sorted(map(str, historical_star.historical_star_job(spark, odd_dir).collect())) == expected
+    assert sorted(map(str, star_lines(spark, f"{scratch}/large").collect())) == expected
 
 
-def test_lines_are_shuffled_once_to_read_the_star(spark, tiny_dir, monkeypatch):
+def test_lines_are_shuffled_once_to_read_the_star(spark, scratch, monkeypatch):
     monkeypatch.setattr(historical_star, "MANY_KEYS", 0)
-    plan = historical_star.historical_star_job(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    plan = star_lines(spark, scratch)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2  # the lines and the customer versions
